@@ -102,3 +102,12 @@ FROM (SELECT report_file, Id, {_LOCAL_S} AS StartDateET, CAST({_LOCAL_S} AS DATE
       FROM occurrences) x
 WHERE StartDateET IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL
   AND (d < window_start OR d > window_end)"""
+_LATEST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "report_file", "MaxDurationMinutes", "EndDate", "BottleneckSummaryIndex", "StartDate", "FromIntersectionName",
+    "ToIntersectionName", "Direction", "StartSegmentOffsetMiles", "EndSegmentOffsetMiles", "MaxLengthMiles",
+    "FromPointLat", "FromPointLon", "ToPointLat", "ToPointLon"])
+LATEST_OCCURRENCES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY {_LATEST_ORDER}) AS rn
+                            FROM occurrences WHERE Id IS NOT NULL) x WHERE rn = 1"""
+CURRENT_KEPT_SQL = (f"SELECT * FROM ({LATEST_OCCURRENCES_SQL}) l WHERE Id NOT IN "
+                    "(SELECT DISTINCT Id FROM duplicate_labels WHERE label = 'No' AND Id IS NOT NULL)")
