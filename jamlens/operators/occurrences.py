@@ -101,11 +101,11 @@ def to_wide(df: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return df.transform(enrich, zone).transform(wide_layout)
 
 
-def conform(df: DataFrame) -> DataFrame:
+def conform(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Coerce wide rows to the fact's types, text widths and column order.
 
     Text is cut to its width in characters, never trimmed; conforming twice
-    equals conforming once.
+    equals conforming once. Columns named in ``keep`` follow the 46 unchanged.
     """
     cols = []
     for field in WIDE_SCHEMA.fields:
@@ -113,7 +113,7 @@ def conform(df: DataFrame) -> DataFrame:
         if field.name in TEXT_WIDTHS:
             c = cut(c, TEXT_WIDTHS[field.name])
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def hour_sum(prefix_columns: list[str] = HOUR_COLUMNS) -> Column:
