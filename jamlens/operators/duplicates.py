@@ -11,7 +11,8 @@ from jamlens.schemas import LOCATION_COLUMNS
 SECOND_US = 1_000_000
 
 
-def duplicate_candidate_pairs(rows: DataFrame, start_s: int = 120, end_s: int = 180) -> DataFrame:
+def duplicate_candidate_pairs(rows: DataFrame, start_s: int = 120, end_s: int = 180,
+                              location: list[str] | None = None) -> DataFrame:
     """Unordered pairs of distinct ids at the same location with starts within
     ``start_s`` seconds and ends within ``end_s`` seconds.
 
@@ -20,18 +21,19 @@ def duplicate_candidate_pairs(rows: DataFrame, start_s: int = 120, end_s: int =
     (location, slot): a busy location spreads over its slots and no group ever
     forms all pairs of a location.
     """
+    loc = location or LOCATION_COLUMNS
     cond = F.col("s_us").isNotNull() & F.col("e_us").isNotNull() & F.col("Id").isNotNull()
-    for c in LOCATION_COLUMNS:
+    for c in loc:
         cond = cond & F.col(c).isNotNull()
     width = start_s * SECOND_US
-    t = with_instants(rows).where(cond).select(*LOCATION_COLUMNS, "Id", "s_us", "e_us",
+    t = with_instants(rows).where(cond).select(*loc, "Id", "s_us", "e_us",
                                                F.floor(F.col("s_us") / width).alias("slot"))
-    a = t.select(*[F.col(c).alias(f"a_{c}") for c in LOCATION_COLUMNS], F.col("Id").alias("id_a"),
+    a = t.select(*[F.col(c).alias(f"a_{c}") for c in loc], F.col("Id").alias("id_a"),
                  F.col("s_us").alias("sa"), F.col("e_us").alias("ea"),
                  F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1)).alias("slot"))
-    b = t.select(*[F.col(c).alias(f"b_{c}") for c in LOCATION_COLUMNS], F.col("Id").alias("id_b"),
+    b = t.select(*[F.col(c).alias(f"b_{c}") for c in loc], F.col("Id").alias("id_b"),
                  F.col("s_us").alias("sb"), F.col("e_us").alias("eb"), "slot")
-    on = [a["slot"] == b["slot"]] + [a[f"a_{c}"] == b[f"b_{c}"] for c in LOCATION_COLUMNS]
+    on = [a["slot"] == b["slot"]] + [a[f"a_{c}"] == b[f"b_{c}"] for c in loc]
     pairs = a.join(b, on).where(
         (F.col("id_a") < F.col("id_b"))
         & (F.abs(F.col("sa") - F.col("sb")) <= width)
