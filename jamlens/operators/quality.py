@@ -161,11 +161,22 @@ def in_local_window(occurrences: DataFrame, first: _dt.date, last: _dt.date, zon
     ).withColumn("StartDateET", to_local(start, zone))
 
 
-def occurrences_in_window(occurrences: DataFrame, start, end, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Rows started within local dates ``start``..``end`` (inclusive); bad bounds fail."""
+def occurrences_in_window(occurrences: DataFrame, start, end, zone: str = LOCAL_ZONE,
+                          overlap: bool = False) -> DataFrame:
+    """Rows started within local dates ``start``..``end`` (inclusive); bad bounds fail.
+
+    With ``overlap=True`` a row is selected when its [start, end) interval meets
+    the window at all, even if it started before it.
+    """
     first, last = parse_iso_date(start, "start"), parse_iso_date(end, "end")
     if last < first:
         raise ValueError(f"window end {last} is before its start {first}")
+    if overlap:
+        s, e = utc_instant("StartDate"), utc_instant("EndDate")
+        after = last + _dt.timedelta(days=1)
+        hit = occurrences.where((s < local_midnight_utc(after, zone)) & (F.coalesce(e, s) > local_midnight_utc(first, zone))
+                                | ((s >= local_midnight_utc(first, zone)) & (s < local_midnight_utc(after, zone))))
+        return hit.withColumn("StartDateET", to_local(s, zone)).select("report_file", "Id", "StartDate", "StartDateET")
     return in_local_window(occurrences, first, last, zone).select("report_file", "Id", "StartDate", "StartDateET")
 
 

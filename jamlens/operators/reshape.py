@@ -30,7 +30,10 @@ def occurrence_hours(fact: DataFrame) -> DataFrame:
     ).withColumn("ImpactFactor", F.col("ImpactFactor").cast("double"))
 
 
-def rename_hour_headers(df: DataFrame, pattern: str = r"^h(\d{2})$") -> DataFrame:
+HOUR_HEADER_PATTERN = r"^(?:h(\d{2})|(\d{2}):00:00)$"
+
+
+def rename_hour_headers(df: DataFrame, pattern: str = HOUR_HEADER_PATTERN) -> DataFrame:
     """Rename hour headers such as ``h07`` or ``07:00:00`` to ``7``; others keep their names."""
     import re
 
@@ -39,5 +42,5 @@ def rename_hour_headers(df: DataFrame, pattern: str = r"^h(\d{2})$") -> DataFram
     for c in df.columns:
         m = rx.match(str(c))
         if m:
-            mapping[c] = str(int(m.group(1)))
+            mapping[c] = str(int(next(g for g in m.groups() if g is not None)))
     return df.withColumnsRenamed(mapping)

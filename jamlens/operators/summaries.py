@@ -105,3 +105,19 @@ def count_table(summary: DataFrame) -> DataFrame:
 def impact_table(summary: DataFrame) -> DataFrame:
     """The impact summary's warehouse columns from :func:`summaries_long`."""
     return summary.select("DateET", "TotalImpactFactor", "Hour", "ImpactFactor")
+
+
+def with_day_total(long: DataFrame, value: str, total: str, keys: Sequence[str] = ("DateET",)) -> DataFrame:
+    """On long (date, hour) rows, repeat the day's total of ``value`` on each row.
+
+    The window is partitioned by date (24 rows per partition key), so it never
+    gathers more than a day.
+    """
+    from pyspark.sql import Window
+
+    return long.withColumn(total, F.sum(value).over(Window.partitionBy(*keys)))
+
+
+def by_date(summary: DataFrame) -> DataFrame:
+    """Summaries sorted by date and hour, for display; write paths leave rows unsorted."""
+    return summary.orderBy("DateET", *(["Hour"] if "Hour" in summary.columns else []))
