@@ -131,3 +131,16 @@ _IN_BOX = ("x.Direction = c.audit_direction AND x.ToPointLat BETWEEN c.min_lat A
 DUPLICATE_AUDIT_SQL = f"""
 SELECT c.corridor, x.label_file, x.row_index, x.Id FROM duplicate_labels x JOIN corridors c ON {_IN_BOX}
 WHERE x.label = 'No' AND x.Id IS NOT NULL"""
+
+
+def corridor_missed_segments_job(spark: SparkSession, tables_dir: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Current segments overlapping a corridor's range that the endpoint rule does not select."""
+    return seg.corridor_missed_segments(tables.segments(spark, tables_dir), tables.corridors(spark, tables_dir), as_of)
+
+
+CORRIDOR_MISSED_SEGMENTS_SQL = f"""
+SELECT c.corridor, s.segment_id, s.map_version, s."begin", s."end"
+FROM ({_SEGMENT_MILES}) s JOIN corridors c ON s.route_id = c.route_id AND s.station_direction = c.station_direction
+WHERE s.map_version = (SELECT max(map_version) FROM segments WHERE {_valid(RUN_DATE)})
+  AND least(s."begin", s."end") <= c.hi_mile AND greatest(s."begin", s."end") >= c.lo_mile
+  AND NOT coalesce(s."begin" BETWEEN c.lo_mile AND c.hi_mile OR s."end" BETWEEN c.lo_mile AND c.hi_mile, false)"""

@@ -29,6 +29,43 @@ def refresh_summaries(fact: DataFrame, counts_path: str, impact_path: str) -> Da
     return combined
 
 
+def refresh_summaries_for_dates(fact: DataFrame, new_rows: DataFrame, counts_path: str,
+                                impact_path: str) -> DataFrame:
+    """Bring both summary tables up to date after ``new_rows`` were added to ``fact``.
+
+    Only the local dates the new rows touch are recomputed, from the fact rows
+    of those dates: a range filter on ``StartDateET`` reaches the Parquet scan
+    (row groups of other weeks are skipped) and a semi join keeps the exact
+    dates. Other dates keep their summary rows. Falls back to a full rebuild
+    when no summary exists yet.
+    """
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    from jamlens.sinks.warehouse import path_exists
+
+    spark = fact.sparkSession
+    combined_path = counts_path + ".combined"
+    if not path_exists(spark, combined_path):
+        return refresh_summaries(fact, counts_path, impact_path)
+    touched = summ.local_date(new_rows).select("DateET").where(F.col("DateET").isNotNull()).distinct()
+    lo, hi = touched.agg(F.min("DateET"), F.max("DateET")).first()
+    if lo is None:
+        return spark.read.parquet(combined_path)
+    start = F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz")
+    stop = F.lit(f"{(hi + _dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    window = fact.where((F.col("StartDateET") >= start) & (F.col("StartDateET") < stop))
+    window = summ.local_date(window).join(F.broadcast(touched), "DateET", "left_semi").drop("DateET")
+    fresh = summ.summaries_long(window)
+    kept = spark.read.parquet(combined_path).join(F.broadcast(touched), "DateET", "left_anti")
+    replace_table(kept.unionByName(fresh), combined_path)
+    combined = spark.read.parquet(combined_path)
+    replace_table(summ.count_table(combined), counts_path)
+    replace_table(summ.impact_table(combined), impact_path)
+    return combined
+
+
 def daily_hour_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per local date: rows booking non-zero impact in each hour."""
     return summ.daily_hour_counts(tables.bottlenecks_wide(spark, tables_dir))

@@ -15,7 +15,7 @@ from jamlens.operators import labels as lab
 from jamlens.operators import occurrences as occ
 from jamlens.operators import summaries as summ
 from jamlens.plans.loading import archive_wide_rows, record_skipped
-from jamlens.plans.summaries import refresh_summaries
+from jamlens.plans.summaries import refresh_summaries_for_dates
 from jamlens.schemas import HOURS, RAW_OCCURRENCE_COLUMNS, RAW_OCCURRENCE_SCHEMA
 from jamlens.sinks import fact as fact_store
 from jamlens.sinks.warehouse import replace_table
@@ -50,14 +50,17 @@ def archive_stream(spark: SparkSession, landing: str, files_per_batch: int = 100
 def ingest_new_reports(spark: SparkSession, landing: str, labels: DataFrame, fact_path: str, counts_path: str,
                        impact_path: str, checkpoint: str, skipped_path: str, files_per_batch: int = 100) -> DataFrame:
     """Load archives as they land: each batch appends its files' kept rows to the fact,
-    records skipped files and rebuilds both summaries from the whole fact.
+    records skipped files and brings both summaries up to date for the dates it touched
+    (the first batch builds them from the whole fact).
 
     Returns every row loaded from archives so far.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         record_skipped(batch, skipped_path)
         fact_store.write_loads(archive_wide_rows(batch, labels), fact_path)
-        refresh_summaries(fact_store.read_fact(spark, fact_path), counts_path, impact_path)
+        loads = batch.select(fact_store.load_id_of("path", "zip").alias(fact_store.LOAD_ID))
+        refresh_summaries_for_dates(fact_store.read_fact(spark, fact_path),
+                                    fact_store.read_loads(spark, fact_path, loads), counts_path, impact_path)
 
     _run(archive_stream(spark, landing, files_per_batch), checkpoint, handle)
     return (spark.read.parquet(fact_path).where(F.col(fact_store.LOAD_ID).startswith("zip-"))

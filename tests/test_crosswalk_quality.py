@@ -30,6 +30,7 @@ CASES = [
     (q.occurrences_in_window_job, q.OCCURRENCES_IN_WINDOW_SQL),
     (q.weekly_window_occurrences_job, q.WEEKLY_WINDOW_SQL),
     (q.late_occurrences_job, q.LATE_OCCURRENCES_SQL),
+    (cw.corridor_missed_segments_job, cw.CORRIDOR_MISSED_SEGMENTS_SQL),
 ]
 
 
