@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamlens.functions.text import cut
-from jamlens.functions.times import to_local, utc_instant, utc_whole_seconds
+from jamlens.functions.times import to_local, utc_instant
 from jamlens.schemas import HOUR_COLUMNS, HOURS, LOCAL_ZONE, TEXT_WIDTHS, WIDE_SCHEMA
 
 LOCAL_COLUMNS = [
@@ -26,15 +26,17 @@ def localize(df: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     ``StartDateET``/``EndDateET`` the full instants as local wall time. Null or
     unreadable text leaves every column derived from it null.
     """
-    start = to_local(utc_instant("StartDate"), zone)
-    end = to_local(utc_instant("EndDate"), zone)
+    cut_start = F.when(F.col("_start_utc").isNotNull(), F.substring("StartDate", 1, 19).try_cast("timestamp_ntz"))
+    cut_end = F.when(F.col("_end_utc").isNotNull(), F.substring("EndDate", 1, 19).try_cast("timestamp_ntz"))
     return (
-        df.withColumns({
-            "StartDateUTC": utc_whole_seconds("StartDate"),
-            "EndDateUTC": utc_whole_seconds("EndDate"),
-            "StartDateET": start,
-            "EndDateET": end,
+        df.withColumns({"_start_utc": utc_instant("StartDate"), "_end_utc": utc_instant("EndDate")})
+        .withColumns({
+            "StartDateUTC": cut_start,
+            "EndDateUTC": cut_end,
+            "StartDateET": to_local("_start_utc", zone),
+            "EndDateET": to_local("_end_utc", zone),
         })
+        .drop("_start_utc", "_end_utc")
         .withColumns({
             "StartHourET": F.hour("StartDateET"),
             "StartMinuteET": F.minute("StartDateET"),
