@@ -144,3 +144,13 @@ FROM ({_SEGMENT_MILES}) s JOIN corridors c ON s.route_id = c.route_id AND s.stat
 WHERE s.map_version = (SELECT max(map_version) FROM segments WHERE {_valid(RUN_DATE)})
   AND least(s."begin", s."end") <= c.hi_mile AND greatest(s."begin", s."end") >= c.lo_mile
   AND NOT coalesce(s."begin" BETWEEN c.lo_mile AND c.hi_mile OR s."end" BETWEEN c.lo_mile AND c.hi_mile, false)"""
+
+
+def _current_kept_sql() -> str:
+    from jamlens.plans.quality import CURRENT_KEPT_SQL
+
+    return CURRENT_KEPT_SQL
+
+
+OCCURRENCE_CORRIDOR_ASSIGNMENT_SQL = f"""
+SELECT c.corridor, x.Id, x.report_file FROM ({_current_kept_sql()}) x JOIN corridors c ON {_IN_BOX}"""

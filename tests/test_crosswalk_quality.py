@@ -31,6 +31,7 @@ CASES = [
     (q.weekly_window_occurrences_job, q.WEEKLY_WINDOW_SQL),
     (q.late_occurrences_job, q.LATE_OCCURRENCES_SQL),
     (cw.corridor_missed_segments_job, cw.CORRIDOR_MISSED_SEGMENTS_SQL),
+    (cw.occurrence_corridor_assignment_job, cw.OCCURRENCE_CORRIDOR_ASSIGNMENT_SQL),
 ]
 
 
@@ -110,3 +111,29 @@ def test_latest_occurrences_picks_latest_report(spark, odd):
 def test_quarantine_partitions_input(spark, odd, tmp_path):
     valid, bad = qa.split_valid(spark.read.parquet(f"{odd}/occurrences.parquet"))
     assert valid.count() + bad.count() == spark.read.parquet(f"{odd}/occurrences.parquet").count()
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_version_changes_equal_brute_force(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{tables_dir}/segments.parquet").collect()
+    content = {}
+    for r in rows:
+        key = (r.map_version, r.segment_id)
+        t = (r.route_id, r.station_direction, r.begin_mile.strip(" ") if r.begin_mile is not None else None,
+             r.end_mile.strip(" ") if r.end_mile is not None else None)
+        content.setdefault(key, set()).add(t)
+    versions = sorted({r.map_version for r in rows})
+    want = set()
+    for v1, v2 in zip(versions, versions[1:]):
+        ids = {k[1] for k in content if k[0] in (v1, v2)}
+        for i in ids:
+            a, b = content.get((v1, i)), content.get((v2, i))
+            if a is None:
+                want.add((v1, v2, i, "added"))
+            elif b is None:
+                want.add((v1, v2, i, "removed"))
+            elif a != b:
+                want.add((v1, v2, i, "changed"))
+    got = {tuple(r) for r in cw.segment_version_changes_job(spark, tables_dir).collect()}
+    assert got == want
