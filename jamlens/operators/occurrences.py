@@ -26,17 +26,20 @@ def localize(df: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     ``StartDateET``/``EndDateET`` the full instants as local wall time. Null or
     unreadable text leaves every column derived from it null.
     """
-    cut_start = F.when(F.col("_start_utc").isNotNull(), F.substring("StartDate", 1, 19).try_cast("timestamp_ntz"))
-    cut_end = F.when(F.col("_end_utc").isNotNull(), F.substring("EndDate", 1, 19).try_cast("timestamp_ntz"))
+    def cut(text: str, parsed: str):
+        return F.when(F.col(parsed).isNotNull(), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+
+    cut_start = cut("StartDate", "__local_src_start")
+    cut_end = cut("EndDate", "__local_src_end")
     return (
-        df.withColumns({"_start_utc": utc_instant("StartDate"), "_end_utc": utc_instant("EndDate")})
+        df.withColumns({"__local_src_start": utc_instant("StartDate"), "__local_src_end": utc_instant("EndDate")})
         .withColumns({
             "StartDateUTC": cut_start,
             "EndDateUTC": cut_end,
-            "StartDateET": to_local("_start_utc", zone),
-            "EndDateET": to_local("_end_utc", zone),
+            "StartDateET": to_local("__local_src_start", zone),
+            "EndDateET": to_local("__local_src_end", zone),
         })
-        .drop("_start_utc", "_end_utc")
+        .drop("__local_src_start", "__local_src_end")
         .withColumns({
             "StartHourET": F.hour("StartDateET"),
             "StartMinuteET": F.minute("StartDateET"),

@@ -1,8 +1,4 @@
-"""Jobs over the road-segment crosswalk and the corridors the dashboards cover.
-
-Default run dates are the ones the weekly and manual runs were configured
-with; callers pass their own.
-"""
+"""Jobs over the road-segment crosswalk and the corridors the dashboards cover."""
 
 from __future__ import annotations
 
@@ -13,12 +9,9 @@ from jamlens.operators import segments as seg
 from jamlens.operators.dimensions import points_in_boxes
 from jamlens.operators.quality import current_kept_occurrences
 from jamlens.plans import tables
+from jamlens.plans.defaults import MANUAL_END, MANUAL_START, RUN_DATE
 from jamlens.sinks.warehouse import replace_table, warehouse_root
 
-MANUAL_START = "2024-03-01"
-MANUAL_END = "2024-05-31"
-RUN_DATE = "2024-06-11"
-
 
 def valid_segments_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = "2024-06-30") -> DataFrame:
     """Crosswalk rows in force on ``as_of``."""
@@ -42,10 +35,17 @@ def current_corridor_segments_job(spark: SparkSession, tables_dir: str, as_of: s
 
 
 def report_requests_job(spark: SparkSession, tables_dir: str, start: str = MANUAL_START, end: str = MANUAL_END,
-                        as_of: str = RUN_DATE) -> DataFrame:
-    """One vendor report request per corridor; nothing is sent."""
-    return seg.report_requests(tables.segments(spark, tables_dir), tables.corridors(spark, tables_dir),
-                               start, end, as_of)
+                        as_of: str = RUN_DATE, warehouse: str | None = None) -> DataFrame:
+    """One vendor report request per corridor; nothing is sent.
+
+    Corridors the current map version gives no segment are written to the
+    ``corridors_without_segments`` table, so they can be fixed before the next run.
+    """
+    segments, corridors = tables.segments(spark, tables_dir), tables.corridors(spark, tables_dir)
+    requests = seg.report_requests(segments, corridors, start, end, as_of)
+    replace_table(seg.corridors_without_segments(segments, corridors, as_of),
+                  f"{warehouse_root(spark, warehouse)}/corridors_without_segments")
+    return requests
 
 
 def segment_version_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamlens.operators import quality as qa
 from jamlens.plans import tables
-from jamlens.plans.crosswalk import MANUAL_END, MANUAL_START, RUN_DATE
+from jamlens.plans.defaults import MANUAL_END, MANUAL_START, RUN_DATE
 from jamlens.sinks.warehouse import replace_table, warehouse_root
 
 

@@ -24,8 +24,13 @@ def load_id_of(path: Column | str, kind: str = "file") -> Column:
 
 
 def write_loads(rows: DataFrame, fact_path: str) -> str:
-    """Write conformed rows carrying ``load_id``, replacing only those loads' partitions."""
-    return overwrite_partitions(rows.select(*WIDE_COLUMNS, LOAD_ID), fact_path, [LOAD_ID])
+    """Write conformed rows carrying ``load_id``, replacing only those loads' partitions.
+
+    Rows are sorted by local start time inside each task, so every Parquet row
+    group covers a narrow time range and date-range filters skip the rest.
+    """
+    ordered = rows.select(*WIDE_COLUMNS, LOAD_ID).sortWithinPartitions(LOAD_ID, "StartDateET")
+    return overwrite_partitions(ordered, fact_path, [LOAD_ID])
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
