@@ -8,6 +8,7 @@ source file, summaries replaced whole, and upserts of absolute totals.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from jamlens.operators import occurrences as occ
 from jamlens.operators import summaries as summ
 from jamlens.plans.loading import archive_wide_rows, record_skipped
 from jamlens.plans.summaries import refresh_summaries_for_dates
+from jamlens.sources.archives import decode_archives
 from jamlens.schemas import HOURS, RAW_OCCURRENCE_COLUMNS, RAW_OCCURRENCE_SCHEMA
 from jamlens.sinks import fact as fact_store
 from jamlens.sinks.warehouse import replace_table
@@ -56,8 +58,12 @@ def ingest_new_reports(spark: SparkSession, landing: str, labels: DataFrame, fac
     Returns every row loaded from archives so far.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        record_skipped(batch, skipped_path)
-        fact_store.write_loads(archive_wide_rows(batch, labels), fact_path)
+        decoded = decode_archives(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            record_skipped(batch, skipped_path, decoded)
+            fact_store.write_loads(archive_wide_rows(batch, labels, decoded), fact_path)
+        finally:
+            decoded.unpersist()
         loads = batch.select(fact_store.load_id_of("path", "zip").alias(fact_store.LOAD_ID))
         refresh_summaries_for_dates(fact_store.read_fact(spark, fact_path),
                                     fact_store.read_loads(spark, fact_path, loads), counts_path, impact_path)
