@@ -64,6 +64,7 @@ def epoch_micros(ntz: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 

@@ -187,6 +187,7 @@ def weekly_window(as_of) -> tuple[_dt.date, _dt.date]:
 
 
 def weekly_window_occurrences(occurrences: DataFrame, as_of, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Rows whose local start date lies in the weekly run's window."""
     first, last = weekly_window(as_of)
     return in_local_window(occurrences, first, last, zone).select(
         "report_file", "Id", "StartDateET", F.lit(first).alias("window_start"), F.lit(last).alias("window_end"))

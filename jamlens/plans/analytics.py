@@ -20,18 +20,22 @@ def exact_hour_allocation_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def max_concurrent_bottlenecks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date, the most bottlenecks active at once at that day's start instants."""
     return iv.max_concurrent_bottlenecks(_current(spark, tables_dir))
 
 
 def bottleneck_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Congestion episodes: a location's occurrences chained while each starts within 15 minutes."""
     return iv.bottleneck_episodes(_current(spark, tables_dir))
 
 
 def duplicate_candidate_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of occurrence ids at the same location with nearly the same start and end."""
     return dup.duplicate_candidate_pairs(latest_occurrences(tables.occurrences(spark, tables_dir)))
 
 
 def duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of ids linked by chains of duplicate candidate pairs."""
     return dup.duplicate_clusters(duplicate_candidate_pairs_job(spark, tables_dir))
 
 

@@ -77,6 +77,7 @@ def duplicate_audit(labels: DataFrame, corridors: DataFrame) -> DataFrame:
 
 
 def duplicate_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corridor, the duplicate-label rows whose queue head lies in its audit box and direction."""
     return duplicate_audit(tables.duplicate_labels(spark, tables_dir), tables.corridors(spark, tables_dir))
 
 
@@ -87,6 +88,7 @@ def occurrence_corridor_assignment(occurrences: DataFrame, labels: DataFrame, co
 
 
 def occurrence_corridor_assignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current kept occurrences paired with every corridor whose audit box holds the queue head."""
     return occurrence_corridor_assignment(tables.occurrences(spark, tables_dir),
                                           tables.duplicate_labels(spark, tables_dir),
                                           tables.corridors(spark, tables_dir))

@@ -18,14 +18,17 @@ FACT_TABLE = "bottlenecks_wide"
 
 
 def midnight_loss_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date, fact rows that lost all impact by ending at an earlier clock hour."""
     return ft.midnight_loss_report(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def allocation_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose 24 hour values do not add up to their scored impact."""
     return ft.allocation_gap(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def wide_fact_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids loaded more than once, telling exact repeats from differing versions."""
     return ft.wide_fact_repeats(tables.bottlenecks_wide(spark, tables_dir))
 
 

@@ -16,18 +16,22 @@ def latest_occurrences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_occurrence_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids delivered more than once, with their report and version counts."""
     return qa.repeated_occurrence_ids(tables.occurrences(spark, tables_dir))
 
 
 def report_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report, counts of repeats, bad times, zero durations, midnight crossings and missing names."""
     return qa.report_quality(tables.occurrences(spark, tables_dir))
 
 
 def late_occurrences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose local start date lies outside the window named by their report."""
     return qa.late_occurrences(tables.occurrences(spark, tables_dir))
 
 
 def duration_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose vendor minutes differ from the elapsed time by more than a minute."""
     return qa.duration_mismatch(tables.occurrences(spark, tables_dir))
 
 
@@ -43,10 +47,12 @@ def quarantine_bad_occurrences_job(spark: SparkSession, tables_dir: str, warehou
 
 def occurrences_in_window_job(spark: SparkSession, tables_dir: str, start: str = MANUAL_START,
                               end: str = MANUAL_END) -> DataFrame:
+    """Rows started within a manual window of local dates, both ends inclusive."""
     return qa.occurrences_in_window(tables.occurrences(spark, tables_dir), start, end)
 
 
 def weekly_window_occurrences_job(spark: SparkSession, tables_dir: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Rows of the weekly run: local start dates nine to three days before the run date."""
     return qa.weekly_window_occurrences(tables.occurrences(spark, tables_dir), as_of)
 
 

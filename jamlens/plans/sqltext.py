@@ -15,11 +15,13 @@ def utc_sql(col: str) -> str:
 
 
 def utc_seconds_sql(col: str) -> str:
+    """ISO UTC text cut to whole seconds, null when unreadable."""
     return (f"CASE WHEN regexp_full_match({col}, '{ISO_UTC_REGEX}') "
             f"THEN try_cast(replace(substr({col}, 1, 19), 'T', ' ') AS TIMESTAMP) END")
 
 
 def local_sql(expr: str, zone: str = "America/New_York") -> str:
+    """UTC wall time to local wall time."""
     return f"timezone('{zone}', timezone('UTC', {expr}))"
 
 
@@ -34,6 +36,7 @@ def localized_sql(source: str) -> str:
 
 
 def hour_sql(h: int) -> str:
+    """The hour rule for hour ``h`` as a SQL expression."""
     t = "TotalImpactFactor"
     d = "CAST(MaxDurationMinutes AS DOUBLE)"
     return f"""coalesce(CASE

@@ -14,18 +14,21 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_hourly_impact_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Both date x hour summaries kept current while occurrence rows stream in."""
     root = run_folder(spark, "streaming-hourly", warehouse)
     return st.streaming_hourly_impact(_stream(spark, tables_dir), tables.duplicate_labels(spark, tables_dir),
                                       f"{root}/hourly_counts", f"{root}/hourly_impact", f"{root}/_checkpoint")
 
 
 def streaming_latest_occurrences_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """A table of the latest version of every id, upserted as reports stream in."""
     root = run_folder(spark, "streaming-latest", warehouse)
     return st.streaming_latest_occurrences(_stream(spark, tables_dir), f"{root}/latest_occurrences",
                                            f"{root}/_checkpoint")
 
 
 def streaming_report_quality_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Per-report quality counts kept current while occurrence rows stream in."""
     root = run_folder(spark, "streaming-quality", warehouse)
     return st.streaming_report_quality(_stream(spark, tables_dir), f"{root}/row_counts", f"{root}/_checkpoint")
 

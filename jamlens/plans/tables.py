@@ -19,30 +19,37 @@ from jamlens.schemas import (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table's Parquet dataset in a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A named table of a data folder, all columns."""
     return spark.read.parquet(table_path(folder, name))
 
 
 def occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw vendor occurrence rows with their report archive name."""
     return read_table(spark, folder, "occurrences").select(*RAW_OCCURRENCE_COLUMNS)
 
 
 def duplicate_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows: the occurrence columns, the verdict and the file they came from."""
     return read_table(spark, folder, "duplicate_labels").select(*LABEL_SCHEMA.names)
 
 
 def bottlenecks_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded 46-column wide fact."""
     return read_table(spark, folder, "bottlenecks_wide").select(*WIDE_COLUMNS)
 
 
 def segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The versioned road-segment crosswalk."""
     return read_table(spark, folder, "segments").select(*SEGMENT_SCHEMA.names)
 
 
 def corridors(spark: SparkSession, folder: str) -> DataFrame:
+    """Corridors the dashboards report on, with milepost ranges and audit boxes."""
     return read_table(spark, folder, "corridors").select(*CORRIDOR_SCHEMA.names)
 
 
@@ -52,4 +59,5 @@ def archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the legacy spreadsheet's three sheets."""
     return read_table(spark, folder, "legacy_workbook")

@@ -26,6 +26,7 @@ def stage_wide_csv(occurrences: DataFrame, labels: DataFrame, folder: str) -> Da
 
 
 def stage_wide_csv_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stage the kept wide rows as one CSV per report in a new folder; return what was staged."""
     folder = run_folder(spark, "staged-wide-csv", warehouse)
     return stage_wide_csv(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir), folder)
 
@@ -73,6 +74,7 @@ def workbook_backfill(workbook: DataFrame, root: str) -> DataFrame:
 
 
 def workbook_backfill_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the legacy workbook into its four tables; return the long Data table."""
     out = workbook_backfill(tables.legacy_workbook(spark, tables_dir), warehouse_root(spark, warehouse))
     return out.select("row_number", "Date", "Location", "Direction", "Hour", "ImpactFactor")
 

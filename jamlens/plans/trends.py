@@ -10,42 +10,52 @@ from jamlens.plans.quality import CURRENT_KEPT_SQL
 
 
 def corridor_hourly_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both date x hour summaries split by corridor."""
     return tr.corridor_hourly_impact(tables.bottlenecks_wide(spark, tables_dir), tables.corridors(spark, tables_dir))
 
 
 def direction_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked rows and impact per travel direction and local clock hour."""
     return tr.direction_hour_profile(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def weekday_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily impact per ISO weekday and local clock hour."""
     return tr.weekday_hour_profile(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def monthly_impact_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fact rows, distinct ids, booked impact and scored impact."""
     return tr.monthly_impact_totals(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def peak_hour_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date, the hour with the most impact and its share of the day."""
     return tr.peak_hour_per_day(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def rolling_7day_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date, its impact and the trailing seven-day sum."""
     return tr.rolling_7day_impact(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def daily_impact_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date, the change in impact from the previous date with data."""
     return tr.daily_impact_change(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def anomalous_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates whose impact is three or more standard deviations from their weekday's mean."""
     return tr.anomalous_days(tables.bottlenecks_wide(spark, tables_dir))
 
 
 def top_bottleneck_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 locations with the most impact over all current occurrences."""
     return tr.top_bottleneck_locations(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir))
 
 
 def monthly_location_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the five locations with the most impact, ranked."""
     return tr.monthly_location_rank(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir))
 
 

@@ -58,4 +58,5 @@ def seed_fact(rows: DataFrame, fact_path: str, load_id: str = "seed") -> str:
 
 
 def fact_exists(spark: SparkSession, fact_path: str) -> bool:
+    """True when the fact table at ``fact_path`` exists."""
     return path_exists(spark, fact_path)

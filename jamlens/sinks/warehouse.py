@@ -46,11 +46,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` on their file system; raises when it fails."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     if not fs.rename(s, d):

@@ -22,6 +22,7 @@ BUCKET = "bucket"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    """Table bucket of a key: ``pmod(xxhash64(keys), buckets)``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
