@@ -43,6 +43,7 @@ def refresh_summaries_for_dates(fact: DataFrame, new_rows: DataFrame, counts_pat
 
     from pyspark.sql import functions as F
 
+    from jamlens.operators.dimensions import is_small
     from jamlens.sinks.warehouse import path_exists
 
     spark = fact.sparkSession
@@ -51,14 +52,16 @@ def refresh_summaries_for_dates(fact: DataFrame, new_rows: DataFrame, counts_pat
         return refresh_summaries(fact, counts_path, impact_path)
     touched = summ.local_date(new_rows).select("DateET").where(F.col("DateET").isNotNull()).distinct()
     lo, hi = touched.agg(F.min("DateET"), F.max("DateET")).first()
+    if is_small(touched):
+        touched = F.broadcast(touched)
     if lo is None:
         return spark.read.parquet(combined_path)
     start = F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz")
     stop = F.lit(f"{(hi + _dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     window = fact.where((F.col("StartDateET") >= start) & (F.col("StartDateET") < stop))
-    window = summ.local_date(window).join(F.broadcast(touched), "DateET", "left_semi").drop("DateET")
+    window = summ.local_date(window).join(touched, "DateET", "left_semi").drop("DateET")
     fresh = summ.summaries_long(window)
-    kept = spark.read.parquet(combined_path).join(F.broadcast(touched), "DateET", "left_anti")
+    kept = spark.read.parquet(combined_path).join(touched, "DateET", "left_anti")
     replace_table(kept.unionByName(fresh), combined_path)
     combined = spark.read.parquet(combined_path)
     replace_table(summ.count_table(combined), counts_path)

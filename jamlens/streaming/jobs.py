@@ -139,7 +139,7 @@ def streaming_report_quality(occurrences: DataFrame, state_path: str, checkpoint
     counted = occurrences.groupBy(*RAW_OCCURRENCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_groups(batch, state_path, RAW_OCCURRENCE_COLUMNS, buckets)
+        upsert_groups(batch, state_path, RAW_OCCURRENCE_COLUMNS, buckets, bucket_keys=["report_file"])
 
     _run(counted, checkpoint, handle, mode="update")
     return report_quality_from_counts(spark.read.parquet(state_path))

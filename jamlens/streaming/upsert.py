@@ -32,10 +32,17 @@ def _remove_own_folder(spark, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def upsert_groups(updated: DataFrame, target: str, keys: Sequence[str], buckets: int = 64) -> None:
-    """Replace the rows of ``updated``'s key groups in ``target`` (nulls in keys compare equal)."""
+def upsert_groups(updated: DataFrame, target: str, keys: Sequence[str], buckets: int = 64,
+                  bucket_keys: Sequence[str] | None = None) -> None:
+    """Replace the rows of ``updated``'s key groups in ``target`` (nulls in keys compare equal).
+
+    Rows are bucketed by ``bucket_keys`` (default: the keys). Bucketing by a
+    coarser key, such as the report of a row, keeps a batch's rewrite to the
+    few buckets its reports live in; ``buckets`` should grow with the table so
+    a bucket stays a few hundred megabytes.
+    """
     spark = updated.sparkSession
-    new = updated.withColumn(BUCKET, bucket_of(keys, buckets))
+    new = updated.withColumn(BUCKET, bucket_of(list(bucket_keys or keys), buckets))
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     new.write.mode("errorifexists").parquet(staging)
     new = spark.read.parquet(staging)

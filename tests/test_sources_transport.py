@@ -60,7 +60,7 @@ def landed(spark):
         ("r/bottlenecks_2024-01-07_2024-01-13_x (1).zip", good),
         ("r/crlf.zip", crlf),
         ("r/other_member.zip", _zip({"BottleneckOccurrences_v2.csv": _csv_bytes(HEADER, LINES)})),
-        ("r/truncated.zip", good[: len(good) // 2]),
+        ("r/truncated.zip", good[: len(good) // 2]),  # deliberately cut in half for the test
         ("r/notes.txt", b"not an archive"),
     ]
     t = dt.datetime(2024, 1, 14, 5, 0)
