@@ -83,3 +83,17 @@ def duplicate_clusters(pairs: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("Id"), F.col("label").alias("cluster_id"),
                                               "cluster_size")
+
+
+def unreviewed_duplicate_candidates(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Ids in at least one duplicate candidate pair that no review row mentions yet,
+    with how many near-copies they have and how close the nearest is: the next
+    batch to send to reviewers, nearest copies first."""
+    pairs = duplicate_candidate_pairs(rows)
+    ends = pairs.select(F.col("id_a").alias("Id"), "start_gap_ms", "end_gap_ms").unionByName(
+        pairs.select(F.col("id_b").alias("Id"), "start_gap_ms", "end_gap_ms"))
+    per = ends.groupBy("Id").agg(F.count(F.lit(1)).alias("near_copies"),
+                                 F.min("start_gap_ms").alias("nearest_start_gap_ms"),
+                                 F.min("end_gap_ms").alias("nearest_end_gap_ms"))
+    reviewed = labels.where(F.col("Id").isNotNull()).select("Id").distinct()
+    return per.join(reviewed, "Id", "left_anti")

@@ -87,3 +87,16 @@ c AS (SELECT Id, timezone('America/New_York', timezone('UTC', make_timestamp(a))
              T * (least(e_us, a + 3600000000) - greatest(s_us, a))::DOUBLE / (e_us - s_us)::DOUBLE AS share
       FROM s WHERE least(e_us, a + 3600000000) - greatest(s_us, a) > 0)
 SELECT Id, CAST(lt AS DATE) AS DateET, hour(lt) AS Hour, sum(share) AS ImpactFactor FROM c GROUP BY 1, 2, 3"""
+
+
+def unreviewed_duplicate_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-copy occurrence ids no reviewer has seen yet, for the next review batch."""
+    return dup.unreviewed_duplicate_candidates(latest_occurrences(tables.occurrences(spark, tables_dir)),
+                                               tables.duplicate_labels(spark, tables_dir))
+
+
+UNREVIEWED_CANDIDATES_SQL = f"""
+WITH p AS ({DUPLICATE_PAIRS_SQL}),
+e AS (SELECT id_a AS Id, start_gap_ms, end_gap_ms FROM p UNION ALL SELECT id_b, start_gap_ms, end_gap_ms FROM p)
+SELECT Id, count(*) AS near_copies, min(start_gap_ms) AS nearest_start_gap_ms, min(end_gap_ms) AS nearest_end_gap_ms
+FROM e WHERE Id NOT IN (SELECT Id FROM duplicate_labels WHERE Id IS NOT NULL) GROUP BY Id"""

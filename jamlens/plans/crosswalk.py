@@ -156,3 +156,20 @@ def _current_kept_sql() -> str:
 
 OCCURRENCE_CORRIDOR_ASSIGNMENT_SQL = f"""
 SELECT c.corridor, x.Id, x.report_file FROM ({_current_kept_sql()}) x JOIN corridors c ON {_IN_BOX}"""
+
+
+def segment_overlaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping segment pairs within a map version, route and station direction."""
+    return seg.segment_overlaps(tables.segments(spark, tables_dir))
+
+
+SEGMENT_OVERLAPS_SQL = f"""
+WITH s AS (SELECT DISTINCT map_version, route_id, station_direction, segment_id,
+                  least("begin", "end") AS lo, greatest("begin", "end") AS hi
+           FROM ({_SEGMENT_MILES.replace('FROM segments', 'FROM (SELECT DISTINCT * FROM segments)')}) x
+           WHERE "begin" IS NOT NULL AND "end" IS NOT NULL)
+SELECT DISTINCT a.map_version, a.route_id, a.station_direction, a.segment_id AS segment_a, b.segment_id AS segment_b,
+       least(a.hi, b.hi) - greatest(a.lo, b.lo) AS overlap_miles
+FROM s a JOIN s b ON a.map_version = b.map_version AND a.route_id = b.route_id
+  AND a.station_direction = b.station_direction AND a.segment_id < b.segment_id
+WHERE least(a.hi, b.hi) - greatest(a.lo, b.lo) > 0"""

@@ -32,6 +32,7 @@ CASES = [
     (q.late_occurrences_job, q.LATE_OCCURRENCES_SQL),
     (cw.corridor_missed_segments_job, cw.CORRIDOR_MISSED_SEGMENTS_SQL),
     (cw.occurrence_corridor_assignment_job, cw.OCCURRENCE_CORRIDOR_ASSIGNMENT_SQL),
+    (cw.segment_overlaps_job, cw.SEGMENT_OVERLAPS_SQL),
 ]
 
 
