@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jamlens.operators.intervals import with_instants
 from jamlens.schemas import LOCATION_COLUMNS
+from jamlens.sinks.warehouse import materialize
 
 SECOND_US = 1_000_000
 
@@ -26,8 +27,8 @@ def duplicate_candidate_pairs(rows: DataFrame, start_s: int = 120, end_s: int =
     for c in loc:
         cond = cond & F.col(c).isNotNull()
     width = start_s * SECOND_US
-    t = with_instants(rows).where(cond).select(*loc, "Id", "s_us", "e_us",
-                                               F.floor(F.col("s_us") / width).alias("slot"))
+    t = materialize(with_instants(rows).where(cond).select(*loc, "Id", "s_us", "e_us",
+                                                           F.floor(F.col("s_us") / width).alias("slot")))
     a = t.select(*[F.col(c).alias(f"a_{c}") for c in loc], F.col("Id").alias("id_a"),
                  F.col("s_us").alias("sa"), F.col("e_us").alias("ea"),
                  F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1)).alias("slot"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jamlens.functions.times import epoch_micros, from_epoch_micros, to_local, utc_instant
 from jamlens.schemas import LOCAL_ZONE, LOCATION_COLUMNS
+from jamlens.sinks.warehouse import materialize
 
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
@@ -57,7 +58,8 @@ def max_concurrent_bottlenecks(base: DataFrame, zone: str = LOCAL_ZONE, bucket_m
     sum of all earlier time buckets' net change (one row per bucket) plus a
     running sum inside t's bucket.
     """
-    t = with_instants(base).where(F.col("s_us").isNotNull() & F.col("e_us").isNotNull())
+    t = materialize(with_instants(base).where(F.col("s_us").isNotNull() & F.col("e_us").isNotNull())
+                    .select("s_us", "e_us"))
     live = t.where(F.col("e_us") > F.col("s_us"))
     events = (
         live.select(F.col("s_us").alias("t"), F.lit(1).alias("delta"), F.lit(False).alias("probe"))
@@ -95,7 +97,8 @@ def bottleneck_episodes(base: DataFrame, gap_minutes: int = 15, bucket_minutes:
         cond = cond & F.col(c).isNotNull()
     t = with_instants(base).where(cond).withColumn(
         "T", F.coalesce(F.col("MaxDurationMinutes").cast("double") * F.col("MaxLengthMiles"), F.lit(0.0)))
-    t = t.withColumn("b", F.floor(F.col("s_us") / (bucket_minutes * MINUTE_US)))
+    t = materialize(t.withColumn("b", F.floor(F.col("s_us") / (bucket_minutes * MINUTE_US)))
+                    .select(*loc, "Id", "s_us", "e_us", "T", "b"))
     in_bucket = Window.partitionBy(*loc, "b").orderBy("s_us", "e_us", "Id")
     t = t.withColumn("prev_end_in", F.max("e_us").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
     buckets = t.groupBy(*loc, "b").agg(F.max("e_us").alias("bucket_end"))

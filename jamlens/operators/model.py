@@ -18,6 +18,7 @@ from jamlens.operators.duplicates import duplicate_candidate_pairs
 from jamlens.operators.intervals import with_instants
 from jamlens.operators.quality import latest_occurrences
 from jamlens.schemas import LOCATION_COLUMNS
+from jamlens.sinks.warehouse import materialize
 
 FEATURES = ["near_copies", "loose_copies", "nearest_start_s", "nearest_end_s", "loose_nearest_s",
             "location_rows", "duration_gap", "start_fraction"]
@@ -40,7 +41,7 @@ def _partner_stats(pairs: DataFrame, prefix: str) -> DataFrame:
 
 def duplicate_features(occurrences: DataFrame) -> DataFrame:
     """One feature row per distinct non-null id (its latest version)."""
-    latest = latest_occurrences(occurrences)
+    latest = materialize(latest_occurrences(occurrences))
     strict = _partner_stats(duplicate_candidate_pairs(latest), "near_")
     normed = latest.withColumns({"n_from": _norm("FromIntersectionName"), "n_to": _norm("ToIntersectionName"),
                                  "n_dir": _norm("Direction")})

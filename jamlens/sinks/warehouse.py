@@ -92,3 +92,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where a job reads the same prepared rows in several branches: the
+    rows are computed once instead of once per branch, and lost executors
+    re-read the checkpoint instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint(eager=True)
