@@ -10,6 +10,7 @@ from jamlens.operators import occurrences as occ
 from jamlens.operators.quality import current_kept_occurrences
 from jamlens.operators.summaries import local_date
 from jamlens.schemas import HOUR_COLUMNS, WIDE_COLUMNS
+from jamlens.sinks.warehouse import materialize
 
 
 def midnight_loss_report(fact: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def upsert_revised_occurrences(fact: DataFrame, occurrences: DataFrame, labels:
     Fact rows sharing an id with a new row are replaced; all others stay as
     they are. Running it twice equals running it once.
     """
-    new = current_kept_occurrences(occurrences, labels).transform(occ.to_wide).transform(occ.conform)
+    new = materialize(current_kept_occurrences(occurrences, labels).transform(occ.to_wide).transform(occ.conform))
     kept = fact.select(*WIDE_COLUMNS).join(new.select("Id"), "Id", "left_anti").select(*WIDE_COLUMNS)
     return kept.unionByName(new)
 

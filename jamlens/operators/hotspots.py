@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jamlens.operators.occurrences import score_impact
 from jamlens.operators.quality import current_kept_occurrences
 from jamlens.operators.trends import corridor_hourly_impact, iso_weekday
+from jamlens.sinks.warehouse import materialize
 
 
 def hotspot_clusters(occurrences: DataFrame, labels: DataFrame, k: int = 25, seed: int = 11) -> DataFrame:
@@ -24,7 +25,7 @@ def hotspot_clusters(occurrences: DataFrame, labels: DataFrame, k: int = 25, see
         F.col("ToPointLat").isNotNull() & F.col("ToPointLon").isNotNull())
     scale = F.cos(F.radians(F.lit(40.0)))
     pts = base.withColumns({"y": F.col("ToPointLat") * 111.0, "x": F.col("ToPointLon") * 111.0 * scale})
-    features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
+    features = materialize(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="hotspot").fit(features)
     tagged = model.transform(features)
     per = tagged.groupBy("hotspot").agg(
@@ -45,7 +46,7 @@ def impact_forecast(fact: DataFrame, corridors: DataFrame, weeks: int = 8, horiz
     impact of the same weekday and hour over the last ``weeks`` weeks of its
     history, days without rows counting as 0.
     """
-    hist = corridor_hourly_impact(fact, corridors).select("corridor", "DateET", "Hour", "ImpactFactor")
+    hist = materialize(corridor_hourly_impact(fact, corridors).select("corridor", "DateET", "Hour", "ImpactFactor"))
     last = hist.groupBy("corridor").agg(F.max("DateET").alias("last_date"))
     recent = hist.join(last, "corridor").where(
         F.col("DateET") > F.date_sub(F.col("last_date"), 7 * weeks)).withColumn("weekday", iso_weekday(F.col("DateET")))

@@ -137,6 +137,12 @@ def failure_reason(df: DataFrame) -> Column:
     )
 
 
+def tag_quarantined(occurrences: DataFrame) -> DataFrame:
+    """Every row with ``reason`` (null when valid) and ``quarantined`` (reason is set)."""
+    return occurrences.withColumn("reason", failure_reason(occurrences)).withColumn(
+        "quarantined", F.col("reason").isNotNull())
+
+
 def split_valid(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows unchanged, failing rows with ``reason``); together they are the input."""
     tagged = occurrences.withColumn("reason", failure_reason(occurrences))

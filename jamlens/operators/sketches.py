@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jamlens.functions.times import to_local, utc_instant
 from jamlens.operators.quality import current_kept_occurrences
 from jamlens.schemas import LOCAL_ZONE, LOCATION_COLUMNS
+from jamlens.sinks.warehouse import materialize
 
 DIRECTIONS = ("Northbound", "Southbound", "Eastbound", "Westbound")
 
@@ -44,12 +45,14 @@ def approx_duration_quantiles(occurrences: DataFrame, labels: DataFrame, accurac
 def approx_heavy_locations(occurrences: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Locations holding at least ``min_share`` of all occurrence rows, with their share.
 
-    Counts come from one partially aggregated group-by, so the shares are
-    exact; the total is a one-row aggregate, broadcast to the per-location counts.
+    Counts come from one partially aggregated group-by over all rows (rows
+    with a null name form their own groups and count only in the total), so
+    the shares are exact and the raw rows are read once; the total is a
+    one-row aggregate of those counts, broadcast to them.
     """
-    total = occurrences.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(0))
-    per = occurrences.where(_location_complete()).groupBy(*LOCATION_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(0))
+    grouped = materialize(occurrences.groupBy(*LOCATION_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    total = grouped.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(0))
+    per = grouped.where(_location_complete()).withColumn("_k", F.lit(0))
     return (per.join(F.broadcast(total), "_k")
             .withColumn("est_share", F.col("n") / F.col("total"))
             .where(F.col("est_share") >= min_share)

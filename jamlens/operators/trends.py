@@ -11,6 +11,7 @@ from jamlens.operators.dimensions import points_in_boxes
 from jamlens.operators.occurrences import hour_sum, score_impact
 from jamlens.operators.quality import current_kept_occurrences
 from jamlens.schemas import HOUR_COLUMNS, HOURS, LOCAL_ZONE, LOCATION_COLUMNS
+from jamlens.sinks.warehouse import materialize
 
 
 def daily_impact(fact: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def rolling_7day_impact(fact: DataFrame) -> DataFrame:
     Each day's total is fanned out to the six following dates and summed there,
     so the work stays a distributed aggregation rather than one ordered window.
     """
-    days = daily_impact(fact)
+    days = materialize(daily_impact(fact))
     spread = days.select("DateET", "day_impact", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k")).select(
         F.date_add("DateET", F.col("k")).alias("DateET"), "day_impact")
     trailing = spread.groupBy("DateET").agg(F.sum("day_impact").alias("impact_7d"),
@@ -110,7 +111,7 @@ def daily_impact_change(fact: DataFrame) -> DataFrame:
 
 def anomalous_days(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Dates whose impact is at least ``threshold`` standard deviations from their weekday's mean."""
-    days = daily_impact(fact).withColumn("weekday", iso_weekday(F.col("DateET")))
+    days = materialize(daily_impact(fact).withColumn("weekday", iso_weekday(F.col("DateET"))))
     stats = days.groupBy("weekday").agg(F.avg("day_impact").alias("mean"), F.stddev_pop("day_impact").alias("sd"))
     z = F.when(F.col("sd") != 0, (F.col("day_impact") - F.col("mean")) / F.col("sd"))
     return (

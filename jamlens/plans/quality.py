@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamlens.operators import quality as qa
 from jamlens.plans import tables
@@ -36,13 +37,13 @@ def duration_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_occurrences_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write valid rows and quarantined rows (with reason) to their tables; return the quarantined ones."""
-    root = warehouse_root(spark, warehouse)
-    valid, bad = qa.split_valid(tables.occurrences(spark, tables_dir))
-    replace_table(valid, f"{root}/occurrences_valid")
-    replace_table(bad, f"{root}/occurrences_quarantine")
-    return spark.read.parquet(f"{root}/occurrences_quarantine").select(
-        "report_file", "Id", "StartDate", "EndDate", "reason")
+    """Check every raw row in one pass and write it to the checked table, partitioned by
+    ``quarantined``: valid rows go on unchanged, failing rows carry their first reason.
+    Returns the quarantined rows."""
+    path = f"{warehouse_root(spark, warehouse)}/occurrences_checked"
+    replace_table(qa.tag_quarantined(tables.occurrences(spark, tables_dir)), path, partition_by=["quarantined"])
+    checked = spark.read.parquet(path)
+    return checked.where(F.col("quarantined").cast("boolean")).select("report_file", "Id", "StartDate", "EndDate", "reason")
 
 
 def occurrences_in_window_job(spark: SparkSession, tables_dir: str, start: str = MANUAL_START,
