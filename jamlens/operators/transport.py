@@ -59,10 +59,12 @@ def write_staged_csv(staged: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_staged_csv(spark, folder: str) -> DataFrame:
-    """Read staged CSV files as text, binding columns by their header names."""
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+def read_staged_csv(spark, folder: str, files: list[str] | None = None) -> DataFrame:
+    """Read staged CSV files (all of ``folder``, or just ``files`` under it) as text,
+    binding columns by their header names."""
+    reader = (spark.read.option("header", True).option("multiLine", True).option("basePath", folder)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    raw = reader.csv(files if files is not None else folder)
     return raw.withColumn("source_file", F.col("_metadata.file_path"))
 
 

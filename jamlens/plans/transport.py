@@ -10,9 +10,10 @@ from jamlens.operators import occurrences as occ
 from jamlens.operators import transport as tp
 from jamlens.operators.reshape import hours_to_long, rename_hour_headers
 from jamlens.plans import tables
-from jamlens.schemas import HOURS
+from jamlens.schemas import HOURS, WIDE_SCHEMA
 from jamlens.sinks import fact as fact_store
-from jamlens.sinks.warehouse import replace_table, run_folder, warehouse_root
+from jamlens.sinks.warehouse import append_table, path_exists, replace_table, run_folder, warehouse_root
+from jamlens.sources.files import list_files
 
 
 def stage_wide_csv(occurrences: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
@@ -31,16 +32,29 @@ def stage_wide_csv_job(spark: SparkSession, tables_dir: str, warehouse: str | No
     return stage_wide_csv(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir), folder)
 
 
-def load_staged_wide_csv(spark: SparkSession, staged_folder: str, fact_path: str) -> DataFrame:
-    """Append every staged file's conformed rows to the fact; return the rows appended.
+def load_staged_wide_csv(spark: SparkSession, staged_folder: str, fact_path: str,
+                         ledger_path: str | None = None) -> DataFrame:
+    """Append the conformed rows of every staged file not loaded before; return the rows appended.
 
-    Each file is its own load (keyed by its path), so loading a file again
-    replaces its rows and no file is ever counted twice.
+    Loaded files are marked in a ledger table (``<fact>.loaded_files`` unless
+    given): later runs skip them. Each file is also its own load, keyed by its
+    path, so even a file loaded again after a lost ledger write replaces its
+    rows instead of adding them twice.
     """
-    raw = tp.read_staged_csv(spark, staged_folder)
+    ledger = ledger_path or f"{fact_path.rstrip('/')}.loaded_files"
+    listed = list_files(spark, staged_folder, ".csv")
+    done: set[str] = set()
+    if path_exists(spark, ledger):
+        done = {r.path for r in spark.read.parquet(ledger).select("path").collect()}
+    new = [p for p in listed if p not in done]
+    if not new:
+        return spark.createDataFrame([], WIDE_SCHEMA)
+    raw = tp.read_staged_csv(spark, staged_folder, new)
     rows = tp.parse_staged(raw).withColumn(fact_store.LOAD_ID, fact_store.load_id_of("source_file", "csv"))
     conformed = rows.transform(occ.conform, (fact_store.LOAD_ID,))
     fact_store.write_loads(conformed, fact_path)
+    marks = spark.createDataFrame([(p,) for p in new], "path string").withColumn("loaded_at", F.current_timestamp())
+    append_table(marks, ledger)
     load_ids = raw.select(fact_store.load_id_of("source_file", "csv").alias(fact_store.LOAD_ID))
     return fact_store.read_loads(spark, fact_path, load_ids)
 

@@ -122,7 +122,12 @@ def test_staged_csv_round_trip_equals_conformed_rows(spark, odd):
     conformed = facts.conform_wide_job(spark, odd)
     assert loaded.exceptAll(conformed).count() == 0 and conformed.exceptAll(loaded).count() == 0
     again = transport.load_staged_wide_csv(spark, os.path.join(folder, "csv"), os.path.join(folder, "fact"))
-    assert spark.read.parquet(os.path.join(folder, "fact")).count() == again.count() == conformed.count()
+    assert again.count() == 0
+    assert spark.read.parquet(os.path.join(folder, "fact")).count() == conformed.count()
+    # Without the ledger a file loads again, but its rows replace themselves.
+    replay = transport.load_staged_wide_csv(spark, os.path.join(folder, "csv"), os.path.join(folder, "fact"),
+                                            ledger_path=os.path.join(folder, "other-ledger"))
+    assert spark.read.parquet(os.path.join(folder, "fact")).count() == replay.count() == conformed.count()
 
 
 def test_offset_text_on_both_sides_of_clock_change(spark):
