@@ -105,3 +105,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint(eager=True)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_rows: int = 1000,
+               **properties: str) -> None:
+    """Write ``df`` to a database table through Spark's JDBC writer.
+
+    ``mode="overwrite"`` empties the table with ``TRUNCATE`` (keeping its
+    definition) before inserting; rows are sent in batches of ``batch_rows`` by
+    every task in parallel. Connection settings (user, password, driver) come
+    from the caller.
+    """
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_rows)
+    if mode == "overwrite":
+        writer = writer.option("truncate", "true")
+    writer.options(**properties).mode(mode).save()
