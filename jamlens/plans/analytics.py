@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamlens.operators import duplicates as dup
 from jamlens.operators import intervals as iv
@@ -100,3 +101,39 @@ WITH p AS ({DUPLICATE_PAIRS_SQL}),
 e AS (SELECT id_a AS Id, start_gap_ms, end_gap_ms FROM p UNION ALL SELECT id_b, start_gap_ms, end_gap_ms FROM p)
 SELECT Id, count(*) AS near_copies, min(start_gap_ms) AS nearest_start_gap_ms, min(end_gap_ms) AS nearest_end_gap_ms
 FROM e WHERE Id NOT IN (SELECT Id FROM duplicate_labels WHERE Id IS NOT NULL) GROUP BY Id"""
+
+
+def corridor_exact_hourly_impact(occurrences: DataFrame, labels: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Per corridor, local date and hour: the time-proportional impact of the current
+    kept occurrences whose queue head lies in the corridor's audit box and direction.
+
+    Unlike the hour rule, nothing is lost across midnight, so corridor totals
+    equal the scored impact of their occurrences.
+    """
+    from jamlens.operators.dimensions import points_in_boxes
+
+    base = current_kept_occurrences(occurrences, labels)
+    cells = iv.exact_hour_allocation(base)
+    assigned = points_in_boxes(base.select("Id", "Direction", "ToPointLat", "ToPointLon"), corridors).select(
+        "corridor", "Id")
+    return cells.join(assigned, "Id").groupBy("corridor", "DateET", "Hour").agg(
+        F.sum("ImpactFactor").alias("ImpactFactor"), F.countDistinct("Id").alias("occurrences"))
+
+
+def corridor_exact_hourly_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-proportional date x hour impact per corridor."""
+    return corridor_exact_hourly_impact(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir),
+                                        tables.corridors(spark, tables_dir))
+
+
+def _corridor_exact_sql() -> str:
+    box = ("x.Direction = c.audit_direction AND x.ToPointLat BETWEEN c.min_lat AND c.max_lat "
+           "AND x.ToPointLon BETWEEN c.min_lon AND c.max_lon")
+    return f"""
+WITH e AS ({EXACT_HOUR_SQL}),
+a AS (SELECT c.corridor, x.Id FROM ({_current_sql()}) x JOIN corridors c ON {box})
+SELECT a.corridor, e.DateET, e.Hour, sum(e.ImpactFactor) AS ImpactFactor, count(DISTINCT e.Id) AS occurrences
+FROM e JOIN a ON e.Id = a.Id GROUP BY 1, 2, 3"""
+
+
+CORRIDOR_EXACT_HOURLY_SQL = _corridor_exact_sql()
