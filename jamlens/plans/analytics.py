@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jamlens.operators import duplicates as dup
 from jamlens.operators import intervals as iv
 from jamlens.operators.quality import current_kept_occurrences, latest_occurrences
-from jamlens.plans import tables
+from jamlens.plans import sqltext, tables
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,14 +53,9 @@ def _latest_sql() -> str:
     return LATEST_OCCURRENCES_SQL
 
 
-_RX = "\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?Z"
-_US = ("epoch_us(CASE WHEN regexp_full_match(COL, '" + _RX + "') "
-       "THEN try_cast(replace(replace(COL, 'T', ' '), 'Z', '') AS TIMESTAMP) END)")
-
-
 def _timed(src: str) -> str:
-    start, end = _US.replace("COL", "StartDate"), _US.replace("COL", "EndDate")
-    return f"SELECT *, {start} AS s_us, {end} AS e_us FROM ({src}) q"
+    start, end = sqltext.utc_sql("StartDate"), sqltext.utc_sql("EndDate")
+    return f"SELECT *, epoch_us({start}) AS s_us, epoch_us({end}) AS e_us FROM ({src}) q"
 
 
 DUPLICATE_PAIRS_SQL = f"""

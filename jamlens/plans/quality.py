@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamlens.operators import quality as qa
-from jamlens.plans import tables
+from jamlens.plans import sqltext, tables
 from jamlens.plans.defaults import MANUAL_END, MANUAL_START, RUN_DATE
 from jamlens.sinks.warehouse import replace_table, warehouse_root
 
@@ -58,11 +58,10 @@ def weekly_window_occurrences_job(spark: SparkSession, tables_dir: str, as_of: s
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
-_UTC_S = "CASE WHEN regexp_full_match(StartDate, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?Z') " \
-         "THEN try_cast(replace(replace(StartDate, 'T', ' '), 'Z', '') AS TIMESTAMP) END"
-_UTC_E = _UTC_S.replace("StartDate", "EndDate")
-_LOCAL_S = f"timezone('America/New_York', timezone('UTC', {_UTC_S}))"
-_LOCAL_E = f"timezone('America/New_York', timezone('UTC', {_UTC_E}))"
+_UTC_S = sqltext.utc_sql("StartDate")
+_UTC_E = sqltext.utc_sql("EndDate")
+_LOCAL_S = sqltext.local_sql(_UTC_S)
+_LOCAL_E = sqltext.local_sql(_UTC_E)
 _ALL15 = ("BottleneckSummaryIndex, Id, StartDate, EndDate, FromIntersectionName, ToIntersectionName, Direction, "
           "MaxDurationMinutes, StartSegmentOffsetMiles, EndSegmentOffsetMiles, MaxLengthMiles, FromPointLat, "
           "FromPointLon, ToPointLat, ToPointLon")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jamlens.operators import trends as tr
-from jamlens.plans import tables
+from jamlens.plans import sqltext, tables
 from jamlens.plans.quality import CURRENT_KEPT_SQL
 
 
@@ -115,9 +115,7 @@ FROM d JOIN s USING (weekday) WHERE sd <> 0 AND abs((day_impact - mean) / sd) >=
 
 _LOCATED = f"""
 SELECT *, CAST(MaxDurationMinutes AS DOUBLE) * MaxLengthMiles AS TotalImpactFactor,
-       timezone('America/New_York', timezone('UTC', CASE WHEN regexp_full_match(StartDate,
-         '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z')
-         THEN try_cast(replace(replace(StartDate, 'T', ' '), 'Z', '') AS TIMESTAMP) END)) AS start_local
+       {sqltext.local_sql(sqltext.utc_sql('StartDate'))} AS start_local
 FROM ({CURRENT_KEPT_SQL}) k
 WHERE FromIntersectionName IS NOT NULL AND ToIntersectionName IS NOT NULL AND Direction IS NOT NULL"""
 TOP_LOCATIONS_SQL = f"""
