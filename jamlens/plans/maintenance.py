@@ -84,3 +84,37 @@ FROM bottlenecks_wide WHERE Id IS NOT NULL GROUP BY Id HAVING count(*) >= 2"""
 DEDUPE_WIDE_FACT_SQL = "SELECT DISTINCT * FROM bottlenecks_wide"
 PURGE_LABELLED_SQL = ("SELECT * FROM bottlenecks_wide WHERE Id IS NULL OR Id NOT IN "
                       "(SELECT DISTINCT Id FROM duplicate_labels WHERE label = 'No' AND Id IS NOT NULL)")
+
+
+def upsert_revised_in_place(spark: SparkSession, fact_path: str, occurrences: DataFrame, labels: DataFrame,
+                            load_id: str = "revisions") -> DataFrame:
+    """Merge revised occurrences into a load-partitioned fact by rewriting only the loads they touch.
+
+    The new rows (latest kept version of every raw id, conformed) go into the
+    ``load_id`` partition; every other load that holds one of their ids is
+    rewritten without those rows. Only the ``Id`` and ``load_id`` columns of the
+    whole fact are scanned to find the touched loads, so the cost follows the
+    revisions, not the size of the fact. Running it twice equals running it
+    once. Partitions are replaced one after another at commit, so readers can
+    briefly see a mix; :func:`upsert_revised_occurrences_job` replaces the
+    whole table at once instead.
+    """
+    from pyspark.sql import functions as F
+
+    from jamlens.operators import occurrences as occ
+    from jamlens.operators.quality import current_kept_occurrences
+    from jamlens.sinks import fact as fact_store
+    from jamlens.sinks.warehouse import materialize, overwrite_partitions
+
+    new = materialize(current_kept_occurrences(occurrences, labels).transform(occ.to_wide)
+                      .transform(occ.conform).withColumn(fact_store.LOAD_ID, F.lit(load_id)))
+    ids = new.select("Id")
+    existing = spark.read.parquet(fact_path)
+    touched = [r[0] for r in existing.select("Id", fact_store.LOAD_ID).join(ids, "Id", "left_semi")
+               .select(fact_store.LOAD_ID).distinct().collect()]
+    touched = sorted(set(touched) | {load_id})  # earlier revisions outside this set are kept
+    kept = (existing.where(F.col(fact_store.LOAD_ID).isin(touched)).join(ids, "Id", "left_anti")
+            .select(*fact_store.WIDE_COLUMNS, fact_store.LOAD_ID))
+    staged = materialize(kept.unionByName(new.select(*fact_store.WIDE_COLUMNS, fact_store.LOAD_ID)))
+    overwrite_partitions(staged, fact_path, [fact_store.LOAD_ID])
+    return fact_store.read_fact(spark, fact_path)

@@ -58,3 +58,27 @@ def test_dedupe_is_idempotent(spark, odd):
     assert once.count() == ft.dedupe_wide_fact(once).count()
     assert fact.exceptAll(fact).count() == 0
     assert fact.subtract(once).count() == 0
+
+
+def test_in_place_upsert_equals_whole_table_upsert(spark, odd):
+    import tempfile
+
+    from jamlens.plans.maintenance import upsert_revised_in_place
+    from jamlens.sinks import fact as fact_store
+
+    root = tempfile.mkdtemp(prefix="upsert-")
+    fact_path = f"{root}/fact"
+    fact = tables.bottlenecks_wide(spark, odd)
+    # One load per month of data, so the merge has to pick the touched ones.
+    fact_store.write_loads(fact.withColumn("load_id", F.date_format("StartDateET", "yyyy-MM")), fact_path)
+    occ, labels = tables.occurrences(spark, odd), tables.duplicate_labels(spark, odd)
+    want = ft.upsert_revised_occurrences(fact, occ, labels)
+    once = upsert_revised_in_place(spark, fact_path, occ, labels)
+    assert once.exceptAll(want).count() == 0 and want.exceptAll(once).count() == 0
+    twice = upsert_revised_in_place(spark, fact_path, occ, labels)
+    assert twice.exceptAll(want).count() == 0 and want.exceptAll(twice).count() == 0
+    # A later batch (reports from mid-2024 on) keeps the earlier revisions of other ids.
+    some = occ.where(F.col("report_file") >= "bottlenecks_2024-06")
+    third = upsert_revised_in_place(spark, fact_path, some, labels)
+    want3 = ft.upsert_revised_occurrences(want, some, labels)
+    assert third.exceptAll(want3).count() == 0 and want3.exceptAll(third).count() == 0
