@@ -82,3 +82,19 @@ def test_in_place_upsert_equals_whole_table_upsert(spark, odd):
     third = upsert_revised_in_place(spark, fact_path, some, labels)
     want3 = ft.upsert_revised_occurrences(want, some, labels)
     assert third.exceptAll(want3).count() == 0 and want3.exceptAll(third).count() == 0
+
+
+def test_purge_rebuilds_summaries_over_the_purged_fact(spark, odd):
+    import tempfile
+
+    from jamlens.operators import summaries as summ
+
+    warehouse = tempfile.mkdtemp(prefix="purge-")
+    purged = m.purge_labelled_from_fact_job(spark, odd, warehouse)
+    impact = spark.read.parquet(f"{warehouse}/hourly_impact")
+    want = summ.hourly_impact(purged)
+    r = [F.round(c, 6).alias(c) if c in ("TotalImpactFactor", "ImpactFactor") else F.col(c) for c in want.columns]
+    a, b = impact.select(*r), want.select(*r)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    again = ft.purge_labelled_from_fact(purged, tables.duplicate_labels(spark, odd))
+    assert again.exceptAll(purged).count() == 0 and purged.exceptAll(again).count() == 0
