@@ -126,3 +126,33 @@ def serial_date(value: Column | str) -> Column:
     """A spreadsheet date serial (days since 1899-12-30) as a date."""
     v = F.col(value) if isinstance(value, str) else value
     return F.date_add(F.lit("1899-12-30").cast("date"), F.floor(v.try_cast("double")).cast("int"))
+
+
+def read_workbook(files: DataFrame, sheets: tuple[str, ...] = ("Data", "Count", "ImpactFactor"),
+                  date_column: str = "Date") -> DataFrame:
+    """The named sheets of every workbook as one frame with a ``sheet`` column.
+
+    Hour headers (``HH:00:00`` or day fractions) become ``hHH`` double columns,
+    a date-serial column named ``date_column`` becomes a date, other columns stay
+    text; sheets without a column get nulls there. The result has the layout the
+    workbook backfill takes.
+    """
+    import re
+
+    frames = []
+    for name in sheets:
+        sheet = read_workbook_sheet(files, name)
+        cols = []
+        for c in sheet.columns:
+            m = re.match(r"^(\d{2}):00:00$", c)
+            if m:
+                cols.append(F.col(f"`{c}`").try_cast("double").alias(f"h{m.group(1)}"))
+            elif c == date_column:
+                cols.append(serial_date(F.col(f"`{c}`")).alias(c))
+            else:
+                cols.append(F.col(f"`{c}`"))
+        frames.append(sheet.select(F.lit(name).alias("sheet"), *cols))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

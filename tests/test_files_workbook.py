@@ -93,3 +93,22 @@ def test_workbook_sheet_with_day_fraction_hour_headers(spark):
     assert float(rows["Main St"]["7"]) == 7.0 and rows["Oak Ave"]["23"] is None
     assert set(str(h) for h in range(24)) <= set(sheet.columns)
     assert sheet.where(F.col("row_number") == 2).count() == 1
+
+
+def test_workbook_file_to_backfill_tables(spark):
+    from jamlens.plans.transport import workbook_backfill
+
+    header = ["Date", "Location", "Direction"] + [h / 24 for h in range(24)]
+    data = [[45306, "Main St", "Northbound"] + [float(h) for h in range(24)]]
+    count = [["Date", "Location"] + [h / 24 for h in range(24)], [45306, "Main St"] + [1.0] * 24]
+    impact = [["Date", "Location"] + [h / 24 for h in range(24)], [45306, "Main St"] + [2.5] * 24]
+    content = _xlsx({"Data": [header] + data, "Count": count, "ImpactFactor": impact})
+    files = spark.createDataFrame([("legacy.xlsx", bytearray(content))], "path string, content binary")
+    rows = wb.read_workbook(files)
+    root = tempfile.mkdtemp(prefix="backfill-")
+    long = workbook_backfill(rows.drop("path"), root)
+    got = {r.Hour: r.ImpactFactor for r in long.collect()}
+    assert got == {h: float(h) for h in range(24)}
+    counts = spark.read.parquet(f"{root}/legacy_count_long")
+    assert counts.count() == 24 and {r.Count for r in counts.collect()} == {1.0}
+    assert spark.read.parquet(f"{root}/legacy_data").first().Date == dt.date(2024, 1, 15)
