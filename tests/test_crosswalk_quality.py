@@ -138,3 +138,23 @@ def test_version_changes_equal_brute_force(spark, request, folder):
                 want.add((v1, v2, i, "changed"))
     got = {tuple(r) for r in cw.segment_version_changes_job(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_box_edges_count_and_from_point_plays_no_part(spark):
+    from jamlens.operators.dimensions import points_in_boxes
+
+    box = spark.createDataFrame([("c", "R", "Downstation", 0.0, 1.0, "Northbound", 39.0, 40.0, -85.0, -84.0)],
+                                CORRIDOR_SCHEMA)
+    pts = spark.createDataFrame([
+        ("on south edge", "Northbound", 39.0, -84.5, 0.0, 0.0),
+        ("on north edge", "Northbound", 40.0, -84.5, 0.0, 0.0),
+        ("on west edge", "Northbound", 39.5, -85.0, 0.0, 0.0),
+        ("on east edge", "Northbound", 39.5, -84.0, 0.0, 0.0),
+        ("only from inside", "Northbound", 41.0, -84.5, 39.5, -84.5),
+        ("wrong direction", "Southbound", 39.5, -84.5, 0.0, 0.0),
+        ("direction with space", "Northbound ", 39.5, -84.5, 0.0, 0.0),
+        ("null lat", "Northbound", None, -84.5, 0.0, 0.0),
+    ], "Id string, Direction string, ToPointLat double, ToPointLon double, FromPointLat double, FromPointLon double")
+    for max_rows in (100, 0):
+        got = sorted(r.Id for r in points_in_boxes(pts, box, max_rows=max_rows).collect())
+        assert got == ["on east edge", "on north edge", "on south edge", "on west edge"]

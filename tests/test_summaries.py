@@ -33,3 +33,21 @@ def test_day_total_law_and_24_rows(spark, odd):
                                        F.first("TotalImpactFactor").alias("t"))
     bad = per_day.where((F.col("n") != 24) | (F.abs(F.col("s") - F.col("t")) > 1e-6 * F.greatest(F.lit(1.0), F.abs("t"))))
     assert bad.count() == 0
+
+
+def test_date_with_only_a_midnight_row_gives_24_zero_rows(spark):
+    from jamlens.operators import occurrences as occ
+    from jamlens.operators import summaries as summ
+    from jamlens.schemas import OCCURRENCE_SCHEMA
+
+    # 23:30 to 00:30 local on 2024-01-10: the hour rule books nothing.
+    row = (1, "q1", "2024-01-11T04:30:00.000Z", "2024-01-11T05:30:00.000Z", "A", "B", "Northbound", 60,
+           0.0, 0.0, 2.0, 0.0, 0.0, 0.0, 0.0)
+    wide = spark.createDataFrame([row], OCCURRENCE_SCHEMA).transform(occ.to_wide)
+    impact = summ.hourly_impact(wide).collect()
+    counts = summ.hourly_counts(wide).collect()
+    import datetime as dt
+
+    assert len(impact) == 24 and {r.DateET for r in impact} == {dt.date(2024, 1, 10)}
+    assert all(r.ImpactFactor == 0.0 and r.TotalImpactFactor == 0.0 for r in impact)
+    assert len(counts) == 24 and all(r.Count == 0 and r.TotalCount == 0 for r in counts)
