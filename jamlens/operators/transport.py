@@ -48,24 +48,41 @@ def stage_rows(occurrences_kept: DataFrame) -> DataFrame:
 
 
 def write_staged_csv(staged: DataFrame, folder: str) -> str:
-    """One CSV file per report under ``<folder>/report=<stem>/``, with a header and no index.
+    """One CSV file per report, ``<folder>/<stem>.csv``, with a header and no index.
 
     Rows are hash-partitioned by report first so each report is written by one
-    task into one file.
+    task into one file; the files are then renamed to their stems (a metadata
+    operation per report) and the writer's scratch folder is removed.
     """
-    (staged.repartition("report").write.mode("append").partitionBy("report")
+    import re
+    import uuid
+
+    from jamlens.sinks.warehouse import list_paths, remove_own_folder, rename
+
+    spark = staged.sparkSession
+    scratch = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
+    (staged.repartition("report").write.partitionBy("report")
      .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(folder))
+     .csv(scratch))
+    for path in list_paths(spark, scratch):
+        m = re.search(r"/report=([^/]+)/part-[^/]*\.csv$", path)
+        if not m:
+            continue
+        stem = re.sub(r"%([0-9A-Fa-f]{2})", lambda x: chr(int(x.group(1), 16)), m.group(1))
+        rename(spark, path, f"{folder.rstrip('/')}/{stem}.csv")
+    remove_own_folder(spark, scratch)
     return folder
 
 
 def read_staged_csv(spark, folder: str, files: list[str] | None = None) -> DataFrame:
-    """Read staged CSV files (all of ``folder``, or just ``files`` under it) as text,
-    binding columns by their header names."""
-    reader = (spark.read.option("header", True).option("multiLine", True).option("basePath", folder)
+    """Read staged CSV files (all of ``folder``, or just ``files``) as text, binding
+    columns by their header names; ``report`` is the file's stem."""
+    reader = (spark.read.option("header", True).option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    raw = reader.csv(files if files is not None else folder)
-    return raw.withColumn("source_file", F.col("_metadata.file_path"))
+    raw = reader.csv(files if files is not None else f"{folder.rstrip('/')}/*.csv")
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    stem = F.regexp_replace(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), r"\.csv$", "")
+    return raw.withColumns({"source_file": F.col("_metadata.file_path"), "report": stem})
 
 
 def parse_staged(raw: DataFrame) -> DataFrame:

@@ -51,6 +51,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Every file under ``folder``, recursively (file-system listing only)."""
+    fs, hpath = _fs(spark, folder)
+    it = fs.listFiles(hpath, True)
+    out = []
+    while it.hasNext():
+        out.append(it.next().getPath().toString())
+    return sorted(out)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never a caller's or a setting's path)."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst`` on their file system; raises when it fails."""
     fs, s = _fs(spark, src)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamlens.sinks.warehouse import overwrite_partitions, path_exists
+from jamlens.sinks.warehouse import overwrite_partitions, path_exists, remove_own_folder
 
 BUCKET = "bucket"
 
@@ -26,12 +26,6 @@ def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _remove_own_folder(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def upsert_groups(updated: DataFrame, target: str, keys: Sequence[str], buckets: int = 64,
                   bucket_keys: Sequence[str] | None = None) -> None:
     """Replace the rows of ``updated``'s key groups in ``target`` (nulls in keys compare equal).
@@ -60,5 +54,5 @@ def upsert_groups(updated: DataFrame, target: str, keys: Sequence[str], buckets:
     merged_path = f"{staging}-merged"
     merged.write.mode("errorifexists").parquet(merged_path)
     overwrite_partitions(spark.read.parquet(merged_path), target, [BUCKET])
-    _remove_own_folder(spark, merged_path)
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, merged_path)
+    remove_own_folder(spark, staging)
