@@ -12,6 +12,7 @@ from jamlens.operators import quality as qa
 from jamlens.operators import segments as seg
 from jamlens.plans import crosswalk as cw
 from jamlens.plans import quality as q
+from jamlens.plans import tables
 from jamlens.schemas import CORRIDOR_SCHEMA, SEGMENT_SCHEMA
 
 CASES = [
@@ -158,3 +159,37 @@ def test_box_edges_count_and_from_point_plays_no_part(spark):
     for max_rows in (100, 0):
         got = sorted(r.Id for r in points_in_boxes(pts, box, max_rows=max_rows).collect())
         assert got == ["on east edge", "on north edge", "on south edge", "on west edge"]
+
+
+def test_window_overlap_option(spark):
+    from jamlens.schemas import RAW_OCCURRENCE_SCHEMA
+
+    def occ(i, start, end):
+        return ("r", i, f"id{i}", start, end, "A", "B", "Northbound", 10, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 0.0)
+
+    rows = spark.createDataFrame([
+        occ(1, "2024-03-01T04:30:00Z", "2024-03-01T05:30:00Z"),   # starts 23:30 local on Feb 29, ends inside
+        occ(2, "2024-03-01T05:00:00Z", "2024-03-01T05:10:00Z"),   # starts at local midnight
+        occ(3, "2024-06-01T03:59:59Z", "2024-06-01T04:30:00Z"),   # starts 23:59:59 local on May 31
+        occ(4, "2024-06-01T04:00:00Z", "2024-06-01T04:30:00Z"),   # starts at local midnight after the window
+        occ(5, "2024-02-29T04:00:00Z", None),                    # no end, starts before
+    ], RAW_OCCURRENCE_SCHEMA)
+    plain = sorted(r.Id for r in qa.occurrences_in_window(rows, "2024-03-01", "2024-05-31").collect())
+    both = sorted(r.Id for r in qa.occurrences_in_window(rows, "2024-03-01", "2024-05-31", overlap=True).collect())
+    assert plain == ["id2", "id3"]
+    assert both == ["id1", "id2", "id3"]
+
+
+def test_load_fails_on_unreadable_files_when_asked(spark, sf01, tmp_path):
+    from jamlens.plans.loading import load_reports
+
+    files = tables.archives(spark, sf01)
+    labels = tables.duplicate_labels(spark, sf01)
+    root = str(tmp_path)
+    with pytest.raises(RuntimeError, match="unloadable report files"):
+        load_reports(files, labels, f"{root}/fact", f"{root}/c", f"{root}/i", on_error="fail")
+    from jamlens.sources.archives import archive_inventory
+
+    ok = archive_inventory(files).where(F.col("status") == "ok").select("path")
+    good = files.join(ok, "path", "left_semi")
+    assert load_reports(good, labels, f"{root}/fact", f"{root}/c", f"{root}/i", on_error="fail").count() > 0
