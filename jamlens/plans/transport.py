@@ -97,3 +97,24 @@ def workbook_backfill_job(spark: SparkSession, tables_dir: str, warehouse: str |
 WORKBOOK_LONG_DATA_SQL = " UNION ALL ".join(
     f"SELECT row_number, Date, Location, Direction, {h} AS Hour, h{h:02d} AS ImpactFactor "
     f"FROM legacy_workbook WHERE sheet = 'Data'" for h in HOURS)
+
+
+def _staged_sql() -> str:
+    from jamlens.plans import sqltext
+    from jamlens.plans.facts import KEPT_OCCURRENCES_SQL
+
+    def text(local: str, utc: str) -> str:
+        hours = f"((epoch_us({local}) - epoch_us({utc})) // 3600000000)"
+        frac = f"(epoch_us({local}) % 1000000)"
+        return (f"CASE WHEN {local} IS NULL THEN NULL ELSE strftime({local}, '%Y-%m-%d %H:%M:%S') "
+                f"|| CASE WHEN {frac} <> 0 THEN '.' || lpad(CAST({frac} AS VARCHAR), 6, '0') ELSE '' END "
+                f"|| CASE WHEN {hours} < 0 THEN '-' ELSE '+' END || lpad(CAST(abs({hours}) AS VARCHAR), 2, '0') "
+                f"|| ':00' END")
+
+    su, eu = sqltext.utc_sql("StartDate"), sqltext.utc_sql("EndDate")
+    sl, el = sqltext.local_sql(su), sqltext.local_sql(eu)
+    return (f"SELECT regexp_replace(report_file, '\\.zip$', '') AS report, Id, {text(sl, su)} AS StartDateET, "
+            f"{text(el, eu)} AS EndDateET FROM ({KEPT_OCCURRENCES_SQL}) k")
+
+
+STAGED_ROWS_SQL = _staged_sql()
