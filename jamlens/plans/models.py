@@ -39,3 +39,8 @@ def hotspot_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def impact_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's date x hour impact per corridor from the recent weeks of its history."""
     return hs.impact_forecast(tables.bottlenecks_wide(spark, tables_dir), tables.corridors(spark, tables_dir))
+
+
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the seasonal forecast on each corridor's last week, against a zero forecast."""
+    return hs.forecast_backtest(tables.bottlenecks_wide(spark, tables_dir), tables.corridors(spark, tables_dir))

@@ -81,3 +81,9 @@ def test_forecast_covers_next_week(spark, odd):
     per = fc.groupBy("corridor").agg(F.count("*").alias("n"), F.countDistinct("DateET").alias("d")).collect()
     assert per and all(r.n == 7 * 24 and r.d == 7 for r in per)
     assert fc.where(F.col("forecast_impact") < 0).count() == 0
+
+
+def test_forecast_backtest_shape(spark, sf01):
+    bt = models.forecast_backtest_job(spark, sf01).collect()
+    assert bt and all(r.hours == 7 * 24 for r in bt)
+    assert all(r.mae >= 0 and r.zero_forecast_mae >= 0 for r in bt)
