@@ -17,11 +17,11 @@ from jamlens.operators import occurrences as occ
 from jamlens.operators import summaries as summ
 from jamlens.plans.loading import archive_wide_rows, record_skipped
 from jamlens.plans.summaries import refresh_summaries_for_dates
-from jamlens.sources.archives import decode_archives
 from jamlens.schemas import HOURS, RAW_OCCURRENCE_COLUMNS, RAW_OCCURRENCE_SCHEMA
 from jamlens.sinks import fact as fact_store
-from jamlens.sinks.warehouse import replace_table
-from jamlens.streaming.upsert import upsert_groups
+from jamlens.sinks.warehouse import overwrite_partitions, path_exists, replace_table
+from jamlens.sources.archives import decode_archives
+from jamlens.streaming.upsert import BUCKET, bucket_of, upsert_groups
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append", name: str | None = None) -> None:
@@ -128,21 +128,31 @@ def streaming_latest_occurrences(occurrences: DataFrame, target: str, checkpoint
 
 
 def streaming_report_quality(occurrences: DataFrame, state_path: str, checkpoint: str,
-                             buckets: int = 64) -> DataFrame:
+                             buckets: int = 64, summary_path: str | None = None) -> DataFrame:
     """Running per-report quality counts as rows stream in.
 
     The streaming aggregation counts each distinct full row per report; those
-    absolute multiplicities are upserted into a table, from which the report
-    metrics (including distinct counts) follow exactly.
+    absolute multiplicities are upserted into a table bucketed by report, from
+    which the report metrics (including distinct counts) follow exactly. After
+    each batch the metrics of the buckets it touched are rewritten in the
+    summary table (``<state>.summary`` unless given), which therefore always
+    holds the current counts. Returns the summary table.
     """
     spark = occurrences.sparkSession
+    summary = summary_path or f"{state_path.rstrip('/')}.summary"
     counted = occurrences.groupBy(*RAW_OCCURRENCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_groups(batch, state_path, RAW_OCCURRENCE_COLUMNS, buckets, bucket_keys=["report_file"])
+        touched = [r[0] for r in batch.select(bucket_of(["report_file"], buckets)).distinct().collect()]
+        state = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
+        metrics = report_quality_from_counts(state).withColumn(BUCKET, bucket_of(["report_file"], buckets))
+        overwrite_partitions(metrics, summary, [BUCKET])
 
     _run(counted, checkpoint, handle, mode="update")
-    return report_quality_from_counts(spark.read.parquet(state_path))
+    if not path_exists(spark, summary):
+        return report_quality_from_counts(spark.createDataFrame([], RAW_OCCURRENCE_SCHEMA).withColumn("n", F.lit(0)))
+    return spark.read.parquet(summary).drop(BUCKET)
 
 
 def report_quality_from_counts(distinct_rows: DataFrame) -> DataFrame:
