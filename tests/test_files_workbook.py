@@ -112,3 +112,12 @@ def test_workbook_file_to_backfill_tables(spark):
     counts = spark.read.parquet(f"{root}/legacy_count_long")
     assert counts.count() == 24 and {r.Count for r in counts.collect()} == {1.0}
     assert spark.read.parquet(f"{root}/legacy_data").first().Date == dt.date(2024, 1, 15)
+
+
+def test_read_table_by_path_and_by_name(spark, odd):
+    path = os.path.join(odd, "corridors.parquet")
+    by_path = fl.read_table(spark, path)
+    spark.read.parquet(path).createOrReplaceTempView("corridors_view")
+    by_name = fl.read_table(spark, "corridors_view", fmt="table")
+    assert sorted(by_path.collect()) == sorted(by_name.collect())
+    assert by_path.count() > 0
