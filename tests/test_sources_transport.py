@@ -165,3 +165,17 @@ def test_staged_rows_match_sql(spark, request, folder):
 
     tables_dir = request.getfixturevalue(folder)
     assert_matches_sql(transport.stage_wide_csv_job(spark, tables_dir), transport.STAGED_ROWS_SQL, tables_dir)
+
+
+def test_member_with_byte_order_mark_or_header_only(spark):
+    bom = _zip({"BottleneckOccurrences.csv": b"\xef\xbb\xbf" + _csv_bytes(HEADER, LINES[:1])})
+    header_only = _zip({"BottleneckOccurrences.csv": _csv_bytes(HEADER, [])})
+    empty = _zip({"BottleneckOccurrences.csv": b""})
+    t = dt.datetime(2024, 1, 14, 5, 0)
+    files = spark.createDataFrame([(p, t, len(b), bytearray(b)) for p, b in
+                                   [("bom.zip", bom), ("header.zip", header_only), ("empty.zip", empty)]],
+                                  "path string, modificationTime timestamp, length bigint, content binary")
+    rows = ar.read_report_archives(files).collect()
+    assert [r.Id for r in rows] == ["a-1"] and rows[0].BottleneckSummaryIndex == 1
+    inv = {r.path: (r.status, r.data_rows) for r in ar.archive_inventory(files).collect()}
+    assert inv == {"bom.zip": ("ok", 1), "header.zip": ("ok", 0), "empty.zip": ("ok", 0)}
