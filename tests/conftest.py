@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
