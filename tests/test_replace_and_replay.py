@@ -73,3 +73,16 @@ def test_ingest_batch_crash_after_write_is_replayed_without_repeats(spark, sf01,
     a = spark.read.parquet(f"{root}/counts")
     b = spark.read.parquet(f"{clean_root}/counts")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_upsert_groups_treats_null_keys_as_equal_and_replays_cleanly(spark):
+    from jamlens.streaming.upsert import upsert_groups
+
+    target = os.path.join(tempfile.mkdtemp(prefix="upsert-groups-"), "t")
+    first = spark.createDataFrame([("a", None, 1), ("b", "x", 2)], "k1 string, k2 string, n int")
+    upsert_groups(first, target, ["k1", "k2"], buckets=4)
+    second = spark.createDataFrame([("a", None, 5)], "k1 string, k2 string, n int")
+    upsert_groups(second, target, ["k1", "k2"], buckets=4)
+    upsert_groups(second, target, ["k1", "k2"], buckets=4)
+    got = sorted((r.k1, r.k2, r.n) for r in spark.read.parquet(target).collect())
+    assert got == [("a", None, 5), ("b", "x", 2)]
