@@ -193,3 +193,16 @@ def test_load_fails_on_unreadable_files_when_asked(spark, sf01, tmp_path):
     ok = archive_inventory(files).where(F.col("status") == "ok").select("path")
     good = files.join(ok, "path", "left_semi")
     assert load_reports(good, labels, f"{root}/fact", f"{root}/c", f"{root}/i", on_error="fail").count() > 0
+
+
+def test_segment_lists_keep_repeats_in_order(spark):
+    chosen = spark.createDataFrame([("c", 30, 24.1), ("c", 10, 24.1), ("c", 30, 24.1), ("d", 5, 24.1)],
+                                   "corridor string, segment_id bigint, map_version double")
+    got = {r.corridor: list(r.segmentIds) for r in seg.segment_lists(chosen).collect()}
+    assert got == {"c": [10, 30, 30], "d": [5]}
+
+
+def test_version_code(spark):
+    got = [r[0] for r in spark.createDataFrame([(23.2,), (21.2,), (25.1,)], "v double").select(
+        seg.version_code(F.col("v"))).collect()]
+    assert got == ["2302", "2102", "2501"]
