@@ -47,35 +47,34 @@ def duplicate_candidate_pairs(rows: DataFrame, start_s: int = 120, end_s: int =
     )
 
 
-def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    Minimum-label propagation over the undirected edges: each round a node
-    takes the smallest label among itself and its neighbours, until no label
-    changes. Each round's labels are checkpointed to the shared checkpoint
-    folder so the plan does not grow with the number of rounds.
+    Each round rewires the edges twice: a node's larger neighbours are tied to
+    its smallest neighbour, then its smaller neighbours are. Components shrink
+    to stars around their smallest node in a number of rounds that grows with
+    the logarithm of the longest chain, and the loop ends only when a round
+    changes nothing. Rows with a null end are ignored; a node linked only to
+    itself is returned as its own component.
     """
-    spark = edges.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from jamlens.sinks.warehouse import shared_folder
-
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))).distinct().checkpoint()
-    labels = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).withColumnRenamed(
-        "u", "node").checkpoint()
-    for _ in range(max_rounds):
-        proposed = und.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(
-            F.min("label").alias("cand"))
-        nxt = labels.join(proposed.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    nodes = materialize(given)
+    links = nodes.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = materialize(smaller.unionByName(low.withColumnRenamed("m", "v")).distinct())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    labels = links.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    every = nodes.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return every.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def duplicate_clusters(pairs: DataFrame) -> DataFrame:

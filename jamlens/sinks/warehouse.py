@@ -8,6 +8,9 @@ unchanged (the old contents are kept beside it under a ``.replaced-`` name).
 
 from __future__ import annotations
 
+import atexit
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 WAREHOUSE_CONF = "spark.jamlens.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_WORK_FOLDERS: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Where it is unset, a single-process session gets a temporary folder of its
+    own; on a cluster the setting is required, since executors share no disk.
+    """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        if not re.fullmatch(r"local(\[[^,]*(,\s*\d+)?\])?", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="jamlens-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
     return folder.rstrip("/")
 
 
@@ -111,16 +123,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+    """Write ``df`` once to the cluster's shared folder and continue from that copy.
 
-    Used where a job reads the same prepared rows in several branches: the
-    rows are computed once instead of once per branch, and lost executors
-    re-read the checkpoint instead of recomputing the lineage.
+    Used where a job reads the same prepared rows in several branches or loops
+    over them: the rows are computed once, later steps still read only the
+    columns they need, and lost executors re-read the files instead of
+    recomputing the lineage. The folders are removed when the program ends.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "work", shared_folder(df.sparkSession))
+    df.write.parquet(path)
+    if not _WORK_FOLDERS:
+        atexit.register(_remove_work_folders)
+    _WORK_FOLDERS.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove_work_folders() -> None:
+    """Delete the folders that ``materialize`` made in this process, if a session is still up."""
+    spark = SparkSession.getActiveSession()
+    while spark and _WORK_FOLDERS:
+        try:
+            remove_own_folder(spark, _WORK_FOLDERS.pop())
+        except Exception:  # the session is going down; the folders stay for the cluster's own clean-up
+            return
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_rows: int = 1000,
