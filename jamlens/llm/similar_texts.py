@@ -7,8 +7,9 @@ which thousands of documents quote does not bring them together.
 
 1. Texts with equal sets become one class; classes with an equal prefix and
    equal size become one group, which is posted once under each prefix shingle.
-2. Every group is compared with the group before it (by size) that shares most
-   of its prefix. These few comparisons already join most near copies.
+2. Every group is compared with one other: of the groups before it by size and
+   the hubs of its lists, the one that shares most of its prefix. These few
+   comparisons already join most near copies.
 3. Groups that still share a prefix shingle without being connected are
    expanded into their classes, and every such pair that can reach the
    threshold by size and by position in the prefix is verified on whole texts.
@@ -196,9 +197,15 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                              "n_before": F.lag("n").over(by_size)})
                          .where("before is not null or after is not null"))
 
-    nearest = (listed.where(f"before <> id and 100 * n_before >= {percent} * n")
-               .groupBy("id", "before").count().groupBy("id").agg(F.max_by("before", F.struct("count", "before")).alias("b"))
-               .select(F.col("id").alias("a"), "b"))
+    # a text that many others were copied from has hardly a shingle of its own: it is the hub of their lists
+    shared = listed.groupBy("id").agg((F.count(F.lit(1)) / F.first("n")).alias("shared"))
+    hubs = (listed.join(shared, "id").groupBy("shingle").agg(F.max_by(F.struct(F.col("id").alias("b"), F.col("n").alias("n_b")),
+                                                                   F.struct("shared", "id")).alias("hub")))
+    near = listed.select("id", "n", F.col("before").alias("b"), F.col("n_before").alias("n_b")).where("b is not null").unionByName(
+        listed.join(hubs, "shingle").select("id", "n", "hub.*"))
+    nearest = (near.where(f"b <> id and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
+               .groupBy("id", "b").count().groupBy("id").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+               .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")))
     inside = members.where("class_id <> group_id").select(F.col("class_id").alias("a"), F.col("group_id").alias("b"))
     first = _linked(texts, nearest.unionByName(inside).distinct(), words, percent)
     joined = connected_components(first, "a", "b")
