@@ -69,8 +69,8 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[keep]
 
 
-def shingle_sets(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of every text, in row order.
+def shingle_runs(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
+    """The shingle hashes of every text in the order of its words, in row order.
 
     A text with fewer words than a shingle has its whole word sequence as one
     shingle; a text without words, or a null, has none.
@@ -88,7 +88,7 @@ def shingle_sets(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
         rolled = mix(rolled)
         for a, b in zip(bound[:-1].tolist(), bound[1:].tolist(), strict=True):
             if b - a >= words:
-                yield distinct(rolled[a:b - words + 1])
+                yield rolled[a:b - words + 1]
             elif b > a:
                 whole = np.full(1, b - a, np.uint64)
                 for k in range(a, b):
@@ -97,3 +97,8 @@ def shingle_sets(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
             else:
                 yield np.zeros(0, np.uint64)
         row = end
+
+
+def shingle_sets(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of every text, in row order."""
+    return map(distinct, shingle_runs(column, words))
