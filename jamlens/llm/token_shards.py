@@ -20,6 +20,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ BLOCK_TOKENS = 1_000_000
 ROUNDS, RULES_A_ROUND, LEAST_USES = 5, 4096, 12
 
 _SLICE_CHARS = 1_000_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 500_000
+_CLOSING = ".,;:!?"
 _ARRAYS = ("symbols", "left", "right", "lengths", "doc_symbols", "doc_tokens")
 SCHEMA = ("part int, block int, first_id long, last_id long, n_tokens long, terminals int, doc_ids array<long>, "
           + ", ".join(f"{c} binary" for c in _ARRAYS))
@@ -52,32 +54,54 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts by a tokenizer that drops white space, each distinct word once.
+    """Encodes texts by a lower-casing tokenizer that drops white space, each distinct word once.
 
-    No token spans a blank or a line feed with such a tokenizer, so a text's ids
-    are those of its words in a row.
+    With such a tokenizer no token spans a blank or a line feed, nor the end of a
+    word and the punctuation that closes it, so a text's ids are those of its
+    pieces in a row.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
         self.known, self.starts, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.pieces: dict[str, list[int]] = {"": []}
+
+    def _encode_pieces(self, pieces: set[str]) -> None:
+        plain = [p for p in pieces if p.isalpha()]
+        ids = self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids
+        cuts = (np.flatnonzero(self.ends_word[ids]) + 1).tolist() if ids else []
+        if len(cuts) == len(plain):  # one end of a word for each, so they can be told apart
+            self.pieces.update((p, ids[a:b]) for p, a, b in zip(plain, [0, *cuts], cuts, strict=False))
+            pieces = pieces.difference(plain)
+        rest = list(pieces)
+        self.pieces.update((p, e.ids) for p, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True))
+
+    def _learn(self, words: list[str]) -> None:
+        cores = [w.rstrip(_CLOSING) for w in words]
+        cores = [c if c and c[-1].isalnum() else w for c, w in zip(cores, words, strict=True)]
+        tails = [w[len(c):] for c, w in zip(cores, words, strict=True)]
+        if missing := {*cores, *tails}.difference(self.pieces):
+            self._encode_pieces(missing)
+        found = [self.pieces[c] + self.pieces[t] for c, t in zip(cores, tails, strict=True)]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
+        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
         if len(self.known) > _CACHED_WORDS:
             self._clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [_lowered(t).replace("\n", " ").split(" ") for t in texts]
         words = [w for s in split for w in s]
         if new := list(set(words).difference(self.known)):
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int64)])
+            self._learn(new)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         n = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(n)])
@@ -85,6 +109,12 @@ class WordEncoder:
         return ids, np.diff(ends[np.cumsum([0, *map(len, split)])])
 
 
+def _lowered(text: str) -> str:
+    """``text`` with a to z for A to Z, unless that could change how marks compose or what counts as a special token."""
+    raw = text.encode("utf-8", "replace")
+    return text if b"\xcc" in raw or b"<|" in raw else raw.lower().decode()
+
+
 def compress(symbols: np.ndarray, last: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by new symbols; ``last`` marks documents' last ids, which start no pair.
 
@@ -147,10 +177,16 @@ def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, terminals:
     return symbols
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that it keeps the words it knows."""
+    return WordEncoder(definition)
+
+
 def _write_blocks(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, block = WordEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, block = _encoder(definition.value), TaskContext.get().partitionId(), 0
         terminals = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         ids, counts, docs = [], [], []
 
