@@ -37,7 +37,7 @@ BLOCK_TOKENS = 1_000_000
 ROUNDS, RULES_A_ROUND, LEAST_USES = 5, 4096, 12
 
 _SLICE_CHARS = 1_000_000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 600_000
 _CLOSING = ".,;:!?"
 _ARRAYS = ("symbols", "left", "right", "lengths", "doc_symbols", "doc_tokens")
 SCHEMA = ("part int, block int, first_id long, last_id long, n_tokens long, terminals int, doc_ids array<long>, "
@@ -70,29 +70,41 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known, self.starts, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.int64)
-        self.pieces: dict[str, list[int]] = {"": []}
+        self.known, self.starts, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _add(self, words: list[str], lengths: list[int] | np.ndarray, ids: list[int] | np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.asarray(ids, np.int32)])
+
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of known words in a row, and how many each has."""
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        n = self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(n)
+        return self.ids[np.arange(n.sum()) + np.repeat(self.starts[at] - ends + n, n)], n
 
     def _encode_pieces(self, pieces: set[str]) -> None:
         plain = [p for p in pieces if p.isalpha()]
         ids = self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids
-        cuts = (np.flatnonzero(self.ends_word[ids]) + 1).tolist() if ids else []
+        cuts = np.flatnonzero(self.ends_word[ids]) + 1 if ids else np.zeros(0, np.int64)
         if len(cuts) == len(plain):  # one end of a word for each, so they can be told apart
-            self.pieces.update((p, ids[a:b]) for p, a, b in zip(plain, [0, *cuts], cuts, strict=False))
+            self._add(plain, np.diff(cuts, prepend=0), ids)
             pieces = pieces.difference(plain)
         rest = list(pieces)
-        self.pieces.update((p, e.ids) for p, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True))
-
-    def _learn(self, words: list[str]) -> None:
-        cores = [w.rstrip(_CLOSING) for w in words]
-        cores = [c if c and c[-1].isalnum() else w for c, w in zip(cores, words, strict=True)]
-        tails = [w[len(c):] for c, w in zip(cores, words, strict=True)]
-        if missing := {*cores, *tails}.difference(self.pieces):
+        found = [e.ids for e in self.tokenizer.encode_batch(rest, add_special_tokens=False)]
+        self._add(rest, [len(x) for x in found], [i for x in found for i in x])
+
+    def _learn(self, words: set[str]) -> None:
+        parts = []
+        for w in words:
+            core = w.rstrip(_CLOSING)
+            parts.append((core, w[len(core):]) if core and core[-1].isalnum() else (w, ""))
+        if missing := {p for pair in parts for p in pair}.difference(self.known):
             self._encode_pieces(missing)
-        found = [self.pieces[c] + self.pieces[t] for c, t in zip(cores, tails, strict=True)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int64)])
+        closed = [(core, tail) for core, tail in parts if tail]
+        ids, n = self._look_up([p for pair in closed for p in pair])
+        self._add([core + tail for core, tail in closed], n.reshape(-1, 2).sum(1), ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
@@ -100,13 +112,10 @@ class WordEncoder:
             self._clear()
         split = [_lowered(t).replace("\n", " ").split(" ") for t in texts]
         words = [w for s in split for w in s]
-        if new := list(set(words).difference(self.known)):
+        if new := set(words).difference(self.known):
             self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        n = self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], n)]
-        return ids, np.diff(ends[np.cumsum([0, *map(len, split)])])
+        ids, n = self._look_up(words)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(n)])[np.cumsum([0, *map(len, split)])])
 
 
 def _lowered(text: str) -> str:
@@ -205,7 +214,7 @@ def _write_blocks(definition, end_id: int):
 
         def encode(texts: list[str]) -> None:
             found, n = encoder.encode(texts)
-            ids.append(np.insert(found, np.cumsum(n), end_id))
+            ids.append(np.insert(found.astype(np.int64), np.cumsum(n), end_id))
             counts.append(n + 1)
 
         size = 0
