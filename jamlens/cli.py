@@ -3,6 +3,7 @@ requests and the incremental ingest.
 
     spark-submit jamlens/cli.py weekly-load --landing <dir> --labels <dir> --warehouse <dir>
     spark-submit jamlens/cli.py refresh --warehouse <dir>
+    spark-submit jamlens/cli.py requests --tables <dir> --run-date 2024-03-13 --out <dir>
     spark-submit jamlens/cli.py requests --tables <dir> --start 2024-03-01 --end 2024-05-31 --as-of 2024-06-11 \\
         --out <dir>
     spark-submit jamlens/cli.py ingest --landing <dir> --labels <dir> --warehouse <dir> --checkpoint <dir>
@@ -47,9 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--warehouse", required=True)
     req = sub.add_parser("requests", help="build one vendor report request per corridor")
     req.add_argument("--tables", required=True, help="folder with segments.parquet and corridors.parquet")
-    req.add_argument("--start", required=True)
-    req.add_argument("--end", required=True)
-    req.add_argument("--as-of", required=True)
+    req.add_argument("--run-date", help="build the weekly window, nine to three days before this date")
+    req.add_argument("--start", help="first local date of a manual window")
+    req.add_argument("--end")
+    req.add_argument("--as-of")
     req.add_argument("--out", required=True, help="folder for the requests as JSON lines")
     ingest = sub.add_parser("ingest", help="load archives as they land, each file once")
     ingest.add_argument("--landing", required=True)
@@ -57,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--warehouse", required=True)
     ingest.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
+    if args.command == "requests" and not args.run_date and not (args.start and args.end and args.as_of):
+        parser.error("requests needs --run-date, or --start, --end and --as-of")
 
     from pyspark.sql import SparkSession
 
@@ -76,11 +80,13 @@ def main(argv: list[str] | None = None) -> int:
         t = _tables(args.warehouse)
         refresh_summaries(read_fact(spark, t["fact"]), t["counts"], t["impact"])
     elif args.command == "requests":
+        from jamlens.operators.quality import weekly_window
         from jamlens.operators.segments import report_requests
         from jamlens.plans import tables
 
+        start, end = weekly_window(args.run_date) if args.run_date else (args.start, args.end)
         out = report_requests(tables.segments(spark, args.tables), tables.corridors(spark, args.tables),
-                              args.start, args.end, args.as_of)
+                              start, end, args.run_date or args.as_of)
         out.write.mode("overwrite").json(args.out)
     elif args.command == "ingest":
         from jamlens.streaming.jobs import ingest_new_reports

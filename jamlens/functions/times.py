@@ -9,6 +9,7 @@ session time zone.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ def parse_iso_date(value: str | _dt.date, what: str = "date") -> _dt.date:
         raise ValueError(f"{what} must be a date, not a timestamp: {value!r}")
     if isinstance(value, _dt.date):
         return value
-    if not isinstance(value, str) or len(value) != 10:
+    if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"{what} must be yyyy-MM-dd: {value!r}")
     return _dt.date.fromisoformat(value)
 

@@ -61,20 +61,25 @@ def _seasonal_forecast(hist: DataFrame, last: DataFrame, weeks: int, horizon_day
         "corridor", "DateET", "Hour", F.coalesce(F.col("forecast_impact"), F.lit(0.0)).alias("forecast_impact"))
 
 
+def _last_date(fact: DataFrame) -> DataFrame:
+    """One row: the last local date in the fact, none in an empty fact."""
+    return fact.agg(F.to_date(F.max("StartDateET")).alias("last_date")).where("last_date is not null")
+
+
 def impact_forecast(fact: DataFrame, corridors: DataFrame, weeks: int = 8, horizon_days: int = 7) -> DataFrame:
-    """Seasonal forecast of each corridor's date x hour impact for the days after its history.
+    """Seasonal forecast of every corridor's date x hour impact for the days after the fact's last date.
 
     For each corridor the forecast for a future date and hour is the median
-    impact of the same weekday and hour over the last ``weeks`` weeks of its
-    history, days without rows counting as 0.
+    impact of the same weekday and hour over the last ``weeks`` weeks, days
+    without rows counting as 0.
     """
     hist = materialize(corridor_hourly_impact(fact, corridors).select("corridor", "DateET", "Hour", "ImpactFactor"))
-    last = hist.groupBy("corridor").agg(F.max("DateET").alias("last_date"))
+    last = corridors.select("corridor").distinct().crossJoin(F.broadcast(_last_date(fact)))
     return _seasonal_forecast(hist, last, weeks, horizon_days)
 
 
 def forecast_backtest(fact: DataFrame, corridors: DataFrame, weeks: int = 8, horizon_days: int = 7) -> DataFrame:
-    """How well the seasonal forecast would have predicted each corridor's last
+    """How well the seasonal forecast would have predicted the fact's last
     ``horizon_days`` days from the weeks before them.
 
     Per corridor: the hours compared, the actual mean hourly impact, the mean
@@ -82,7 +87,8 @@ def forecast_backtest(fact: DataFrame, corridors: DataFrame, weeks: int = 8, hor
     absolute impact), so the forecast's value shows at a glance.
     """
     hist = materialize(corridor_hourly_impact(fact, corridors).select("corridor", "DateET", "Hour", "ImpactFactor"))
-    last = hist.groupBy("corridor").agg(F.date_sub(F.max("DateET"), horizon_days).alias("last_date"))
+    last = corridors.select("corridor").distinct().crossJoin(F.broadcast(
+        _last_date(fact).select(F.date_sub("last_date", horizon_days).alias("last_date"))))
     predicted = _seasonal_forecast(hist, last, weeks, horizon_days)
     actual = hist.select("corridor", "DateET", "Hour", "ImpactFactor")
     both = predicted.join(actual, ["corridor", "DateET", "Hour"], "left").withColumn(

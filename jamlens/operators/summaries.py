@@ -27,6 +27,11 @@ def _booked(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != 0)
 
 
+def _dated(fact: DataFrame) -> DataFrame:
+    """Rows with their local date; rows without a readable start belong to no date."""
+    return local_date(fact).where(F.col("DateET").isNotNull())
+
+
 def hour_aggregates(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per date (and keys): ``c<h>`` rows booking hour h and ``v<h>`` summed hour h.
 
@@ -36,7 +41,7 @@ def hour_aggregates(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     for h, c in zip(HOURS, HOUR_COLUMNS):
         aggs.append(F.count_if(_booked(c)).cast("int").alias(f"c{h}"))
         aggs.append(F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(f"v{h}"))
-    return local_date(fact).groupBy(*keys, "DateET").agg(*aggs)
+    return _dated(fact).groupBy(*keys, "DateET").agg(*aggs)
 
 
 def _stack(df: DataFrame, prefix: str, value: str, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +51,7 @@ def _stack(df: DataFrame, prefix: str, value: str, keys: Sequence[str]) -> DataF
 
 def daily_hour_counts(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One wide row per date: column ``h`` counts rows booking non-zero hour h."""
-    agg = local_date(fact).groupBy(*keys, "DateET").agg(
+    agg = _dated(fact).groupBy(*keys, "DateET").agg(
         *[F.count_if(_booked(c)).cast("int").alias(str(h)) for h, c in zip(HOURS, HOUR_COLUMNS)]
     )
     return agg
@@ -54,7 +59,7 @@ def daily_hour_counts(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def daily_hour_impact(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One wide row per date: column ``h`` sums hour h, null counting as 0."""
-    return local_date(fact).groupBy(*keys, "DateET").agg(
+    return _dated(fact).groupBy(*keys, "DateET").agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(str(h)) for h, c in zip(HOURS, HOUR_COLUMNS)]
     )
 

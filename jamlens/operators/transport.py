@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from jamlens.functions.times import strip_offset, wall_text, with_offset_text
 from jamlens.operators import occurrences as occ
 from jamlens.schemas import WIDE_COLUMNS, WIDE_SCHEMA
+from jamlens.sources.files import list_files, read_csv_by_header
 
 LOCAL_TIME_COLUMNS = ("StartDateET", "EndDateET")
 UTC_TIME_COLUMNS = ("StartDateUTC", "EndDateUTC")
@@ -62,7 +63,7 @@ def write_staged_csv(staged: DataFrame, folder: str) -> str:
     spark = staged.sparkSession
     scratch = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
     (staged.repartition("report").write.partitionBy("report")
-     .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(scratch))
     for path in list_paths(spark, scratch):
         m = re.search(r"/report=([^/]+)/part-[^/]*\.csv$", path)
@@ -77,12 +78,8 @@ def write_staged_csv(staged: DataFrame, folder: str) -> str:
 def read_staged_csv(spark, folder: str, files: list[str] | None = None) -> DataFrame:
     """Read staged CSV files (all of ``folder``, or just ``files``) as text, binding
     columns by their header names; ``report`` is the file's stem."""
-    reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    raw = reader.csv(files if files is not None else f"{folder.rstrip('/')}/*.csv")
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    stem = F.regexp_replace(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), r"\.csv$", "")
-    return raw.withColumns({"source_file": F.col("_metadata.file_path"), "report": stem})
+    raw = read_csv_by_header(spark, list_files(spark, folder) if files is None else files)
+    return raw.withColumn("report", F.regexp_replace(F.element_at(F.split("source_file", "/"), -1), r"\.csv$", ""))
 
 
 def parse_staged(raw: DataFrame) -> DataFrame:
@@ -128,9 +125,11 @@ def _json_schema() -> StructType:
 def json_records_to_wide(batches: DataFrame, column: str = "batch") -> DataFrame:
     """Parse JSON array texts of wide records into typed, conformed fact rows.
 
-    Values bind by key; unknown keys are ignored and missing keys are null.
+    Values bind by key; unknown keys are ignored and missing keys are null. A
+    text that isn't a whole JSON array of records makes the job fail, so that no
+    record is lost unseen.
     """
-    parsed = batches.select(F.explode(F.from_json(F.col(column), ArrayType(_json_schema()))).alias("r"))
+    parsed = batches.select(F.explode(F.from_json(F.col(column), ArrayType(_json_schema()), {"mode": "FAILFAST"})).alias("r"))
     cols = []
     for f in WIDE_SCHEMA.fields:
         c = F.col(f"r.{f.name}")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamlens.functions.times import to_local, utc_instant
+from jamlens.functions.times import from_epoch_micros, parse_iso_date, to_local, utc_instant
+from jamlens.operators import occurrences as occ
 from jamlens.operators import summaries as summ
 from jamlens.operators.dimensions import points_in_boxes
+from jamlens.operators.intervals import HOUR_US, with_instants
 from jamlens.operators.occurrences import hour_sum, score_impact
 from jamlens.operators.quality import current_kept_occurrences
 from jamlens.schemas import HOUR_COLUMNS, HOURS, LOCAL_ZONE, LOCATION_COLUMNS
@@ -161,3 +163,55 @@ def monthly_location_rank(occurrences: DataFrame, labels: DataFrame, n: int = 5)
     w = Window.partitionBy("month").orderBy(*_impact_order())
     return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
         "month", "rank", *LOCATION_COLUMNS, "occurrences", "impact")
+
+
+def corridor_before_after(base: DataFrame, corridors: DataFrame, opening) -> DataFrame:
+    """Each corridor's average day, hour by hour, before and from an opening date on.
+
+    ``base`` holds current occurrences; both periods reach to the first and last
+    local start date in it, and every calendar day between counts. ``change`` is
+    the relative change of the impact, null where there was none before.
+    """
+    opened = F.lit(parse_iso_date(opening, "opening"))
+    wide = summ.local_date(base.transform(occ.to_wide)).where(F.col("DateET").isNotNull())
+    after = F.col("DateET") >= opened
+    sums = []
+    for h, c in zip(HOURS, HOUR_COLUMNS):
+        for period, inside in (("before", ~after), ("after", after)):
+            value = F.when(inside, F.coalesce(F.col(c), F.lit(0.0)))
+            sums += [F.sum(value).alias(f"{period}_v{h}"), F.count_if(value != 0).alias(f"{period}_c{h}")]
+    totals = points_in_boxes(wide, corridors).groupBy("corridor").agg(*sums)
+    per_hour = ", ".join(f"{h}, before_v{h}, after_v{h}, before_c{h}, after_c{h}" for h in HOURS)
+    cells = (corridors.select("corridor").distinct().join(totals, "corridor", "left")
+             .selectExpr("corridor", f"stack(24, {per_hour}) as (Hour, before_v, after_v, before_c, after_c)"))
+    span = wide.agg(F.min("DateET").alias("first"), F.max("DateET").alias("last"))
+    days = span.select(F.greatest(F.datediff(F.least(opened, F.date_add("last", 1)), "first"), F.lit(0)).alias("before_days"),
+                       F.greatest(F.datediff(F.date_add("last", 1), F.greatest(opened, F.col("first"))), F.lit(0)).alias("after_days"))
+    mean = lambda c, period: F.when(F.col(f"{period}_days") > 0, F.coalesce(F.col(f"{period}_{c}"), F.lit(0)) / F.col(f"{period}_days"))
+    out = cells.crossJoin(F.broadcast(days)).select(  # one row of day counts
+        "corridor", "Hour", mean("v", "before").alias("before_impact"), mean("v", "after").alias("after_impact"),
+        mean("c", "before").alias("before_count"), mean("c", "after").alias("after_count"))
+    before = F.col("before_impact")
+    return out.withColumn("change", F.when(before != 0, (F.col("after_impact") - before) / before))
+
+
+def recurring_congestion(base: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """How regularly each location is congested at each weekday and local hour.
+
+    A location is active in every local clock hour that one of its occurrences
+    touches. ``share`` is the part of that weekday's dates, over the whole period
+    with any activity, on which it was.
+    """
+    t = with_instants(base).where("s_us is not null and e_us >= s_us").dropna(subset=LOCATION_COLUMNS)
+    first, last = F.floor(F.col("s_us") / HOUR_US), F.floor(F.greatest(F.col("e_us") - 1, F.col("s_us")) / HOUR_US)
+    local = to_local(from_epoch_micros(F.col("slot") * F.lit(HOUR_US)), zone)
+    active = (t.select(*LOCATION_COLUMNS, F.explode(F.sequence(first, last)).alias("slot"))
+              .select(*LOCATION_COLUMNS, F.to_date(local).alias("day"), F.hour(local).alias("Hour")).distinct())
+    hours = active.groupBy(*LOCATION_COLUMNS, iso_weekday(F.col("day")).alias("weekday"), "Hour").agg(
+        F.count(F.lit(1)).alias("active_days"), F.min("day").alias("first"), F.max("day").alias("last"))
+    hours = materialize(hours)
+    span = hours.agg(F.min("first").alias("a"), F.max("last").alias("b")).where("a is not null")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("day")).groupBy(iso_weekday(F.col("day")).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"))
+    return hours.join(F.broadcast(days), "weekday").select(  # seven rows
+        *LOCATION_COLUMNS, "weekday", "Hour", "active_days", "days", (F.col("active_days") / F.col("days")).alias("share"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jamlens.operators import segments as seg
 from jamlens.operators.dimensions import points_in_boxes
-from jamlens.operators.quality import current_kept_occurrences
+from jamlens.operators.quality import current_kept_occurrences, weekly_window
 from jamlens.plans import tables
 from jamlens.plans.defaults import MANUAL_END, MANUAL_START, RUN_DATE
 from jamlens.sinks.warehouse import replace_table, warehouse_root
@@ -48,6 +48,13 @@ def report_requests_job(spark: SparkSession, tables_dir: str, start: str = MANUA
     return requests
 
 
+def weekly_report_requests_job(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-13",
+                               warehouse: str | None = None) -> DataFrame:
+    """The weekly run's report requests: local dates nine to three days before the run date."""
+    first, last = weekly_window(run_date)
+    return report_requests_job(spark, tables_dir, first, last, run_date, warehouse)
+
+
 def segment_version_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments added, removed or changed between consecutive map versions."""
     return seg.segment_version_changes(tables.segments(spark, tables_dir))

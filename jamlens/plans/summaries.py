@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jamlens.operators import reshape
 from jamlens.operators import summaries as summ
 from jamlens.plans import tables
-from jamlens.sinks.warehouse import replace_table, warehouse_root
+from jamlens.sinks.warehouse import materialize, replace_table, replace_tables, warehouse_root
 
 COUNT_TABLE = "hourly_counts"
 IMPACT_TABLE = "hourly_impact"
@@ -16,16 +16,15 @@ IMPACT_TABLE = "hourly_impact"
 def refresh_summaries(fact: DataFrame, counts_path: str, impact_path: str) -> DataFrame:
     """Rebuild both summary tables from the whole fact, replacing each only when complete.
 
-    Both tables come from one aggregation, which is materialised once in the
-    count table's staging folder; the impact table is then written from that
-    copy, so the fact is scanned once.
+    Both tables come from one aggregation, so the fact is scanned once.
     """
-    spark = fact.sparkSession
-    long = summ.summaries_long(fact)
-    replace_table(long, counts_path + ".combined")
-    combined = spark.read.parquet(counts_path + ".combined")
-    replace_table(summ.count_table(combined), counts_path)
-    replace_table(summ.impact_table(combined), impact_path)
+    return publish_summaries(summ.summaries_long(fact), counts_path, impact_path)
+
+
+def publish_summaries(long: DataFrame, counts_path: str, impact_path: str) -> DataFrame:
+    """Write the joined summaries and both tables cut from them; none is replaced before all are complete."""
+    combined = materialize(long)
+    replace_tables({counts_path + ".combined": combined, counts_path: summ.count_table(combined), impact_path: summ.impact_table(combined)})
     return combined
 
 
@@ -62,11 +61,7 @@ def refresh_summaries_for_dates(fact: DataFrame, new_rows: DataFrame, counts_pat
     window = summ.local_date(window).join(touched, "DateET", "left_semi").drop("DateET")
     fresh = summ.summaries_long(window)
     kept = spark.read.parquet(combined_path).join(touched, "DateET", "left_anti")
-    replace_table(kept.unionByName(fresh), combined_path)
-    combined = spark.read.parquet(combined_path)
-    replace_table(summ.count_table(combined), counts_path)
-    replace_table(summ.impact_table(combined), impact_path)
-    return combined
+    return publish_summaries(kept.unionByName(fresh), counts_path, impact_path)
 
 
 def daily_hour_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jamlens.operators import trends as tr
+from jamlens.operators.quality import current_kept_occurrences
 from jamlens.plans import sqltext, tables
 from jamlens.plans.quality import CURRENT_KEPT_SQL
 
@@ -131,3 +132,15 @@ SELECT month, rank, FromIntersectionName, ToIntersectionName, Direction, occurre
     SELECT CAST(date_trunc('month', CAST(start_local AS DATE)) AS DATE) AS month, FromIntersectionName,
            ToIntersectionName, Direction, count(*) AS occurrences, sum(coalesce(TotalImpactFactor, 0.0)) AS impact
     FROM ({_LOCATED}) x WHERE start_local IS NOT NULL GROUP BY 1, 2, 3, 4) g) r WHERE rank <= 5"""
+
+
+def corridor_before_after_job(spark: SparkSession, tables_dir: str, opening: str = "2024-04-01") -> DataFrame:
+    """Each corridor's typical congestion by local hour before and after a new lane opens."""
+    base = current_kept_occurrences(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir))
+    return tr.corridor_before_after(base, tables.corridors(spark, tables_dir), opening)
+
+
+def recurring_congestion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How regularly each location is congested at each weekday and local hour."""
+    return tr.recurring_congestion(current_kept_occurrences(tables.occurrences(spark, tables_dir),
+                                                            tables.duplicate_labels(spark, tables_dir)))

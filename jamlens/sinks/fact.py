@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from jamlens.schemas import WIDE_COLUMNS
+from jamlens.schemas import WIDE_COLUMNS, WIDE_SCHEMA
 from jamlens.sinks.warehouse import overwrite_partitions, path_exists
 
 LOAD_ID = "load_id"
@@ -35,7 +36,12 @@ def write_loads(rows: DataFrame, fact_path: str) -> str:
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """All fact rows in the 46 fact columns."""
-    return spark.read.parquet(fact_path).select(*WIDE_COLUMNS)
+    return _stored(spark, fact_path).select(*WIDE_COLUMNS)
+
+
+def _stored(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The fact with its load ids; empty while no load has brought a row."""
+    return spark.read.schema(StructType([*WIDE_SCHEMA.fields, StructField(LOAD_ID, StringType())])).parquet(fact_path)
 
 
 def read_loads(spark: SparkSession, fact_path: str, load_ids: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def read_loads(spark: SparkSession, fact_path: str, load_ids: DataFrame) -> Data
     ids = load_ids.select(LOAD_ID).distinct()
     if is_small(ids):
         ids = F.broadcast(ids)
-    return spark.read.parquet(fact_path).join(ids, LOAD_ID, "left_semi").select(*WIDE_COLUMNS)
+    return _stored(spark, fact_path).join(ids, LOAD_ID, "left_semi").select(*WIDE_COLUMNS)
 
 
 def seed_fact(rows: DataFrame, fact_path: str, load_id: str = "seed") -> str:

@@ -89,19 +89,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` by ``df`` only after ``df`` is fully written."""
-    spark = df.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{tag}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    if path_exists(spark, path):
-        rename(spark, path, f"{path.rstrip('/')}.replaced-{tag}")
-    rename(spark, staging, path)
+    replace_tables({path: df}, partition_by)
     return path
 
 
+def replace_tables(tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> None:
+    """Replace several tables together: all are fully written before the first is swapped in."""
+    tag = uuid.uuid4().hex[:12]
+    for path, df in tables.items():
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{path.rstrip('/')}.staging-{tag}")
+    for path, df in tables.items():
+        if path_exists(df.sparkSession, path):
+            rename(df.sparkSession, path, f"{path.rstrip('/')}.replaced-{tag}")
+        rename(df.sparkSession, f"{path.rstrip('/')}.staging-{tag}", path)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Append rows to the table at ``path`` (created on first use)."""
     writer = df.write.mode("append")

@@ -16,7 +16,7 @@ from jamlens.operators import labels as lab
 from jamlens.operators import occurrences as occ
 from jamlens.operators import summaries as summ
 from jamlens.plans.loading import archive_wide_rows, record_skipped
-from jamlens.plans.summaries import refresh_summaries_for_dates
+from jamlens.plans.summaries import publish_summaries, refresh_summaries_for_dates
 from jamlens.schemas import HOURS, RAW_OCCURRENCE_COLUMNS, RAW_OCCURRENCE_SCHEMA
 from jamlens.sinks import fact as fact_store
 from jamlens.sinks.warehouse import overwrite_partitions, path_exists, replace_table
@@ -49,11 +49,18 @@ def archive_stream(spark: SparkSession, landing: str, files_per_batch: int = 100
             .option("maxFilesPerTrigger", files_per_batch).load(landing))
 
 
-def ingest_new_reports(spark: SparkSession, landing: str, labels: DataFrame, fact_path: str, counts_path: str,
+def archive_table_stream(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
+    """Report files that arrive as rows of a Parquet table (path, modificationTime, length, content)."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.schema(schema).option("basePath", path).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def ingest_new_reports(spark: SparkSession, landing: str | DataFrame, labels: DataFrame, fact_path: str, counts_path: str,
                        impact_path: str, checkpoint: str, skipped_path: str, files_per_batch: int = 100) -> DataFrame:
     """Load archives as they land: each batch appends its files' kept rows to the fact,
     records skipped files and brings both summaries up to date for the dates it touched
-    (the first batch builds them from the whole fact).
+    (the first batch builds them from the whole fact). ``landing`` is a folder of
+    files or a stream of them.
 
     Returns every row loaded from archives so far.
     """
@@ -68,7 +75,8 @@ def ingest_new_reports(spark: SparkSession, landing: str, labels: DataFrame, fac
         refresh_summaries_for_dates(fact_store.read_fact(spark, fact_path),
                                     fact_store.read_loads(spark, fact_path, loads), counts_path, impact_path)
 
-    _run(archive_stream(spark, landing, files_per_batch), checkpoint, handle)
+    stream = landing if isinstance(landing, DataFrame) else archive_stream(spark, landing, files_per_batch)
+    _run(stream, checkpoint, handle)
     return (spark.read.parquet(fact_path).where(F.col(fact_store.LOAD_ID).startswith("zip-"))
             .select(*fact_store.WIDE_COLUMNS))
 
@@ -96,11 +104,8 @@ def streaming_hourly_impact(occurrences: DataFrame, labels: DataFrame, counts_pa
         pairs = ", ".join(f"{h}, `c{h}`, `v{h}`" for h in HOURS)
         long = agg.selectExpr("DateET", "TotalCount", "TotalImpactFactor",
                               f"stack(24, {pairs}) as (Hour, Count, ImpactFactor)")
-        replace_table(long.select("DateET", "Hour", "TotalCount", "Count", "TotalImpactFactor", "ImpactFactor"),
-                      combined_path)
-        combined = spark.read.parquet(combined_path)
-        replace_table(summ.count_table(combined), counts_path)
-        replace_table(summ.impact_table(combined), impact_path)
+        publish_summaries(long.select("DateET", "Hour", "TotalCount", "Count", "TotalImpactFactor", "ImpactFactor"),
+                          counts_path, impact_path)
 
     _run(hour_totals_stream(occurrences, labels), checkpoint, handle, mode="complete")
     return spark.read.parquet(combined_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_matches_sql
+from sql_compare import assert_matches_sql
 from pyspark.sql import functions as F
 
 from jamlens.operators import quality as qa

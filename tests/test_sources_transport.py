@@ -154,14 +154,14 @@ def test_json_keys_unknown_and_missing(spark):
 
 
 def test_workbook_backfill_long_data(spark, odd):
-    from conftest import assert_matches_sql
+    from sql_compare import assert_matches_sql
 
     assert_matches_sql(transport.workbook_backfill_job(spark, odd), transport.WORKBOOK_LONG_DATA_SQL, odd)
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_staged_rows_match_sql(spark, request, folder):
-    from conftest import assert_matches_sql
+    from sql_compare import assert_matches_sql
 
     tables_dir = request.getfixturevalue(folder)
     assert_matches_sql(transport.stage_wide_csv_job(spark, tables_dir), transport.STAGED_ROWS_SQL, tables_dir)
