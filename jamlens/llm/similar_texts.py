@@ -11,8 +11,8 @@ which thousands of documents quote does not bring them together.
    the hubs of its lists, the one that shares most of its prefix. These few
    comparisons already join most near copies.
 3. Groups that still share a prefix shingle without being connected are
-   expanded into their classes, and every such pair that can reach the
-   threshold by size and by position in the prefix is verified on whole texts.
+   expanded into their classes, and every such pair that can reach the threshold
+   by size, place and number of shared prefix shingles is verified on whole texts.
 
 So no link between components is lost, while copies are never multiplied into
 all their pairs.
@@ -218,15 +218,20 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                   .groupBy("shingle").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo < hi").select("shingle"))
     entries = (listed.select("shingle", "place", F.col("id").alias("group_id")).join(open_lists, "shingle", "left_semi")
                .join(member, "group_id")
-               .unionByName(member.join(mixed, "group_id", "left_semi").withColumns({"shingle": F.col("group_id"), "place": F.lit(0)})))
+               .unionByName(member.join(mixed, "group_id", "left_semi").withColumns({"shingle": F.col("group_id"), "place": F.lit(-1)})))
     entries = materialize(entries.select("shingle", "place", "class_id", "n", "component"))
     x, y = (entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("place", "class_id", "n", "component")))
             for side in "xy")
     rest = (x.join(y, "shingle").where(
-        f"component_x <> component_y and (n_x < n_y or n_x = n_y and class_id_x < class_id_y) and 100 * n_x >= {percent} * n_y"
-        # what two sets can share if this is the first shingle that they share
-        f" and {100 + percent} * least(n_x - place_x, n_y - place_y) >= {percent} * (n_x + n_y)")
-            .select(F.col("class_id_x").alias("a"), F.col("class_id_y").alias("b")).distinct())
+        f"component_x <> component_y and (n_x < n_y or n_x = n_y and class_id_x < class_id_y) and 100 * n_x >= {percent} * n_y")
+            .groupBy(F.col("class_id_x").alias("a"), F.col("class_id_y").alias("b"), "n_x", "n_y")
+            .agg(F.expr("count_if(place_x >= 0)").alias("shared"), F.expr("count_if(place_x < 0)").alias("one_group"),
+                 F.min("place_x").alias("from_x"), F.min("place_y").alias("from_y"))
+            # before their first common shingle they share nothing
+            .where(f"{100 + percent} * least(n_x - from_x, n_y - from_y) >= {percent} * (n_x + n_y)")
+            # beyond the prefix that ends first, two sets can't share more than the rest of that set
+            .where(f"one_group > 0 or {100 + percent} * (shared + ceil({percent} * n_y / 100) - 1) >= {percent} * (n_x + n_y)")
+            .select("a", "b"))
     second = _linked(texts, materialize(rest), words, percent)
 
     # rows that repeat an id with different texts keep those texts together

@@ -37,7 +37,7 @@ BLOCK_TOKENS = 1_000_000
 ROUNDS, RULES_A_ROUND, LEAST_USES = 5, 4096, 12
 
 _SLICE_CHARS = 1_000_000
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 _CLOSING = ".,;:!?"
 _ARRAYS = ("symbols", "left", "right", "lengths", "doc_symbols", "doc_tokens")
 SCHEMA = ("part int, block int, first_id long, last_id long, n_tokens long, terminals int, doc_ids array<long>, "
