@@ -154,5 +154,6 @@ def document_secrets_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     joined = "array_join(transform(%s, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
     count = "cast(size(filter(secrets, s -> s.kind = '%s')) as long) as n_%s"
-    return found.selectExpr("doc_id", *(count % (k, k) for k in ("assign", "access", "hex", "guess")),
-                            f"sha2({joined % "filter(secrets, s -> s.kind <> 'guess')"}, 256) as base_sha256", f"{joined % 'secrets'} as spans")
+    return found.selectExpr("doc_id", *(count % (k, k) for k in ("assign", "access", "hex")),
+                            f"sha2({joined % "filter(secrets, s -> s.kind <> 'guess')"}, 256) as base_sha256", f"{joined % 'secrets'} as spans",
+                            count % ("guess", "guess"))
