@@ -52,7 +52,9 @@ def archive_stream(spark: SparkSession, landing: str, files_per_batch: int = 100
 def archive_table_stream(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
     """Report files that arrive as rows of a Parquet table (path, modificationTime, length, content)."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.schema(schema).option("basePath", path).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    pattern = f"{folder}/[{name[0]}]{name[1:]}"  # a stream takes a plain path for a folder, but the table may be one file
+    return spark.readStream.schema(schema).option("basePath", folder).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def ingest_new_reports(spark: SparkSession, landing: str | DataFrame, labels: DataFrame, fact_path: str, counts_path: str,
