@@ -11,8 +11,10 @@ which thousands of documents quote does not bring them together.
    the hubs of its lists, the one that shares most of its prefix. These few
    comparisons already join most near copies.
 3. Groups that still share a prefix shingle without being connected are
-   expanded into their classes, and every such pair that can reach the threshold
-   by size, place and number of shared prefix shingles is verified on whole texts.
+   expanded into their classes. A pair is formed only at shared shingles that both
+   have early enough to reach the threshold from there on, and only if bit maps of
+   the two prefixes leave room for enough shared shingles; it is then verified on
+   whole texts.
 
 So no link between components is lost, while copies are never multiplied into
 all their pairs.
@@ -41,6 +43,8 @@ FREQUENT = 16
 MOST_FREQUENT = 1 << 20
 
 _FLUSH = 6_000_000
+#: Columns that hold a prefix's bit map, 64 bits each.
+_MAPS = [f"map_{k}" for k in range(8)]
 
 
 def _count_shingles(words: int):
@@ -116,11 +120,18 @@ def frequent_shingles(texts: DataFrame, words: int = 5, above: int = FREQUENT) -
     return keys[order], level[order]
 
 
+def _bit_map(prefix: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of shingles fall on: two maps differ in no more bits than their prefixes in shingles."""
+    bits = 64 * len(_MAPS)
+    odd = np.bincount((prefix % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _sign(words: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, levels = frequent.value
         for batch in batches:
-            sizes, sets, groups, prefixes = [], [], [], []
+            sizes, sets, groups, prefixes, maps = [], [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 n = len(s)
                 length = n - -(-percent * n // 100) + 1 if n else 0
@@ -136,12 +147,14 @@ def _sign(words: int, percent: int, frequent):
                 sets.append(int((mix(s + np.uint64(1)).sum(dtype=np.uint64) ^ mix(size))[0].astype(np.int64)))
                 groups.append(int((mix(prefix).sum(dtype=np.uint64) ^ mix(size))[0].astype(np.int64)))
                 prefixes.append(prefix.view(np.int64))
+                maps.append(_bit_map(prefix))
             ends = np.cumsum([0, *map(len, prefixes)])
             flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
+            maps = np.array(maps, np.int64).reshape(-1, len(_MAPS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(sets, pa.int64()), pa.array(groups, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                names=["id", "n", "set_key", "group_key", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)), *(pa.array(m) for m in maps.T)],
+                names=["id", "n", "set_key", "group_key", "prefix", *_MAPS])
 
     return run
 
@@ -167,6 +180,26 @@ def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
     return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(words, percent), "a long, b long"))
 
 
+def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes in different components that share a prefix shingle and can reach the threshold.
+
+    All bounds are exact and are part of the join, so what they rule out is never
+    made into a row, however many texts of one family share a shingle.
+    """
+    x, y = (entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("place", "class_id", "n", "component", *_MAPS)))
+            for side in "xy")
+    beyond = lambda n: f"(ceil({percent} * {n} / 100) - 1)"  # shingles of a set after its prefix
+    unlike = " + ".join(f"bit_count({m}_x ^ {m}_y)" for m in _MAPS)
+    in_prefixes = f"floor((n_x - {beyond('n_x')} + n_y - {beyond('n_y')} - ({unlike})) / 2)"
+    return (x.join(y, "shingle").where("component_x <> component_y and (n_x < n_y or n_x = n_y and class_id_x < class_id_y)")
+            .where(f"100 * n_x >= {percent} * n_y")
+            # the first shingle that two sets share has all the others after it, in both
+            .where(f"{100 + percent} * least(n_x - place_x, n_y - place_y) >= {percent} * (n_x + n_y)")
+            # beyond the prefix that ends first, they can't share more than the rest of that set
+            .where(f"{100 + percent} * ({in_prefixes} + {beyond('n_y')}) >= {percent} * (n_x + n_y)")
+            .select(F.col("class_id_x").alias("a"), F.col("class_id_y").alias("b")).distinct())
+
+
 def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words: int = 5, percent: int = 80, frequent_above: int = FREQUENT) -> DataFrame:
     """Connected components of texts with a shingle Jaccard similarity of ``percent`` % or more.
@@ -183,11 +216,13 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts.select("text"), words, frequent_above))
     signed = materialize(texts.mapInArrow(_sign(words, percent, frequent),
-                                          "id long, n int, set_key long, group_key long, prefix array<long>"))
+                                          "id long, n int, set_key long, group_key long, prefix array<long>, "
+                                          + ", ".join(f"{m} long" for m in _MAPS)))
     full = signed.where("n > 0 and id is not null")
-    classes = materialize(full.groupBy("set_key", "n").agg(F.min("id").alias("class_id"), F.min("group_key").alias("group_key")))
+    classes = materialize(full.groupBy("set_key", "n").agg(F.min("id").alias("class_id"), F.min("group_key").alias("group_key"),
+                                                           *(F.min(m).alias(m) for m in _MAPS)))
     groups = classes.groupBy("group_key", "n").agg(F.min("class_id").alias("group_id"))
-    members = materialize(classes.join(groups, ["group_key", "n"]).select("class_id", "group_id", "n"))
+    members = materialize(classes.join(groups, ["group_key", "n"]).select("class_id", "group_id", "n", *_MAPS))
 
     leaders = members.where("class_id = group_id").select(F.col("class_id").alias("id"), "n")
     posted = (full.select("id", "n", "prefix").join(leaders, ["id", "n"], "left_semi")
@@ -211,7 +246,7 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = connected_components(first, "a", "b")
 
     member = materialize(members.join(joined, members["class_id"] == joined["node"], "left")
-                         .select("class_id", "group_id", "n", F.coalesce("label", "class_id").alias("component")))
+                         .select("class_id", "group_id", "n", *_MAPS, F.coalesce("label", "class_id").alias("component")))
     crowd = member.groupBy("group_id").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     mixed = crowd.where("lo < hi").select("group_id")  # groups whose own members are not yet connected
     open_lists = (listed.select("shingle", F.col("id").alias("group_id")).join(crowd, "group_id")
@@ -219,20 +254,7 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     entries = (listed.select("shingle", "place", F.col("id").alias("group_id")).join(open_lists, "shingle", "left_semi")
                .join(member, "group_id")
                .unionByName(member.join(mixed, "group_id", "left_semi").withColumns({"shingle": F.col("group_id"), "place": F.lit(-1)})))
-    entries = materialize(entries.select("shingle", "place", "class_id", "n", "component"))
-    x, y = (entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("place", "class_id", "n", "component")))
-            for side in "xy")
-    rest = (x.join(y, "shingle").where(
-        f"component_x <> component_y and (n_x < n_y or n_x = n_y and class_id_x < class_id_y) and 100 * n_x >= {percent} * n_y")
-            .groupBy(F.col("class_id_x").alias("a"), F.col("class_id_y").alias("b"), "n_x", "n_y")
-            .agg(F.expr("count_if(place_x >= 0)").alias("shared"), F.expr("count_if(place_x < 0)").alias("one_group"),
-                 F.min("place_x").alias("from_x"), F.min("place_y").alias("from_y"))
-            # before their first common shingle they share nothing
-            .where(f"{100 + percent} * least(n_x - from_x, n_y - from_y) >= {percent} * (n_x + n_y)")
-            # beyond the prefix that ends first, two sets can't share more than the rest of that set
-            .where(f"one_group > 0 or {100 + percent} * (shared + ceil({percent} * n_y / 100) - 1) >= {percent} * (n_x + n_y)")
-            .select("a", "b"))
-    second = _linked(texts, materialize(rest), words, percent)
+    second = _linked(texts, materialize(_open_pairs(materialize(entries), percent)), words, percent)
 
     # rows that repeat an id with different texts keep those texts together
     of_id = full.select("id", "set_key", "n").join(classes.select("set_key", "n", "class_id"), ["set_key", "n"])
