@@ -3,7 +3,7 @@
 Every query keeps its progress (and any aggregation state) in a checkpoint
 folder, so stopping and restarting it neither loses nor repeats input. Sinks
 are written from ``foreachBatch`` with replay-safe writes: loads keyed by
-source file, summaries replaced whole, and upserts of absolute totals.
+source file, summaries replaced whole, and upserts that may be repeated.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jamlens.operators import labels as lab
 from jamlens.operators import occurrences as occ
 from jamlens.operators import summaries as summ
+from jamlens.operators.quality import latest_occurrences
 from jamlens.plans.loading import archive_wide_rows, record_skipped
 from jamlens.plans.summaries import publish_summaries, refresh_summaries_for_dates
 from jamlens.schemas import HOURS, RAW_OCCURRENCE_COLUMNS, RAW_OCCURRENCE_SCHEMA
@@ -117,20 +118,17 @@ def streaming_latest_occurrences(occurrences: DataFrame, target: str, checkpoint
                                  buckets: int = 64) -> DataFrame:
     """Maintain a table with the latest version of each id as reports stream in.
 
-    The streaming aggregation keeps the best version per id in its state; each
-    batch upserts the ids it changed. A row arriving after a later version of
-    its id never replaces it.
+    Each batch is merged into the table by comparing versions, so the stream
+    keeps no state of its own and a row arriving after a later version of its id
+    never replaces it.
     """
     spark = occurrences.sparkSession
-    rest = [c for c in RAW_OCCURRENCE_COLUMNS if c not in ("report_file", "MaxDurationMinutes", "EndDate", "Id")]
-    best = (occurrences.where(F.col("Id").isNotNull()).groupBy("Id")
-            .agg(F.max(F.struct("report_file", "MaxDurationMinutes", "EndDate", *rest)).alias("v")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[F.col("Id") if c == "Id" else F.col(f"v.{c}").alias(c) for c in RAW_OCCURRENCE_COLUMNS])
-        upsert_groups(rows, target, ["Id"], buckets)
+        upsert_groups(latest_occurrences(batch), target, ["Id"], buckets, journal=f"{checkpoint}/merged-{batch_id}",
+                      resolve=latest_occurrences)
 
-    _run(best, checkpoint, handle, mode="update")
+    _run(occurrences, checkpoint, handle)
     return spark.read.parquet(target).select(*RAW_OCCURRENCE_COLUMNS)
 
 
@@ -150,7 +148,8 @@ def streaming_report_quality(occurrences: DataFrame, state_path: str, checkpoint
     counted = occurrences.groupBy(*RAW_OCCURRENCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_groups(batch, state_path, RAW_OCCURRENCE_COLUMNS, buckets, bucket_keys=["report_file"])
+        upsert_groups(batch, state_path, RAW_OCCURRENCE_COLUMNS, buckets, bucket_keys=["report_file"],
+                      journal=f"{checkpoint}/merged-{batch_id}")
         touched = [r[0] for r in batch.select(bucket_of(["report_file"], buckets)).distinct().collect()]
         state = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
         metrics = report_quality_from_counts(state).withColumn(BUCKET, bucket_of(["report_file"], buckets))

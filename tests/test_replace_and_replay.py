@@ -4,6 +4,7 @@ batch that dies after writing is replayed without adding rows twice."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -86,3 +87,26 @@ def test_upsert_groups_treats_null_keys_as_equal_and_replays_cleanly(spark):
     upsert_groups(second, target, ["k1", "k2"], buckets=4)
     got = sorted((r.k1, r.k2, r.n) for r in spark.read.parquet(target).collect())
     assert got == [("a", None, 5), ("b", "x", 2)]
+
+
+def test_a_batch_cut_off_while_replacing_buckets_is_finished_on_replay(spark, monkeypatch):
+    from jamlens.streaming import upsert
+
+    root = tempfile.mkdtemp(prefix="cut-off-")
+    target, journal = f"{root}/table", f"{root}/merged-1"
+    upsert.upsert_groups(spark.createDataFrame([(i, "old") for i in range(20)], "k int, v string"), target, ["k"], buckets=2)
+    batch = spark.createDataFrame([(0, "new"), (1, "new"), (2, "new"), (99, "new")], "k int, v string")
+
+    def dies_after_deleting(df, path, partition_by):
+        for name in os.listdir(path):
+            if name.startswith("bucket="):
+                shutil.rmtree(os.path.join(path, name))
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "overwrite_partitions", dies_after_deleting)
+        with pytest.raises(RuntimeError, match="lost"):
+            upsert.upsert_groups(batch, target, ["k"], buckets=2, journal=journal)
+    upsert.upsert_groups(batch, target, ["k"], buckets=2, journal=journal)
+    got = {r.k: r.v for r in spark.read.parquet(target).collect()}
+    assert got == {k: "new" if k in (0, 1, 2, 99) else "old" for k in [*range(20), 99]}
