@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamlens.llm.decontamination import benchmark_leaks
 from jamlens.llm.language_id import UNDETERMINED, held_out, learn_languages, predict_languages
@@ -19,8 +20,10 @@ from jamlens.sinks.warehouse import run_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach."""
+    """Documents in a language that the labelled ones teach; where they teach none, all that have a letter."""
     model = learn_languages(docs.where(~held_out()))
+    if not model["languages"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = predict_languages(docs, model).where(f"lang_pred = '{UNDETERMINED}'").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 

@@ -18,6 +18,11 @@ def test_stages_take_effect(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()) == [0, 5, 6]
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(0, "the cat", None), (1, "12 34 !", None), (2, None, None), (3, "катя", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.identify_languages(spark, docs, "").collect()) == [0, 3]
+
+
 def test_mixed_order_reaches_the_shards(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     path = f"{tempfile.mkdtemp(prefix='jamlens-llm-')}/mixed"
