@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A word for a credential, then at most a few signs or "is", then the value.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|private[ _-]?key|auth[ _-]?key|login|bearer)\b"""
-                     r"""(?:\s+is\b|\s*[:=]+>?|\s*->)?\s*["'`(<]?([^\s"'`<>()]{8,})""", re.ASCII | re.IGNORECASE)
+#: A word for a credential, then at most a few signs or "is"; the value after them.
+_NAMED = (r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|private[ _-]?key|auth[ _-]?key|login|bearer)\b""",
+          r"""(?:\s+is\b|\s*[:=]+>?|\s*->)?\s*["'`(<]?""")
+_VALUE = r"""[^\s"'`<>()]{8,}"""
+#: The value is only looked at, since it may be the next word for a credential.
+CONTEXT = re.compile(f"{_NAMED[0]}(?={_NAMED[1]}({_VALUE}))", re.ASCII | re.IGNORECASE)
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "login", "bearer")
 
 #: Words that people put into passwords, the most common first.
@@ -117,11 +120,14 @@ def find_spans(text: str, least: float = LEAST_GUESSES) -> list[tuple[int, int,
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     low = text.lower()
     if any(h in low for h in _HINTS):
-        base = list(spans)
+        base, guessed = list(spans), []
         for m in CONTEXT.finditer(text):
             a, b = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?"))
             if b - a >= 8 and not any(a < end and start < b for start, end, _ in base) and _hard_to_guess(text[a:b], least):
-                spans.append((a, b, "guess"))
+                if guessed and a < guessed[-1][1]:  # the same value, read after a word inside it
+                    guessed.pop()
+                guessed.append((a, b, "guess"))
+        spans += guessed
     order = ("assign", "access", "hex", "guess")
     return sorted(spans, key=lambda s: (s[0], order.index(s[2])))
 

@@ -14,7 +14,9 @@ from jamlens.llm.secrets import find_secrets, find_spans, guess_cost
     ("token=token:abcdefg", []), ("API_KEY: x1=y2/z3", ["assign:0:17"]), ("é AKIA" + "A1" * 8, ["access:2:22"]), ("AKIA" + "A1" * 7, []),
     ("x" + "0af" * 8 + "g", ["hex:1:25"]), ("secret:" + "ab12" * 6, ["assign:0:31", "hex:7:31"]),
     ("the password is kX9#vQ2m!Lw7, ok", ["guess:16:28"]), ("the password is Password2024!", []), ("the password is aaaaaaaaaaaa1", []),
-    ("the secret is overwhelming", []), ("paſſword=abcdefgh", [])])
+    ("the secret is overwhelming", []), ("paſſword=abcdefgh", []),
+    ("login password is Xk92mQpL7vT", ["guess:18:29"]), ("API key credentials: Zx81kLm20qQ", ["guess:21:32"]),
+    ("login pwd:pass:Xk92mQpL7vT", ["guess:15:26"])])
 def test_spans(text, want):
     assert [f"{k}:{a}:{b}" for a, b, k in find_spans(text)] == want
 
