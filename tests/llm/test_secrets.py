@@ -16,6 +16,7 @@ from jamlens.llm.secrets import find_secrets, find_spans, guess_cost
     ("the password is kX9#vQ2m!Lw7, ok", ["guess:16:28"]), ("the password is Password2024!", []), ("the password is aaaaaaaaaaaa1", []),
     ("the secret is overwhelming", []), ("paſſword=abcdefgh", []),
     ("login password is Xk92mQpL7vT", ["guess:18:29"]), ("API key credentials: Zx81kLm20qQ", ["guess:21:32"]),
+    ("bearer QzXwvKpLmTRfGh", ["guess:7:21"]), ("credentials: kTqZvWmRxLpB", ["guess:13:25"]), ("login 83920174650291", ["guess:6:20"]),
     ("login pwd:pass:Xk92mQpL7vT", ["guess:15:26"])])
 def test_spans(text, want):
     assert [f"{k}:{a}:{b}" for a, b, k in find_spans(text)] == want
@@ -45,3 +46,10 @@ def test_every_row_comes_back(spark):
     assert got == [(0, 50_000), (1, 0), (1, 0)]
     assert find_secrets(docs.limit(0)).count() == 0
     assert hashlib.sha256(b"").hexdigest() == spark.sql("select sha2(array_join(array(), ','), 256)").first()[0]
+
+
+def test_words_of_the_documents_are_no_secrets(spark):
+    """Made-up credentials; one that every document repeats stays a secret, a rare word that stands elsewhere too is none."""
+    docs = spark.createDataFrame([(i, "the token Zylograptheumvik. A zylograptheumvik is here; the secret is wqzjxkvbphgt") for i in range(9)], "doc_id long, text string")
+    for r in find_secrets(docs).collect():
+        assert [(s["start"], s["end"], s["kind"]) for s in r["secrets"]] == [(70, 82, "guess")]
