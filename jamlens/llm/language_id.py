@@ -5,6 +5,9 @@ A new text is cut into phrases, each the longest that occurs in the sample. The
 closer the text is to a language, the longer its phrases: ``phrases * log(sample
 size) / text length`` estimates the cross-entropy, and the language with the
 smallest estimate wins.
+
+The automata read the UTF-8 bytes of lower-cased letters, so every letter of any
+script counts while the transitions stay few.
 """
 
 from __future__ import annotations
@@ -22,34 +25,33 @@ from pyspark.sql.window import Window
 SAMPLE_TEXTS, SAMPLE_CHARS = 60, 400
 UNDETERMINED = "und"
 
-_PAD, _UNKNOWN, _GAP = 0, 1, 2
+_PAD, _UNKNOWN = 0, 1
+_GAP = ord(" ")
 _SEGMENT = 256
 _SLICE_CHARS = 2_000_000
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For every code point whether it is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
-
-
-def _symbols(samples: dict[str, list[str]]) -> np.ndarray:
-    """Symbol of every code point: letters of the samples have one each, whatever their case."""
-    seen = sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()})[:250]
-    table = np.where(_letters(), _UNKNOWN, _GAP).astype(np.uint8)
-    for i, c in enumerate(seen):
-        for form in {c, c.upper(), c.title()}:
-            if len(form) == 1:
-                table[ord(form)] = i + 3
-    return table
+    """For every code point its lower-case letter, or a gap if it is no letter."""
+    lower = ((c, chr(c).lower()) for c in range(0x110000))
+    return np.fromiter(((ord(x) if len(x) == 1 else c) if chr(c).isalpha() else _GAP for c, x in lower), np.uint32, 0x110000)
 
 
-def _coded(text: str, table: np.ndarray) -> np.ndarray:
-    """Symbols of a text, with one gap between words."""
-    codes = table[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+def _bytes(text: str) -> np.ndarray:
+    """UTF-8 bytes of a text's letters in lower case, with one gap between words."""
+    codes = _letters()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
     keep = codes != _GAP
     keep[1:] |= codes[:-1] != _GAP
-    return codes[keep]
+    return np.frombuffer(codes[keep].astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+
+
+def _symbols(samples: dict[str, list[np.ndarray]]) -> np.ndarray:
+    """Symbol of every byte: those of the samples have one each."""
+    seen = np.unique(np.concatenate([np.zeros(0, np.uint8), *(part for parts in samples.values() for part in parts)]))
+    table = np.full(256, _UNKNOWN, np.uint8)
+    table[seen] = np.arange(len(seen)) + 2
+    return table
 
 
 def _automaton(parts: list[np.ndarray], symbols: int) -> np.ndarray:
@@ -93,7 +95,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """Automata of every language in ``labelled``, each from at most ``texts`` rows of ``chars`` characters.
 
     Rows without a text or a language are ignored. The model's size is
-    proportional to the number of languages, about 6 MB each by default.
+    proportional to the number of languages; a letter takes one to four bytes, each a state.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text")
     picked = (labelled.select(F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text"), F.col(lang_col).alias("lang"))
@@ -101,8 +103,9 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     samples: dict[str, list[str]] = {}
     for r in sorted(picked.select("lang", "n", "text").collect()):
         samples.setdefault(r["lang"], []).append(r["text"])
-    table = _symbols(samples)
-    parts = {lang: [_coded(t, table) for t in found] for lang, found in samples.items()}
+    read = {lang: [_bytes(t) for t in found] for lang, found in samples.items()}
+    table = _symbols(read)
+    parts = {lang: [table[t] for t in found] for lang, found in read.items()}
     return {"symbols": table, "languages": sorted(samples),
             "automata": [_automaton(parts[lang], int(table.max()) + 1) for lang in sorted(samples)],
             "bits": [float(np.log2(2 + sum(map(len, parts[lang])))) for lang in sorted(samples)]}
@@ -129,7 +132,7 @@ def _predict(model):
         languages, letters = m["languages"], _letters()
 
         def judged(texts: list[str | None]) -> tuple[list[str], list[float]]:
-            coded = [_coded(t or "", m["symbols"]) for t in texts]
+            coded = [m["symbols"][_bytes(t or "")] for t in texts]
             segments = np.array([-(-max(1, len(c)) // _SEGMENT) for c in coded])
             first = np.cumsum(segments) - segments
             cells = np.full((int(segments.sum()), _SEGMENT), _PAD, np.uint8)
@@ -147,7 +150,7 @@ def _predict(model):
             def flush() -> None:
                 best, score = judged(texts) if languages and texts else ([0] * len(texts), [0.0] * len(texts))
                 for text, b, s in zip(texts, best, score, strict=True):
-                    known = bool(languages and text and letters[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)].any())
+                    known = bool(languages and text and (letters[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)] != _GAP).any())
                     names.append(languages[b] if known else UNDETERMINED)
                     scores.append(s if known else 0.0)
                 texts.clear()

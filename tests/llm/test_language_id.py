@@ -28,6 +28,17 @@ def test_phrases_equal_a_plain_parse():
     assert _phrases(text[:, None], _automaton([sample], 8))[0] == n
 
 
+def test_languages_of_a_large_script(spark):
+    """Two made-up languages, each with its own words from the same 3,000 letters; the second has the smaller sample."""
+    rng = np.random.default_rng(2)
+    words = {lang: ["".join(map(chr, rng.integers(0x4E00, 0x4E00 + 3000, 2))) for _ in range(400)] for lang in ("one", "two")}
+    text = lambda lang, n: "".join(rng.choice(words[lang], n))
+    labelled = [(i, text(lang, n), lang) for i in range(40) for lang, n in (("one", 150), ("two", 50))]
+    model = learn_languages(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(i, text(("one", "two")[i % 2], 60)) for i in range(40)], "doc_id long, text string")
+    assert all(r["lang_pred"] == ("one", "two")[r["doc_id"] % 2] for r in predict_languages(docs, model).collect())
+
+
 def test_odd_texts(spark):
     labelled = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, None, "fr"), (4, "x", None)],
                                      "doc_id long, text string, lang string")
