@@ -10,6 +10,8 @@ labels are the pages that the rules decide, unless the caller brings others.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from jamlens.sinks.warehouse import materialize
 #: (host and all its subdomains, start of the path, verdict); the longest fitting rule wins.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
-#: Segments told apart; deeper ones are one wildcard.
+#: Segments always told apart; deeper ones only below templates that hold both unwanted and other pages.
 DEPTH = 3
-#: A segment value names a section if it has this share of the pages beside it, and at least so many.
-SECTION_SHARE, SECTION_PAGES = 0.01, 3
+#: A segment value names a section if it has so many pages, however large the host is.
+SECTION_PAGES = 3
 #: Labelled pages that the prior counts for, and the share of unwanted pages that it assumes.
 PRIOR_PAGES, PRIOR_SHARE = 5.0, 0.1
 REJECT_FROM = 0.5
@@ -58,17 +60,22 @@ def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``host``, ``path`` and ``template`` of every distinct host and path in ``pages``.
 
     ``pages`` has ``host``, ``path`` and ``unwanted`` (true, false, or null where unlabelled).
+    The first ``depth`` segments are told apart, and further ones until no template
+    that goes on mixes unwanted pages with others.
     """
     paths = (pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.count("unwanted").alias("labelled"),
                                                F.count_if("unwanted").alias("bad"))
              .withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit("")))
     paths = materialize(paths)
-    for level in range(depth):
+    for level in count():
         paths = paths.withColumn("value", F.try_element_at("segments", F.lit(level + 1)))
         node = ["host", "template"]
+        if level >= depth:
+            sums = paths.groupBy(*node).agg(*(F.sum(c).alias(c) for c in ("n", "bad")), F.count("value").alias("go_on"))
+            if sums.where(f"go_on > 0 and bad > 0 and bad < n and n >= {SECTION_PAGES}").isEmpty():
+                return paths.drop("value")
         values = paths.where("value is not null").groupBy(*node, "value").agg(*(F.sum(c).alias(c) for c in ("n", "labelled", "bad")))
-        totals = values.groupBy(*node).agg(F.sum("n").alias("all_n"))
-        values = values.join(totals, node).where((F.col("n") >= SECTION_PAGES) & (F.col("n") >= SECTION_SHARE * F.col("all_n")))
+        values = values.where(F.col("n") >= SECTION_PAGES)
         share = _smoothed(F.col("bad"), F.col("labelled"))
         alike = F.floor(2 * F.asin(F.sqrt(share)) / BAND).cast("string")
         sections = values.select(*node, "value", F.concat(F.lit("~"), alike).alias("section"))
@@ -76,7 +83,6 @@ def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
                  .withColumn("template", F.when(F.col("value").isNull(), F.col("template"))
                              .otherwise(F.concat("template", F.lit("/"), F.coalesce("section", F.lit("*"))))).drop("section", "value"))
         paths = materialize(paths)
-    return paths
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple = RULES, unwanted: Column | None = None) -> DataFrame:

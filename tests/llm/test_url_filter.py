@@ -31,5 +31,19 @@ def test_templates_carry_labels_to_unlabelled_pages(spark):
     assert {(r["template"], r["verdict"]) for r in got.values()} == {("/~2/*", "block"), ("/~0/*", "allow")}
 
 
+def test_small_sections_of_a_large_host(spark):
+    """Made-up site: two sections with under 1 % of the pages each, one of them blocked by a rule."""
+    urls = [f"http://site.test/{section}/{n}" for section, pages in (("en", 3000), ("de", 27), ("es", 24)) for n in range(pages)]
+    got = judge(spark, urls, rules=(("site.test", "/de/", "block"),))
+    assert {r["path"][:4] for r in got.values() if r["verdict"] == "block"} == {"/de/"}
+
+
+def test_deep_sections(spark):
+    """Made-up site whose unwanted section lies five segments deep; every third page has no label."""
+    urls = [f"http://site.test/a/b/c/d/{section}/{n}" for section in ("ads", "news") for n in range(60)]
+    got = judge(spark, urls, unwanted=F.when(F.col("page_id") % 3 != 0, F.col("url").contains("/ads/")))
+    assert all((r["verdict"] == "block") == ("/ads/" in r["path"]) for r in got.values())
+
+
 def test_empty_table(spark):
     assert judge(spark, []) == {}
