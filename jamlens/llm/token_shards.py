@@ -34,7 +34,7 @@ from jamlens.sinks.warehouse import run_folder
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1_000_000
-ROUNDS, RULES_A_ROUND, LEAST_USES = 5, 4096, 12
+RULES_A_ROUND, LEAST_USES = 4096, 12
 
 _SLICE_CHARS = 1_000_000
 _CACHED_WORDS = 300_000
@@ -128,14 +128,12 @@ def compress(symbols: np.ndarray, last: np.ndarray, terminals: int) -> tuple[np.
     """Replace frequent pairs by new symbols; ``last`` marks documents' last ids, which start no pair.
 
     Each round replaces all pairs that are frequent at once, the left one where
-    two overlap, instead of one pair at a time. Returns (symbols, last, left,
+    two overlap, instead of one pair at a time, until none is left. Returns (symbols, last, left,
     right), where rule k makes symbol ``terminals + k``.
     """
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     free = terminals
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         pairs[last[:-1]] = -1
         hashed = ((pairs * -7046029254386353131) >> 44) & 0xFFFFF

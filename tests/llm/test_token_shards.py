@@ -49,3 +49,9 @@ def test_grammar_round_trip():
         lengths = np.concatenate([np.ones(1000, int), ts.rule_lengths(left, right, 1000)])
         assert lengths[symbols].sum() == size
         assert (np.cumsum(lengths[symbols])[ends] - 1 == np.flatnonzero(last)).all()
+
+
+def test_long_repeated_passages_become_one_symbol():
+    ids = np.tile(np.arange(200), 40)
+    symbols, _, left, right = ts.compress(ids, np.arange(1, len(ids) + 1) % 200 == 0, 1000)
+    assert len(symbols) == 40 and (ts.expand(symbols, left, right, 1000) == ids).all()
