@@ -63,8 +63,7 @@ def segment_version_changes_job(spark: SparkSession, tables_dir: str) -> DataFra
 def segment_milepost_quarantine_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the crosswalk rows with unreadable mileposts to the quarantine table and return them."""
     path = f"{warehouse_root(spark, warehouse)}/segment_milepost_quarantine"
-    replace_table(seg.segment_milepost_quarantine(tables.segments(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return replace_table(seg.segment_milepost_quarantine(tables.segments(spark, tables_dir)), path)
 
 
 def corridor_length_by_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:

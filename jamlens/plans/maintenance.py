@@ -1,7 +1,7 @@
 """Jobs that audit or rewrite the loaded wide fact.
 
 Rewrites compute the new fact in full and swap it in with
-:func:`~jamlens.sinks.warehouse.replace_table`, so readers see the old or the
+:func:`~jamlens.sinks.warehouse.publication`, so readers see the old or the
 new table, never a half-written one.
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jamlens.operators import fact as ft
 from jamlens.plans import tables
 from jamlens.plans.summaries import COUNT_TABLE, IMPACT_TABLE, refresh_summaries
-from jamlens.sinks.warehouse import replace_table, warehouse_root
+from jamlens.sinks import fact as fact_store
+from jamlens.sinks.warehouse import publication, warehouse_root
 
 FACT_TABLE = "bottlenecks_wide"
 
@@ -34,8 +35,8 @@ def wide_fact_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _replace_fact(spark: SparkSession, new_fact: DataFrame, warehouse: str | None) -> DataFrame:
     path = f"{warehouse_root(spark, warehouse)}/{FACT_TABLE}"
-    replace_table(new_fact, path)
-    return spark.read.parquet(path)
+    with publication(spark) as put:
+        return fact_store.put_fact(put, new_fact, path)
 
 
 def dedupe_wide_fact_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -103,18 +104,17 @@ def upsert_revised_in_place(spark: SparkSession, fact_path: str, occurrences: Da
 
     from jamlens.operators import occurrences as occ
     from jamlens.operators.quality import current_kept_occurrences
-    from jamlens.sinks import fact as fact_store
-    from jamlens.sinks.warehouse import materialize, overwrite_partitions
+    from jamlens.sinks.warehouse import materialize
 
     new = materialize(current_kept_occurrences(occurrences, labels).transform(occ.to_wide)
                       .transform(occ.conform).withColumn(fact_store.LOAD_ID, F.lit(load_id)))
     ids = new.select("Id")
-    existing = spark.read.parquet(fact_path)
+    existing = fact_store.stored_rows(spark, fact_path)
     touched = [r[0] for r in existing.select("Id", fact_store.LOAD_ID).join(ids, "Id", "left_semi")
                .select(fact_store.LOAD_ID).distinct().collect()]
     touched = sorted(set(touched) | {load_id})  # earlier revisions outside this set are kept
     kept = (existing.where(F.col(fact_store.LOAD_ID).isin(touched)).join(ids, "Id", "left_anti")
             .select(*fact_store.WIDE_COLUMNS, fact_store.LOAD_ID))
     staged = materialize(kept.unionByName(new.select(*fact_store.WIDE_COLUMNS, fact_store.LOAD_ID)))
-    overwrite_partitions(staged, fact_path, [fact_store.LOAD_ID])
+    fact_store.write_loads(staged, fact_path, spark.createDataFrame([(t,) for t in touched], f"{fact_store.LOAD_ID} string"))
     return fact_store.read_fact(spark, fact_path)

@@ -41,8 +41,7 @@ def quarantine_bad_occurrences_job(spark: SparkSession, tables_dir: str, warehou
     ``quarantined``: valid rows go on unchanged, failing rows carry their first reason.
     Returns the quarantined rows."""
     path = f"{warehouse_root(spark, warehouse)}/occurrences_checked"
-    replace_table(qa.tag_quarantined(tables.occurrences(spark, tables_dir)), path, partition_by=["quarantined"])
-    checked = spark.read.parquet(path)
+    checked = replace_table(qa.tag_quarantined(tables.occurrences(spark, tables_dir)), path, partition_by=["quarantined"])
     return checked.where(F.col("quarantined").cast("boolean")).select("report_file", "Id", "StartDate", "EndDate", "reason")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jamlens.operators import reshape
 from jamlens.operators import summaries as summ
 from jamlens.plans import tables
-from jamlens.sinks.warehouse import materialize, replace_table, replace_tables, warehouse_root
+from jamlens.sinks.warehouse import current_path, publication, read_current, replace_table, warehouse_root
 
 COUNT_TABLE = "hourly_counts"
 IMPACT_TABLE = "hourly_impact"
@@ -22,9 +24,16 @@ def refresh_summaries(fact: DataFrame, counts_path: str, impact_path: str) -> Da
 
 
 def publish_summaries(long: DataFrame, counts_path: str, impact_path: str) -> DataFrame:
-    """Write the joined summaries and both tables cut from them; none is replaced before all are complete."""
-    combined = materialize(long)
-    replace_tables({counts_path + ".combined": combined, counts_path: summ.count_table(combined), impact_path: summ.impact_table(combined)})
+    """Write the joined summaries and both tables cut from them; readers see all three change in one step."""
+    with publication(long.sparkSession) as put:
+        return put_summaries(long, counts_path, impact_path, put)
+
+
+def put_summaries(long: DataFrame, counts_path: str, impact_path: str, put: Callable[..., DataFrame]) -> DataFrame:
+    """Write the joined summaries with ``put``, then both tables from that copy; returns the copy."""
+    combined = put(long, counts_path + ".combined")
+    put(summ.count_table(combined), counts_path)
+    put(summ.impact_table(combined), impact_path)
     return combined
 
 
@@ -43,24 +52,23 @@ def refresh_summaries_for_dates(fact: DataFrame, new_rows: DataFrame, counts_pat
     from pyspark.sql import functions as F
 
     from jamlens.operators.dimensions import is_small
-    from jamlens.sinks.warehouse import path_exists
 
     spark = fact.sparkSession
     combined_path = counts_path + ".combined"
-    if not path_exists(spark, combined_path):
+    if current_path(spark, combined_path) is None:
         return refresh_summaries(fact, counts_path, impact_path)
     touched = summ.local_date(new_rows).select("DateET").where(F.col("DateET").isNotNull()).distinct()
     lo, hi = touched.agg(F.min("DateET"), F.max("DateET")).first()
     if is_small(touched):
         touched = F.broadcast(touched)
     if lo is None:
-        return spark.read.parquet(combined_path)
+        return read_current(spark, combined_path)
     start = F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz")
     stop = F.lit(f"{(hi + _dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     window = fact.where((F.col("StartDateET") >= start) & (F.col("StartDateET") < stop))
     window = summ.local_date(window).join(touched, "DateET", "left_semi").drop("DateET")
     fresh = summ.summaries_long(window)
-    kept = spark.read.parquet(combined_path).join(touched, "DateET", "left_anti")
+    kept = read_current(spark, combined_path).join(touched, "DateET", "left_anti")
     return publish_summaries(kept.unionByName(fresh), counts_path, impact_path)
 
 
@@ -77,15 +85,13 @@ def daily_hour_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_counts_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the hourly count table with the date x hour counts of the fact and return it."""
     path = f"{warehouse_root(spark, warehouse)}/{COUNT_TABLE}"
-    replace_table(summ.hourly_counts(tables.bottlenecks_wide(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return replace_table(summ.hourly_counts(tables.bottlenecks_wide(spark, tables_dir)), path)
 
 
 def hourly_impact_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the hourly impact table with the date x hour impact of the fact and return it."""
     path = f"{warehouse_root(spark, warehouse)}/{IMPACT_TABLE}"
-    replace_table(summ.hourly_impact(tables.bottlenecks_wide(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return replace_table(summ.hourly_impact(tables.bottlenecks_wide(spark, tables_dir)), path)
 
 
 def hourly_impact_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

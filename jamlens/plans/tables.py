@@ -53,9 +53,14 @@ def corridors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "corridors").select(*CORRIDOR_SCHEMA.names)
 
 
+def landed_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of landed files in the ``binaryFile`` layout: path, modificationTime, length, content."""
+    return read_table(spark, folder, name).select("path", "modificationTime", "length", "content")
+
+
 def archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed report files in the ``binaryFile`` layout: path, modificationTime, length, content."""
-    return read_table(spark, folder, "archives").select("path", "modificationTime", "length", "content")
+    """Landed report archives."""
+    return landed_files(spark, folder, "archives")
 
 
 def legacy_workbook(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from jamlens.operators.reshape import hours_to_long, rename_hour_headers
 from jamlens.plans import tables
 from jamlens.schemas import HOURS, WIDE_SCHEMA
 from jamlens.sinks import fact as fact_store
-from jamlens.sinks.warehouse import append_table, path_exists, replace_table, run_folder, warehouse_root
+from jamlens.sinks.warehouse import append_table, materialize, path_exists, publication, run_folder, warehouse_root
 from jamlens.sources.files import list_files
+from jamlens.sources.workbook import read_sheet_rows, sheet_table
 
 
 def stage_wide_csv(occurrences: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
@@ -52,10 +55,10 @@ def load_staged_wide_csv(spark: SparkSession, staged_folder: str, fact_path: str
     raw = tp.read_staged_csv(spark, staged_folder, new)
     rows = tp.parse_staged(raw).withColumn(fact_store.LOAD_ID, fact_store.load_id_of("source_file", "csv"))
     conformed = rows.transform(occ.conform, (fact_store.LOAD_ID,))
-    fact_store.write_loads(conformed, fact_path)
+    load_ids = spark.createDataFrame([(p,) for p in new], "path string").select(fact_store.load_id_of("path", "csv").alias(fact_store.LOAD_ID))
+    fact_store.write_loads(conformed, fact_path, load_ids)
     marks = spark.createDataFrame([(p,) for p in new], "path string").withColumn("loaded_at", F.current_timestamp())
     append_table(marks, ledger)
-    load_ids = raw.select(fact_store.load_id_of("source_file", "csv").alias(fact_store.LOAD_ID))
     return fact_store.read_loads(spark, fact_path, load_ids)
 
 
@@ -67,24 +70,24 @@ def wide_to_json_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_backfill(workbook: DataFrame, root: str) -> DataFrame:
     """Load the legacy workbook's sheets into four tables; return the long Data table.
 
-    Tables (each replaced whole): ``legacy_data`` (wide), ``legacy_data_long``,
+    Tables (replaced whole, in one step): ``legacy_data`` (wide), ``legacy_data_long``,
     ``legacy_count_long`` (value ``Count``) and ``legacy_impact_long`` (value
     ``ImpactFactor``). Hour headers ``h00``..``h23`` become ``0``..``23``.
     """
-    spark = workbook.sparkSession
-    renamed = rename_hour_headers(workbook).drop("sheet")
-    hours = [str(h) for h in HOURS]
+    with publication(workbook.sparkSession) as put:
+        return put_workbook(workbook, root, put)
 
-    def sheet(name: str) -> DataFrame:
-        return rename_hour_headers(workbook).where(F.col("sheet") == name).drop("sheet")
 
-    ids = [c for c in renamed.columns if c not in hours]
-    data = sheet("Data")
-    replace_table(data, f"{root}/legacy_data")
-    replace_table(hours_to_long(data, hours, "ImpactFactor", ids), f"{root}/legacy_data_long")
-    replace_table(hours_to_long(sheet("Count"), hours, "Count", ids), f"{root}/legacy_count_long")
-    replace_table(hours_to_long(sheet("ImpactFactor"), hours, "ImpactFactor", ids), f"{root}/legacy_impact_long")
-    return spark.read.parquet(f"{root}/legacy_data_long")
+def put_workbook(workbook: DataFrame, root: str, put: Callable[..., DataFrame]) -> DataFrame:
+    """Write the four tables of :func:`workbook_backfill` with ``put``; return the long Data table."""
+    renamed = rename_hour_headers(workbook)
+    hours = [str(h) for h in HOURS]
+    ids = [c for c in renamed.columns if c not in (*hours, "sheet")]
+    sheet = lambda name: renamed.where(F.col("sheet") == name).drop("sheet")
+    data = put(sheet("Data"), f"{root}/legacy_data")
+    put(hours_to_long(sheet("Count"), hours, "Count", ids), f"{root}/legacy_count_long")
+    put(hours_to_long(sheet("ImpactFactor"), hours, "ImpactFactor", ids), f"{root}/legacy_impact_long")
+    return put(hours_to_long(data, hours, "ImpactFactor", ids), f"{root}/legacy_data_long")
 
 
 def workbook_backfill_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -93,6 +96,24 @@ def workbook_backfill_job(spark: SparkSession, tables_dir: str, warehouse: str |
     return out.select("row_number", "Date", "Location", "Direction", "Hour", "ImpactFactor")
 
 
+def load_workbook_files(files: DataFrame, root: str) -> DataFrame:
+    """Load the sheets of every readable workbook file into the four tables of the backfill.
+
+    Files that can't be read are listed in ``skipped_workbooks`` with the reason. All five
+    tables are replaced in one step. Returns the long Data table.
+    """
+    rows = materialize(read_sheet_rows(files, ["Data", "Count", "ImpactFactor"]))
+    with publication(files.sparkSession) as put:
+        put(rows.where("error is not null").select("path", F.col("error").alias("reason")), f"{root}/skipped_workbooks")
+        return put_workbook(sheet_table(rows), root, put)
+
+
+def load_workbook_files_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load all workbook files into their four tables; return the long Data table."""
+    out = load_workbook_files(tables.landed_files(spark, tables_dir, "workbooks"), f"{warehouse_root(spark, warehouse)}/workbook_files")
+    return out.select("path", "row_number", "Date", "Location", "Direction", "Hour", "ImpactFactor")
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 WORKBOOK_LONG_DATA_SQL = " UNION ALL ".join(
     f"SELECT row_number, Date, Location, Direction, {h} AS Hour, h{h:02d} AS ImpactFactor "

@@ -3,19 +3,27 @@
 Every load writes its rows under ``load_id=<id>``, where the id is derived from
 the source file's path. Loads use dynamic partition overwrite, so loading the
 same file again replaces its rows instead of adding them twice, and a replayed
-micro-batch or a restarted job leaves the table as one clean run would.
+micro-batch or a restarted job leaves the table as one clean run would. Each load
+also holds one row that only marks it, so a load that has no rows any more still
+replaces those it had before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from jamlens.schemas import WIDE_COLUMNS, WIDE_SCHEMA
-from jamlens.sinks.warehouse import overwrite_partitions, path_exists
+from jamlens.sinks.warehouse import current_path, overwrite_partitions, path_exists
 
 LOAD_ID = "load_id"
+MARK = "is_mark"
+#: Load of rows that come from no file.
+SEED = "seed"
+STORED_SCHEMA = StructType([*WIDE_SCHEMA.fields, StructField(MARK, BooleanType()), StructField(LOAD_ID, StringType())])
 
 
 def load_id_of(path: Column | str, kind: str = "file") -> Column:
@@ -24,24 +32,47 @@ def load_id_of(path: Column | str, kind: str = "file") -> Column:
     return F.concat(F.lit(f"{kind}-"), F.substring(F.sha2(p, 256), 1, 16))
 
 
-def write_loads(rows: DataFrame, fact_path: str) -> str:
+def write_loads(rows: DataFrame, fact_path: str, load_ids: DataFrame | None = None) -> str:
     """Write conformed rows carrying ``load_id``, replacing only those loads' partitions.
 
-    Rows are sorted by local start time inside each task, so every Parquet row
-    group covers a narrow time range and date-range filters skip the rest.
+    ``load_ids`` names the loads of this run; those without a row are emptied. Without
+    it, the loads are those that have rows. Rows are sorted by local start time inside
+    each task, so every Parquet row group covers a narrow time range and date-range
+    filters skip the rest.
+    """
+    stored = _layout(rows)
+    if load_ids is not None:
+        marks = load_ids.select(LOAD_ID).distinct().withColumn(MARK, F.lit(True))
+        stored = stored.unionByName(marks, allowMissingColumns=True)
+    return overwrite_partitions(stored.sortWithinPartitions(LOAD_ID, "StartDateET"), _folder(rows.sparkSession, fact_path), [LOAD_ID])
+
+
+def put_fact(put: Callable[..., DataFrame], rows: DataFrame, fact_path: str) -> DataFrame:
+    """Write ``rows`` as the next version of the whole fact, within a publication; return its fact columns.
+
+    Rows keep their ``load_id`` if they have one, so loading a file again still replaces its rows.
     """
-    ordered = rows.select(*WIDE_COLUMNS, LOAD_ID).sortWithinPartitions(LOAD_ID, "StartDateET")
-    return overwrite_partitions(ordered, fact_path, [LOAD_ID])
+    named = rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(SEED))
+    return put(_layout(named), fact_path, [LOAD_ID]).select(*WIDE_COLUMNS)
+
+
+def _layout(rows: DataFrame) -> DataFrame:
+    return rows.select(*WIDE_COLUMNS, F.lit(None).cast("boolean").alias(MARK), LOAD_ID)
+
+
+def _folder(spark: SparkSession, fact_path: str) -> str:
+    """Where the loads lie: in the version in force, once the fact was replaced as a whole."""
+    return current_path(spark, fact_path) or fact_path
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """All fact rows in the 46 fact columns."""
-    return _stored(spark, fact_path).select(*WIDE_COLUMNS)
+    return stored_rows(spark, fact_path).select(*WIDE_COLUMNS)
 
 
-def _stored(spark: SparkSession, fact_path: str) -> DataFrame:
+def stored_rows(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fact with its load ids; empty while no load has brought a row."""
-    return spark.read.schema(StructType([*WIDE_SCHEMA.fields, StructField(LOAD_ID, StringType())])).parquet(fact_path)
+    return spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, fact_path)).where(F.col(MARK).isNull()).drop(MARK)
 
 
 def read_loads(spark: SparkSession, fact_path: str, load_ids: DataFrame) -> DataFrame:
@@ -55,10 +86,10 @@ def read_loads(spark: SparkSession, fact_path: str, load_ids: DataFrame) -> Data
     ids = load_ids.select(LOAD_ID).distinct()
     if is_small(ids):
         ids = F.broadcast(ids)
-    return _stored(spark, fact_path).join(ids, LOAD_ID, "left_semi").select(*WIDE_COLUMNS)
+    return stored_rows(spark, fact_path).join(ids, LOAD_ID, "left_semi").select(*WIDE_COLUMNS)
 
 
-def seed_fact(rows: DataFrame, fact_path: str, load_id: str = "seed") -> str:
+def seed_fact(rows: DataFrame, fact_path: str, load_id: str = SEED) -> str:
     """Create or replace one named load of the fact from existing wide rows."""
     return write_loads(rows.withColumn(LOAD_ID, F.lit(load_id)), fact_path)
 

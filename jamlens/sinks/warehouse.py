@@ -1,9 +1,10 @@
 """Writing job outputs: appends, whole-table replacement and run folders.
 
-Tables are Parquet datasets addressed by path. A replacement is computed in
-full into a sibling staging folder first and only then swapped in by two
-file-system renames, so a failed job leaves the previous table readable and
-unchanged (the old contents are kept beside it under a ``.replaced-`` name).
+Tables are Parquet datasets addressed by path. A table that is replaced as a whole
+keeps each version in a folder of its own, and a version counts only once a mark
+beside the tables names it. Tables that belong together share one mark, so readers
+see all of them change in a single step, and a job that fails at any point leaves
+the previous versions in force. :func:`read_current` follows the marks.
 """
 
 from __future__ import annotations
@@ -11,14 +12,23 @@ from __future__ import annotations
 import atexit
 import re
 import tempfile
+import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.jamlens.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Versions of a table that a process leaves in place of those that it wrote itself.
+KEPT_VERSIONS = 2
+_MARKS = "_published"
+
 _WORK_FOLDERS: list[str] = []
+_OWN_VERSIONS: dict[str, list[str]] = {}
+_FALLBACK_FOLDERS: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[[^,]*(,\s*\d+)?\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        folder = tempfile.mkdtemp(prefix="jamlens-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
+        app = spark.sparkContext.applicationId
+        folder = _FALLBACK_FOLDERS.setdefault(app, "") or tempfile.mkdtemp(prefix="jamlens-")
+        _FALLBACK_FOLDERS[app] = folder
     return folder.rstrip("/")
 
 
@@ -87,24 +98,71 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not rename {src} to {dst}")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``path`` by ``df`` only after ``df`` is fully written."""
-    replace_tables({path: df}, partition_by)
-    return path
+@contextmanager
+def publication(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Write new versions of tables that come into force together.
 
+    Gives ``put(df, path, partition_by=None)``, which writes a version and returns it
+    as written. Leaving the block without an error publishes all of them by creating
+    one file; an error removes them, and the previous versions stay. The tables lie in
+    the same folder. Versions that this process wrote before are removed, but for the
+    last ``KEPT_VERSIONS``, so that readers of the previous one can finish.
+    """
+    version, paths = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", []
 
-def replace_tables(tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> None:
-    """Replace several tables together: all are fully written before the first is swapped in."""
-    tag = uuid.uuid4().hex[:12]
-    for path, df in tables.items():
+    def put(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+        paths.append(path.rstrip("/"))
+        if len({p.rpartition("/")[0] for p in paths}) > 1:
+            raise ValueError(f"tables published together must lie in one folder, not {paths}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path.rstrip('/')}.staging-{tag}")
-    for path, df in tables.items():
-        if path_exists(df.sparkSession, path):
-            rename(df.sparkSession, path, f"{path.rstrip('/')}.replaced-{tag}")
-        rename(df.sparkSession, f"{path.rstrip('/')}.staging-{tag}", path)
+        writer.parquet(f"{paths[-1]}/{version}")
+        return spark.read.schema(df.schema).parquet(f"{paths[-1]}/{version}")
+
+    try:
+        yield put
+        if paths:
+            fs, mark = _fs(spark, f"{paths[0].rpartition('/')[0]}/{_MARKS}/{version}")
+            if not fs.createNewFile(mark):
+                raise RuntimeError(f"could not publish {paths}")
+    except BaseException:
+        for path in paths:
+            remove_own_folder(spark, f"{path}/{version}")
+        raise
+    for path in paths:
+        own = _OWN_VERSIONS.setdefault(path, [])
+        own.append(version)
+        while len(own) > KEPT_VERSIONS:
+            remove_own_folder(spark, f"{path}/{own.pop(0)}")
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` once ``df`` is fully written; returns the new table."""
+    with publication(df.sparkSession) as put:
+        return put(df, path, partition_by)
+
+
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the version in force of the table at ``path``; None while there is none."""
+    folder, _, _ = path.rstrip("/").rpartition("/")
+    marks = set(_names(spark, f"{folder}/{_MARKS}"))
+    found = [name for name in _names(spark, path) if name in marks]
+    return f"{path.rstrip('/')}/{max(found)}" if found else None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The version in force of a table that is replaced as a whole."""
+    found = current_path(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no table was published at {path}")
+    return spark.read.parquet(found)
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names directly under ``folder``; none if it doesn't exist."""
+    fs, hpath = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

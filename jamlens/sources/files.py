@@ -11,11 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from jamlens.schemas import LABEL_SCHEMA, OCCURRENCE_SCHEMA
 
-UNNAMED_INDEX = "_c0"
-
 
 def file_path(meta: str = "_metadata.file_path") -> F.Column:
     """The source file's path as plain text (the metadata column is URI-encoded)."""
@@ -72,26 +71,38 @@ def read_csv_by_header(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return out
 
 
+def typed_value(text: F.Column, kind: DataType) -> F.Column:
+    """Text as ``kind``, null where it isn't one; ``30.0`` is the whole number 30."""
+    value = text.try_cast(kind)
+    if isinstance(kind, IntegralType):
+        number = text.try_cast("double")
+        value = F.coalesce(value, F.when(number == F.floor(number), number.cast("string").try_cast("decimal(38,0)").try_cast(kind)))
+    return value
+
+
 def typed(df: DataFrame, schema, extra: Sequence[str] = ()) -> DataFrame:
     """Select the schema's columns by name with its types (missing ones null), plus ``extra``."""
-    cols = [(F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+    cols = [(typed_value(F.col(f.name), f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields]
     return df.select(*cols, *[c for c in extra if c in df.columns])
 
 
 def read_occurrence_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Vendor occurrence CSV files (header, quoted commas) as typed rows with ``source_file``."""
+    from jamlens.sources.csv_records import csv_records, pieces_of_files
+
     files = [paths] if isinstance(paths, str) else list(paths)
-    return typed(read_csv_by_header(spark, files), OCCURRENCE_SCHEMA, ["source_file"])
+    rows = csv_records(pieces_of_files(spark, files), OCCURRENCE_SCHEMA.names).rows
+    return typed(rows.withColumnRenamed("path", "source_file"), OCCURRENCE_SCHEMA, ["source_file"])
 
 
 def read_label_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """Every review CSV in ``folder``: the occurrence columns and ``label``, plus ``label_file``
     and ``row_index`` (the files' unnamed index column)."""
-    raw = read_csv_by_header(spark, list_files(spark, folder))
-    raw = raw.withColumn("label_file", F.element_at(F.split(F.col("source_file"), "/"), -1))
-    if UNNAMED_INDEX in raw.columns:
-        raw = raw.withColumn("row_index", F.col(UNNAMED_INDEX).try_cast("bigint"))
+    from jamlens.sources.csv_records import csv_records, pieces_of_files
+
+    raw = csv_records(pieces_of_files(spark, list_files(spark, folder)), ["", *OCCURRENCE_SCHEMA.names, "label"]).rows
+    raw = raw.withColumnRenamed("", "row_index").withColumn("label_file", F.element_at(F.split(F.col("path"), "/"), -1))
     return typed(raw, LABEL_SCHEMA)
 
 

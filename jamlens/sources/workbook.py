@@ -1,158 +1,175 @@
 """Reading sheets of ``.xlsx`` workbooks without a spreadsheet library.
 
-An ``.xlsx`` file is a ZIP of XML parts. Each executor opens its own
-workbooks (``binaryFile`` rows) with ``mapInArrow`` and emits one row per
-non-empty cell; Spark then turns a sheet's cells into rows, naming columns
-from the header row. Shared strings, inline strings and booleans are
-resolved; numbers stay as their text, and :func:`serial_date` reads a date
-serial. Header cells stored as day fractions (0.2916... for 07:00) are named
-``HH:00:00``.
+An ``.xlsx`` file is a ZIP of XML parts. Each executor opens its own workbooks
+(``binaryFile`` rows) with ``mapInArrow`` and reads a sheet row by row with a pull
+parser, so a sheet is never held as a whole. A file is read to its end once before
+any of its rows counts: one that is cut off or damaged anywhere gives no rows but
+one with the ``error``.
+
+Columns are named by the header row. Header cells stored as day fractions
+(0.2916... for 07:00) are named ``HH:00:00``; other numbers stay as their text, and
+:func:`serial_date` reads a date serial.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-CELL_SCHEMA = StructType([
-    StructField("path", StringType()),
-    StructField("sheet", StringType()),
-    StructField("row_number", IntegerType()),
-    StructField("column_number", IntegerType()),
-    StructField("value", StringType()),
-])
+from jamlens.schemas import HOURS
+
+ROW_SCHEMA = "path string, sheet string, row_number int, cells map<string,string>, error string"
+BATCH_ROWS = 2000
+
 
+def _row_reader():
+    """Build ``rows(content, sheets, header_row)``: (sheet, row number, {header: text}) of every data row."""
 
-def _cell_reader():
-    def cells(content, wanted):
+    def rows(content, wanted, header_row):
         import io
+        import posixpath
         import re
-        import zipfile
         import xml.etree.ElementTree as ET
+        import zipfile
+
+        def elements(part, name):
+            """The elements called ``name``, each dropped after its turn."""
+            root = None
+            for event, element in ET.iterparse(part, events=("start", "end")):
+                if root is None:
+                    root = element
+                if event == "end" and element.tag.rpartition("}")[2] == name:
+                    yield element
+                    if name in ("row", "si"):
+                        element.clear()
+                        for parent in root.iter():  # rows lie in sheetData, strings in the root
+                            if parent.tag.rpartition("}")[2] in ("sheetData", "sst"):
+                                parent.clear()
+                                break
+
+        def texts(element):
+            return "".join(t.text or "" for t in element.iter() if t.tag.rpartition("}")[2] == "t")
+
+        def value(cell, shared):
+            kind, parts = cell.get("t", "n"), {c.tag.rpartition("}")[2]: c for c in cell}
+            if kind == "inlineStr":
+                return texts(parts["is"]) if "is" in parts else None
+            if "v" not in parts:
+                return None
+            text = parts["v"].text or ""
+            return shared[int(text)] if kind == "s" else {"1": "TRUE", "0": "FALSE"}.get(text) if kind == "b" else text if text or kind == "str" else None
+
+        def column(cell, before):
+            letters = re.match("[A-Z]*", cell.get("r", "")).group()
+            number = 0
+            for letter in letters:
+                number = number * 26 + ord(letter) - 64
+            return number or before + 1
+
+        def title(cell, text):
+            if cell.get("t", "n") == "n" and 0 <= float(text) < 1:
+                return f"{round(float(text) * 24) % 24:02d}:00:00"
+            return text
+
+        with zipfile.ZipFile(io.BytesIO(content)) as book:
+            members = set(book.namelist())
+            shared = []
+            if "xl/sharedStrings.xml" in members:
+                with book.open("xl/sharedStrings.xml") as part:
+                    shared = [texts(s) for s in elements(part, "si")]
+            with book.open("xl/_rels/workbook.xml.rels") as part:
+                targets = {r.get("Id"): posixpath.normpath(posixpath.join("/xl", r.get("Target")))[1:] for r in elements(part, "Relationship")}
+            with book.open("xl/workbook.xml") as part:
+                sheets = [(s.get("name"), next(v for k, v in s.items() if k.endswith("}id"))) for s in elements(part, "sheet")]
+            for name, link in sheets:
+                if wanted and name not in wanted:
+                    continue
+                with book.open(targets[link]) as part:
+                    titles, number = {}, 0
+                    for row in elements(part, "row"):
+                        number = int(row.get("r", number + 1))
+                        found, at = {}, 0
+                        for cell in row:
+                            at = column(cell, at)
+                            text = value(cell, shared)
+                            if text is None:
+                                continue
+                            if number == header_row:
+                                titles[at] = title(cell, text)
+                            elif at in titles:
+                                found.setdefault(titles[at], text)
+                        if number > header_row and found:
+                            yield name, number, found
+
+    return rows
+
+
+def read_sheet_rows(files: DataFrame, sheets: list[str] | None = None, header_row: int = 1) -> DataFrame:
+    """Every data row of the named sheets (all sheets when None), its ``cells`` by header.
+
+    Blank cells are missing from ``cells``, and rows without any value are left out. A file
+    that can't be read to its end gives one row with its ``error`` and no others.
+    """
+    reader, wanted = _row_reader(), list(sheets or [])
 
-        ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-              "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-              "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-        zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
-        names = set(zf.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        rels = {}
-        if "xl/_rels/workbook.xml.rels" in names:
-            for rel in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).findall("p:Relationship", ns):
-                target = rel.get("Target").lstrip("/")
-                rels[rel.get("Id")] = target if target.startswith("xl/") else "xl/" + target
-        book = ET.fromstring(zf.read("xl/workbook.xml"))
-        for sheet in book.find("m:sheets", ns).findall("m:sheet", ns):
-            name = sheet.get("name")
-            if wanted and name not in wanted:
-                continue
-            part = rels.get(sheet.get(f"{{{ns['r']}}}id"))
-            if part not in names:
-                continue
-            for row in ET.fromstring(zf.read(part)).iter(f"{{{ns['m']}}}row"):
-                r = int(row.get("r"))
-                for c in row.findall("m:c", ns):
-                    ref = re.match(r"([A-Z]+)", c.get("r")).group(1)
-                    col = 0
-                    for ch in ref:
-                        col = col * 26 + (ord(ch) - 64)
-                    kind = c.get("t", "n")
-                    v = c.find("m:v", ns)
-                    if kind == "inlineStr":
-                        is_ = c.find("m:is", ns)
-                        text = "".join(t.text or "" for t in is_.iter(f"{{{ns['m']}}}t")) if is_ is not None else None
-                    elif v is None:
-                        text = None
-                    elif kind == "s":
-                        text = shared[int(v.text)]
-                    elif kind == "b":
-                        text = "TRUE" if v.text == "1" else "FALSE"
-                    else:
-                        text = v.text
-                    if text is not None:
-                        yield name, r, col, text
-
-    return cells
-
-
-def read_workbook_cells(files: DataFrame, sheets: list[str] | None = None) -> DataFrame:
-    """Every non-empty cell of the named sheets (all sheets when ``sheets`` is None)."""
-    reader = _cell_reader()
-    wanted = list(sheets or [])
-
-    def decode(batches):
+    def decode(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         schema = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("row_number", pa.int32()),
-                            ("column_number", pa.int32()), ("value", pa.string())])
-        for batch in batches:
-            out = {k: [] for k in schema.names}
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                for sheet, r, c, v in reader(content, wanted):
-                    out["path"].append(path)
-                    out["sheet"].append(sheet)
-                    out["row_number"].append(r)
-                    out["column_number"].append(c)
-                    out["value"].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-    return files.select("path", "content").mapInArrow(decode, CELL_SCHEMA)
+                            ("cells", pa.map_(pa.string(), pa.string())), ("error", pa.string())])
 
+        def packed(rows):
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-def header_name(value: Column) -> Column:
-    """A header cell's column name; day fractions (hour headers) become ``HH:00:00``."""
-    frac = value.try_cast("double")
-    is_hour = frac.isNotNull() & (frac >= 0) & (frac < 1)
-    hour = F.round(frac * 24).cast("int")
-    return F.when(is_hour, F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":00:00"))).otherwise(value)
+        for batch in batches:
+            for path, content in zip(*(c.to_pylist() for c in batch.columns)):
+                try:
+                    for _ in reader(content or b"", wanted, header_row):
+                        pass
+                except Exception as exc:
+                    yield packed([(path, None, None, None, f"{type(exc).__name__}: {exc}")])
+                    continue
+                rows = []
+                for sheet, number, cells in reader(content, wanted, header_row):
+                    rows.append((path, sheet, number, list(cells.items()), None))
+                    if len(rows) == BATCH_ROWS:
+                        yield packed(rows)
+                        rows = []
+                if rows:
+                    yield packed(rows)
+
+    return files.select("path", "content").mapInArrow(decode, ROW_SCHEMA)
 
 
 def read_workbook_sheet(files: DataFrame, sheet: str, header_row: int = 1) -> DataFrame:
-    """One row per data row of ``sheet`` in every workbook: ``path``, ``row_number`` and a
+    """One row per data row of ``sheet`` in every readable workbook: ``path``, ``row_number`` and a
     text column per header cell."""
-    cells = read_workbook_cells(files, [sheet])
-    headers = cells.where(F.col("row_number") == header_row).select(
-        "path", "column_number", header_name(F.col("value")).alias("header"))
-    names = [r[0] for r in headers.select("header").distinct().orderBy("header").collect()]
-    data = cells.where(F.col("row_number") > header_row).join(headers, ["path", "column_number"])
-    return data.groupBy("path", "row_number").pivot("header", names).agg(F.first("value"))
+    rows = read_sheet_rows(files, [sheet], header_row).where("error is null")
+    names = [r[0] for r in rows.select(F.explode(F.map_keys("cells"))).distinct().orderBy("col").collect()]
+    return rows.select("path", "row_number", *[F.col("cells")[n].alias(n) for n in names])
 
 
 def serial_date(value: Column | str) -> Column:
-    """A spreadsheet date serial (days since 1899-12-30) as a date."""
+    """A spreadsheet date serial (days since 1899-12-30), or a date as text, as a date."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.date_add(F.lit("1899-12-30").cast("date"), F.floor(v.try_cast("double")).cast("int"))
+    days = F.floor(v.try_cast("double")).cast("int")
+    return F.coalesce(F.date_add(F.lit("1899-12-30").cast("date"), days), v.try_cast("date"))
 
 
-def read_workbook(files: DataFrame, sheets: tuple[str, ...] = ("Data", "Count", "ImpactFactor"),
-                  date_column: str = "Date") -> DataFrame:
-    """The named sheets of every workbook as one frame with a ``sheet`` column.
+def sheet_table(rows: DataFrame, date_column: str = "Date", text_columns: tuple[str, ...] = ("Location", "Direction")) -> DataFrame:
+    """Rows of :func:`read_sheet_rows` in the layout the workbook backfill takes.
 
-    Hour headers (``HH:00:00`` or day fractions) become ``hHH`` double columns,
-    a date-serial column named ``date_column`` becomes a date, other columns stay
-    text; sheets without a column get nulls there. The result has the layout the
-    workbook backfill takes.
+    ``path``, ``sheet``, ``row_number``, the date, the text columns, and ``h00`` to ``h23``
+    as numbers; what a sheet lacks is null.
     """
-    import re
-
-    frames = []
-    for name in sheets:
-        sheet = read_workbook_sheet(files, name)
-        cols = []
-        for c in sheet.columns:
-            m = re.match(r"^(\d{2}):00:00$", c)
-            if m:
-                cols.append(F.col(f"`{c}`").try_cast("double").alias(f"h{m.group(1)}"))
-            elif c == date_column:
-                cols.append(serial_date(F.col(f"`{c}`")).alias(c))
-            else:
-                cols.append(F.col(f"`{c}`"))
-        frames.append(sheet.select(F.lit(name).alias("sheet"), *cols))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    cell = F.col("cells")
+    return rows.where("error is null").select(
+        "path", "sheet", "row_number", serial_date(cell[date_column]).alias(date_column), *[cell[c].alias(c) for c in text_columns],
+        *[cell[f"{h:02d}:00:00"].try_cast("double").alias(f"h{h:02d}") for h in HOURS])
+
+
+def read_workbook(files: DataFrame, sheets: tuple[str, ...] = ("Data", "Count", "ImpactFactor"), **columns) -> DataFrame:
+    """The named sheets of every readable workbook as one frame, laid out by :func:`sheet_table`."""
+    return sheet_table(read_sheet_rows(files, list(sheets)), **columns)

@@ -20,7 +20,7 @@ from jamlens.plans.loading import archive_wide_rows, record_skipped
 from jamlens.plans.summaries import publish_summaries, refresh_summaries_for_dates
 from jamlens.schemas import HOURS, RAW_OCCURRENCE_COLUMNS, RAW_OCCURRENCE_SCHEMA
 from jamlens.sinks import fact as fact_store
-from jamlens.sinks.warehouse import overwrite_partitions, path_exists, replace_table
+from jamlens.sinks.warehouse import overwrite_partitions, path_exists, read_current
 from jamlens.sources.archives import decode_archives
 from jamlens.streaming.upsert import BUCKET, bucket_of, upsert_groups
 
@@ -71,17 +71,16 @@ def ingest_new_reports(spark: SparkSession, landing: str | DataFrame, labels: Da
         decoded = decode_archives(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             record_skipped(batch, skipped_path, decoded)
-            fact_store.write_loads(archive_wide_rows(batch, labels, decoded), fact_path)
+            loads = batch.select(fact_store.load_id_of("path", "zip").alias(fact_store.LOAD_ID))
+            fact_store.write_loads(archive_wide_rows(batch, labels, decoded), fact_path, loads)
         finally:
             decoded.unpersist()
-        loads = batch.select(fact_store.load_id_of("path", "zip").alias(fact_store.LOAD_ID))
         refresh_summaries_for_dates(fact_store.read_fact(spark, fact_path),
                                     fact_store.read_loads(spark, fact_path, loads), counts_path, impact_path)
 
     stream = landing if isinstance(landing, DataFrame) else archive_stream(spark, landing, files_per_batch)
     _run(stream, checkpoint, handle)
-    return (spark.read.parquet(fact_path).where(F.col(fact_store.LOAD_ID).startswith("zip-"))
-            .select(*fact_store.WIDE_COLUMNS))
+    return fact_store.stored_rows(spark, fact_path).where(F.col(fact_store.LOAD_ID).startswith("zip-")).select(*fact_store.WIDE_COLUMNS)
 
 
 def hour_totals_stream(occurrences: DataFrame, labels: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def streaming_hourly_impact(occurrences: DataFrame, labels: DataFrame, counts_pa
                           counts_path, impact_path)
 
     _run(hour_totals_stream(occurrences, labels), checkpoint, handle, mode="complete")
-    return spark.read.parquet(combined_path)
+    return read_current(spark, combined_path)
 
 
 def streaming_latest_occurrences(occurrences: DataFrame, target: str, checkpoint: str,

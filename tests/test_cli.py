@@ -8,6 +8,7 @@ import tempfile
 
 from jamlens import cli
 from jamlens.plans import tables
+from jamlens.sinks.warehouse import read_current
 
 
 def test_weekly_load_then_requests(spark, sf01, capsys):
@@ -22,7 +23,7 @@ def test_weekly_load_then_requests(spark, sf01, capsys):
     warehouse = os.path.join(root, "wh")
     assert cli.main(["weekly-load", "--landing", landing, "--labels", labels, "--warehouse", warehouse]) == 0
     assert "appended 535 rows" in capsys.readouterr().out
-    assert spark.read.parquet(os.path.join(warehouse, "hourly_impact")).count() % 24 == 0
+    assert read_current(spark, os.path.join(warehouse, "hourly_impact")).count() % 24 == 0
     assert cli.main(["refresh", "--warehouse", warehouse]) == 0
     out = os.path.join(root, "requests")
     assert cli.main(["requests", "--tables", sf01, "--start", "2024-03-01", "--end", "2024-05-31",

@@ -11,6 +11,7 @@ from jamlens.plans import maintenance as m
 from jamlens.plans import quality as q
 from jamlens.plans import tables
 from jamlens.plans import trends as t
+from jamlens.sinks.warehouse import read_current
 
 CASES = [
     (m.midnight_loss_report_job, m.MIDNIGHT_LOSS_SQL),
@@ -91,7 +92,7 @@ def test_purge_rebuilds_summaries_over_the_purged_fact(spark, odd):
 
     warehouse = tempfile.mkdtemp(prefix="purge-")
     purged = m.purge_labelled_from_fact_job(spark, odd, warehouse)
-    impact = spark.read.parquet(f"{warehouse}/hourly_impact")
+    impact = read_current(spark, f"{warehouse}/hourly_impact")
     want = summ.hourly_impact(purged)
     r = [F.round(c, 6).alias(c) if c in ("TotalImpactFactor", "ImpactFactor") else F.col(c) for c in want.columns]
     a, b = impact.select(*r), want.select(*r)

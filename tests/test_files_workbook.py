@@ -11,6 +11,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from jamlens.operators.reshape import rename_hour_headers
+from jamlens.sinks.warehouse import read_current
 from jamlens.sources import files as fl
 from jamlens.sources import workbook as wb
 
@@ -109,9 +110,9 @@ def test_workbook_file_to_backfill_tables(spark):
     long = workbook_backfill(rows.drop("path"), root)
     got = {r.Hour: r.ImpactFactor for r in long.collect()}
     assert got == {h: float(h) for h in range(24)}
-    counts = spark.read.parquet(f"{root}/legacy_count_long")
+    counts = read_current(spark, f"{root}/legacy_count_long")
     assert counts.count() == 24 and {r.Count for r in counts.collect()} == {1.0}
-    assert spark.read.parquet(f"{root}/legacy_data").first().Date == dt.date(2024, 1, 15)
+    assert read_current(spark, f"{root}/legacy_data").first().Date == dt.date(2024, 1, 15)
 
 
 def test_read_table_by_path_and_by_name(spark, odd):
@@ -121,3 +122,26 @@ def test_read_table_by_path_and_by_name(spark, odd):
     by_name = fl.read_table(spark, "corridors_view", fmt="table")
     assert sorted(by_path.collect()) == sorted(by_name.collect())
     assert by_path.count() > 0
+
+
+def test_workbook_files_load_without_the_damaged_ones(spark):
+    from jamlens.plans.transport import load_workbook_files
+
+    fractions, labels = [h / 24 for h in range(24)], [f"{h:02d}:00:00" for h in range(24)]
+    row = [45306, "A, \"B\"", None] + [float(h) for h in range(23)]  # the last hour is blank
+    first = _xlsx({"Data": [["Date", "Location", "Direction"] + fractions, row], "Count": [["Date"] + fractions, [45306] + [1] * 24],
+                   "ImpactFactor": [["Date"] + fractions, [45306] + [2.5] * 24]})
+    second = _xlsx({"Notes": [["kept by hand"]], "ImpactFactor": [["Date"] + labels, [45307] + [3] * 24],
+                    "Data": [["Direction", "Date"] + labels, ["Northbound", 45307] + [0] * 24, [None, 45308] + [7] * 24]})
+    damaged = bytearray(first)
+    damaged[len(damaged) // 3] ^= 255
+    files = [("a.xlsx", bytearray(first)), ("b.xlsx", bytearray(second)), ("cut.xlsx", bytearray(first[:900])), ("damaged.xlsx", damaged), ("null.xlsx", None)]
+    root = tempfile.mkdtemp(prefix="workbooks-")
+    long = load_workbook_files(spark.createDataFrame(files, "path string, content binary"), root).collect()
+    assert len(long) == 3 * 24 and {r["path"] for r in long} == {"a.xlsx", "b.xlsx"}
+    a = {r["Hour"]: r for r in long if r["path"] == "a.xlsx"}
+    assert (a[7]["Date"], a[7]["Location"], a[7]["Direction"], a[7]["ImpactFactor"], a[23]["ImpactFactor"]) == (dt.date(2024, 1, 15), 'A, "B"', None, 7.0, None)
+    assert {(r["row_number"], r["ImpactFactor"]) for r in long if r["path"] == "b.xlsx"} == {(2, 0.0), (3, 7.0)}
+    assert {r["path"] for r in read_current(spark, f"{root}/skipped_workbooks").collect()} == {"cut.xlsx", "damaged.xlsx", "null.xlsx"}
+    assert read_current(spark, f"{root}/legacy_count_long").count() == 24 and read_current(spark, f"{root}/legacy_impact_long").count() == 48
+    assert read_current(spark, f"{root}/legacy_data").count() == 3

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jamlens.plans import tables
 from jamlens.plans.summaries import refresh_summaries
-from jamlens.sinks.warehouse import replace_table
+from jamlens.sinks.warehouse import publication, read_current, replace_table
 from jamlens.streaming import jobs as st
 
 
@@ -20,11 +20,11 @@ def test_failed_refresh_keeps_previous_tables(spark, odd):
     root = tempfile.mkdtemp(prefix="refresh-")
     fact = tables.bottlenecks_wide(spark, odd)
     refresh_summaries(fact, f"{root}/counts", f"{root}/impact")
-    before = spark.read.parquet(f"{root}/impact").collect()
+    before = read_current(spark, f"{root}/impact").collect()
     broken = fact.withColumn("Hour3", F.when(F.col("Hour3") > -1, F.raise_error(F.lit("boom"))).otherwise(F.col("Hour3")))
     with pytest.raises(Exception):
         refresh_summaries(broken, f"{root}/counts", f"{root}/impact")
-    assert sorted(spark.read.parquet(f"{root}/impact").collect()) == sorted(before)
+    assert sorted(read_current(spark, f"{root}/impact").collect()) == sorted(before)
 
 
 def test_replace_table_swaps_only_complete_output(spark):
@@ -32,9 +32,9 @@ def test_replace_table_swaps_only_complete_output(spark):
     replace_table(spark.range(5), f"{root}/t")
     with pytest.raises(Exception):
         replace_table(spark.range(5).select(F.raise_error(F.lit("fail")).alias("id")), f"{root}/t")
-    assert spark.read.parquet(f"{root}/t").count() == 5
+    assert read_current(spark, f"{root}/t").count() == 5
     replace_table(spark.range(3), f"{root}/t")
-    assert spark.read.parquet(f"{root}/t").count() == 3
+    assert read_current(spark, f"{root}/t").count() == 3
 
 
 def test_ingest_batch_crash_after_write_is_replayed_without_repeats(spark, sf01, monkeypatch):
@@ -71,8 +71,8 @@ def test_ingest_batch_crash_after_write_is_replayed_without_repeats(spark, sf01,
                                  f"{clean_root}/impact", f"{clean_root}/ck", f"{clean_root}/skipped")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    a = spark.read.parquet(f"{root}/counts")
-    b = spark.read.parquet(f"{clean_root}/counts")
+    a = read_current(spark, f"{root}/counts")
+    b = read_current(spark, f"{clean_root}/counts")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -12,6 +12,7 @@ from jamlens.operators import quality as qa
 from jamlens.operators import summaries as summ
 from jamlens.plans import facts, tables
 from jamlens.plans.loading import load_reports
+from jamlens.sinks.warehouse import read_current
 from jamlens.streaming import jobs as st
 
 
@@ -104,8 +105,8 @@ def test_ingest_archives_across_restart_equals_batch_load(spark, sf01):
                         f"{batch_root}/i")
     _same(got, want)
     _same(again, want)
-    counts = spark.read.parquet(f"{root}/counts")
-    want_counts = spark.read.parquet(f"{batch_root}/c")
+    counts = read_current(spark, f"{root}/counts")
+    want_counts = read_current(spark, f"{batch_root}/c")
     _same(counts, want_counts)
     skipped = spark.read.parquet(f"{root}/skipped").select("status").distinct()
     assert {r.status for r in skipped.collect()} == {"not_zip", "unreadable", "no_member"}

@@ -14,6 +14,7 @@ from jamlens.operators import transport as tp
 from jamlens.operators.duplicates import connected_components
 from jamlens.operators.hotspots import impact_forecast
 from jamlens.plans import crosswalk, loading, summaries
+from jamlens.sinks.warehouse import read_current
 from jamlens.schemas import RAW_OCCURRENCE_SCHEMA, WIDE_SCHEMA
 
 HEAD = ("BottleneckSummaryIndex,Id,StartDate,EndDate,FromIntersectionName,ToIntersectionName,Direction,MaxDurationMinutes,"
@@ -48,14 +49,14 @@ def test_whole_numbers_written_as_decimals_or_too_large(spark, tmp_path):
     root = str(tmp_path)
     rows = loading.load_reports(files, spark.createDataFrame([], LABELS), f"{root}/fact", f"{root}/c", f"{root}/i", f"{root}/skipped").collect()
     assert sorted((r["Id"], r["BottleneckSummaryIndex"], r["MaxDurationMinutes"]) for r in rows) == [("x", None, 30), ("y", 7, None), ("z", None, 30)]
-    assert {r["DateET"] for r in spark.read.parquet(f"{root}/c").collect()} == {dt.date(2024, 1, 10)}
+    assert {r["DateET"] for r in read_current(spark, f"{root}/c").collect()} == {dt.date(2024, 1, 10)}
 
 
 def test_first_load_without_a_readable_file(spark, tmp_path):
     files = archive(spark).withColumn("content", F.lit(b"broken"))
     root = str(tmp_path)
     assert loading.load_reports(files, spark.createDataFrame([], LABELS), f"{root}/fact", f"{root}/c", f"{root}/i", f"{root}/skipped").count() == 0
-    assert spark.read.parquet(f"{root}/skipped").count() == 1 and spark.read.parquet(f"{root}/c").count() == 0
+    assert spark.read.parquet(f"{root}/skipped").count() == 1 and read_current(spark, f"{root}/c").count() == 0
 
 
 def test_staged_files_bind_by_header_and_standard_quotes(spark, tmp_path):
@@ -83,7 +84,7 @@ def test_a_failed_refresh_leaves_both_summaries(spark, tmp_path, monkeypatch):
     before = sorted(p.name for p in (tmp_path / "c").iterdir())
     with pytest.raises(PySparkException):
         summaries.refresh_summaries(fact, counts, impact)
-    assert sorted(p.name for p in (tmp_path / "c").iterdir()) == before and spark.read.parquet(impact).count() == 0
+    assert sorted(p.name for p in (tmp_path / "c").iterdir()) == before and read_current(spark, impact).count() == 0
 
 
 def test_long_chains_are_one_component(spark):
