@@ -2,9 +2,9 @@
 
 For every language an automaton accepts all substrings of a sample of its text.
 A new text is cut into phrases, each the longest that occurs in the sample. The
-closer the text is to a language, the longer its phrases: ``phrases * log(sample
-size) / text length`` estimates the cross-entropy, and the language with the
-smallest estimate wins.
+closer the text is to a language, the longer its phrases, and the language that needs
+the fewest wins. Samples are about equally large, so that phrases count alike; where a
+language has less labelled text, its phrases are shorter and it wins less easily.
 
 The automata read the UTF-8 bytes of lower-cased letters, so every letter of any
 script counts while the transitions stay few.
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Texts sampled for each language, and characters taken from each: the sample bounds the automata.
-SAMPLE_TEXTS, SAMPLE_CHARS = 60, 400
+#: Whole texts are sampled for each language until they have so many characters, from so many texts at most: this bounds the automata.
+SAMPLE_CHARS, SAMPLE_TEXTS = 30_000, 60
 UNDETERMINED = "und"
 
 _PAD, _UNKNOWN = 0, 1
@@ -92,23 +92,22 @@ def _automaton(parts: list[np.ndarray], symbols: int) -> np.ndarray:
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict:
-    """Automata of every language in ``labelled``, each from at most ``texts`` rows of ``chars`` characters.
+    """Automata of every language in ``labelled``, each from whole texts until ``chars`` characters are reached.
 
-    Rows without a text or a language are ignored. The model's size is
-    proportional to the number of languages; a letter takes one to four bytes, each a state.
+    At most ``texts`` rows are taken; those of over a quarter of ``chars`` only where there
+    are no shorter ones. Rows without a language or a letter are ignored. The model's size
+    is proportional to the number of languages; a letter takes one to four bytes, each a state.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text")
-    picked = (labelled.select(F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text"), F.col(lang_col).alias("lang"))
-              .where("lang is not null and text is not null").withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts))
-    samples: dict[str, list[str]] = {}
-    for r in sorted(picked.select("lang", "n", "text").collect()):
-        samples.setdefault(r["lang"], []).append(r["text"])
-    read = {lang: [_bytes(t) for t in found] for lang, found in samples.items()}
-    table = _symbols(read)
-    parts = {lang: [table[t] for t in found] for lang, found in read.items()}
+    order = Window.partitionBy("lang").orderBy(F.length("text") > chars // 4, F.xxhash64("id"), "text")
+    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
+    picked = known.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
+    before = F.coalesce(F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    samples: dict[str, list[np.ndarray]] = {}
+    for r in sorted(picked.withColumn("before", before).where(F.col("before") < chars).select("lang", "n", "text").collect()):
+        samples.setdefault(r["lang"], []).append(_bytes(r["text"]))
+    table = _symbols(samples)
     return {"symbols": table, "languages": sorted(samples),
-            "automata": [_automaton(parts[lang], int(table.max()) + 1) for lang in sorted(samples)],
-            "bits": [float(np.log2(2 + sum(map(len, parts[lang])))) for lang in sorted(samples)]}
+            "automata": [_automaton([table[t] for t in samples[lang]], int(table.max()) + 1) for lang in sorted(samples)]}
 
 
 def _phrases(rows: np.ndarray, automaton: np.ndarray) -> np.ndarray:
@@ -139,7 +138,7 @@ def _predict(model):
             for c, at in zip(coded, first.tolist(), strict=True):
                 cells.reshape(-1)[at * _SEGMENT:at * _SEGMENT + len(c)] = c
             lanes = np.ascontiguousarray(cells.T)
-            cost = np.stack([np.add.reduceat(_phrases(lanes, a), first) * b for a, b in zip(m["automata"], m["bits"], strict=True)], 1)
+            cost = np.stack([np.add.reduceat(_phrases(lanes, a), first) for a in m["automata"]], 1)
             best, ranked = cost.argmin(1), np.sort(cost, 1)
             score = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1) if len(languages) > 1 else np.ones(len(texts))
             return best.tolist(), score.tolist()
@@ -172,7 +171,7 @@ def _predict(model):
 def predict_languages(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` for every row of ``docs``, from the whole text alone.
 
-    ``score`` is the share of the runner-up's cost that the winner saves, 0 to 1
+    ``score`` is the share of the runner-up's phrases that the winner saves, 0 to 1
     (1 where only one language is known). Ties go to the first language by name.
     A null text, one without a letter, and every text when no language was
     learned is ``und`` with score 0.

@@ -49,3 +49,12 @@ def test_odd_texts(spark):
     assert got[1] == got[2] == got[3] == ("und", 0.0)
     assert got[4][0] == "en" and got[5][0] == "de" and got[None][0] in ("de", "en") and all(0 <= s <= 1 for _, s in got.values())
     assert {r["lang_pred"] for r in predict_languages(docs, learn_languages(labelled.limit(0))).collect()} == {"und"}
+
+
+def test_tiny_and_letterless_samples_change_nothing(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    extra = spark.createDataFrame([(-1, "12345 678", "xx"), (-2, "ok", "yy"), (-3, "abcdefghijklmnopqrstuvwxyz", "zz")], docs.schema)
+    some = docs.limit(300)
+    languages = lambda labelled: {r["doc_id"]: r["lang_pred"] for r in predict_languages(some, learn_languages(labelled)).collect()}
+    assert languages(docs) == languages(docs.unionByName(extra))
