@@ -99,7 +99,7 @@ class WordEncoder:
         parts = []
         for w in words:
             core = w.rstrip(_CLOSING)
-            parts.append((core, w[len(core):]) if core and core[-1].isalnum() else (w, ""))
+            parts.append((core, w[len(core):]) if core and core[-1].lower().isalnum() else (w, ""))  # some letters end in a mark once lowered, which joins what follows
         if missing := {p for pair in parts for p in pair}.difference(self.known):
             self._encode_pieces(missing)
         closed = [(core, tail) for core, tail in parts if tail]

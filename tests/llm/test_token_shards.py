@@ -55,3 +55,14 @@ def test_long_repeated_passages_become_one_symbol():
     ids = np.tile(np.arange(200), 40)
     symbols, _, left, right = ts.compress(ids, np.arange(1, len(ids) + 1) % 200 == 0, 1000)
     assert len(symbols) == 40 and (ts.expand(symbols, left, right, 1000) == ids).all()
+
+
+def test_random_texts_get_the_tokenizers_ids():
+    """Letters that change when lowered, marks and punctuation, in any order."""
+    rng = np.random.default_rng(3)
+    signs = np.array(list("aBİıſßΣςǅÉé́̇ͅ.,!?'\"-#1²½Ⅷ漢ँ‍ \n "))
+    texts = ["".join(rng.choice(signs, rng.integers(1, 9))) for _ in range(20_000)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], ts.TOKENIZER), encoding="utf-8") as f:
+        ids, n = ts.WordEncoder(f.read()).encode(texts)
+    got = np.split(ids, np.cumsum(n)[:-1])
+    assert [t for t, a, b in zip(texts, got, plain(texts)) if [*a.tolist(), 2] != b] == []
