@@ -24,16 +24,20 @@ from pyspark.sql import functions as F
 from jamlens.llm.text import distinct, shingle_runs, shingle_sets
 from jamlens.sinks.warehouse import materialize
 
-#: Bins of a sketch; with several times more bins than an item has shingles, nearly each has its own.
+#: Bins of a sketch.
 BINS = 256
+#: Items of smaller size groups, up to 31 shingles, keep them all, since the loss of one could hide the item.
+BINNED_GROUP = 5
 #: The bit map has 2 to this power bits (4 MB); more items than it can tell apart cost time, not results.
 MAP_BITS = 25
 
 _LONGS = pa.list_(pa.int64())
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
+def _sketch(shingles: np.ndarray, size_group: int) -> np.ndarray:
     """The smallest hash of every bin that has one."""
+    if size_group < BINNED_GROUP:
+        return shingles
     least = np.full(BINS, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(least, (shingles % np.uint64(BINS)).astype(np.int64), shingles)
     return least[least != np.iinfo(np.uint64).max]
@@ -49,7 +53,7 @@ def _read_items(words: int):
             sets = list(shingle_sets(batch.column(1), words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([_size_group(len(s)) for s in sets], pa.int32()),
-                 pa.array([s.view(np.int64) for s in sets], _LONGS), pa.array([_sketch(s).view(np.int64) for s in sets], _LONGS)],
+                 pa.array([s.view(np.int64) for s in sets], _LONGS), pa.array([_sketch(s, _size_group(len(s))).view(np.int64) for s in sets], _LONGS)],
                 names=["item_id", "size_group", "shingles", "sketch"]).filter(pa.array([len(s) > 0 for s in sets], pa.bool_()))
 
     return run
@@ -68,9 +72,10 @@ def _scan(words: int, marked, size_groups: list[int]):
                 in_items = distinct(run_[hits])
                 for g in size_groups:
                     step = 2 << g  # over the size of any item of the group, so one of the windows holds it whole
-                    same = [np.zeros(0, np.uint64)]
-                    for w in np.unique(np.concatenate([hits // step, np.maximum(hits // step - 1, 0)])).tolist():
-                        same.append(np.intersect1d(_sketch(run_[w * step:(w + 2) * step]), in_items, assume_unique=True))
+                    same = [in_items if g < BINNED_GROUP else in_items[:0]]
+                    for w in np.unique(np.concatenate([hits // step, np.maximum(hits // step - 1, 0)])).tolist() if g >= BINNED_GROUP else []:
+                        a, b = np.searchsorted(hits, (w * step, (w + 2) * step))
+                        same.append(_sketch(run_[hits[a:b]], g))  # other shingles of the window can't push these out
                     ids.append(doc_id)
                     groups.append(g)
                     found.append(in_items.view(np.int64))

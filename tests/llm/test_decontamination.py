@@ -46,3 +46,11 @@ def test_empty_tables(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
     assert benchmark_leaks(docs.limit(0), items).count() == 0
     assert benchmark_leaks(docs, items).count() == 1
+
+
+def test_no_short_item_is_lost_in_a_long_text(spark):
+    """20,000 made-up items of five to nine words, all standing in a few texts."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(5 + i % 5))) for i in range(20_000)]
+    docs = [(d, " ".join(t for _, t in items[d * 4000:(d + 1) * 4000])) for d in range(5)]
+    leaks = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(i // 4000, i) for i in range(20_000)}
