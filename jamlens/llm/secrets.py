@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamlens.sinks.warehouse import materialize
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
@@ -46,7 +48,7 @@ right came take used himself few house use place during high without again home
 general say number until always away something fact water less though put think head night enough better told better set side
 change next open close name user account page request response field value valid invalid expired generate create delete
 ing tion ness ment able ible less ful ous ive est ers ally ity ation over under inter counter trans""".split()))
-#: So many of the documents' most frequent words count as common too.
+#: At most so many of the documents' most frequent words count as common too.
 FREQUENT_WORDS = 100_000
 #: Rows of a keyboard, whose neighbouring keys make walks, and the usual sequences.
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -150,15 +152,23 @@ def find_spans(text: str, least: float = LEAST_GUESSES, words: Words = _COMMON)
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", most: int = FREQUENT_WORDS) -> list[str]:
-    """The ``most`` frequent words of three letters or more in ``docs``, the most frequent first.
+    """The frequent words of three letters or more in ``docs``, the most frequent first: ``most`` at most.
+
+    All words of one count are taken or none, so only these words reach the driver,
+    and the number of words for each count.
 
     Values in the context of a credential, and runs with digits or capitals inside,
     aren't counted: a secret that many documents repeat must not become a word.
     """
     prose = F.regexp_replace(text_col, f"(?i)(?:{''.join(_NAMED)})+{_VALUE}", " ")
     words = F.regexp_extract_all(prose, F.lit(r"(?<![\p{L}\p{N}])\p{L}[\p{Ll}\p{Lo}\p{M}]{2,}+(?![\p{L}\p{N}])"), 0)
-    counts = docs.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    counts = materialize(docs.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count())
+    taken, least = 0, None
+    for count, n in sorted(counts.groupBy("count").agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+        if (taken := taken + n) > most:
+            break
+        least = count
+    return [] if least is None else [r["word"] for r in sorted(counts.where(F.col("count") >= least).collect(), key=lambda r: (-r["count"], r["word"]))]
 
 
 def _scan(least: float, shared):
