@@ -10,7 +10,8 @@ from jamlens.operators.dimensions import points_in_boxes
 from jamlens.operators.quality import current_kept_occurrences, weekly_window
 from jamlens.plans import tables
 from jamlens.plans.defaults import MANUAL_END, MANUAL_START, RUN_DATE
-from jamlens.sinks.warehouse import replace_table, warehouse_root
+from jamlens.sinks.warehouse import materialize, replace_table, warehouse_root
+from jamlens.sources import archives as ar
 
 
 def valid_segments_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = "2024-06-30") -> DataFrame:
@@ -55,6 +56,18 @@ def weekly_report_requests_job(spark: SparkSession, tables_dir: str, run_date: s
     return report_requests_job(spark, tables_dir, first, last, run_date, warehouse)
 
 
+def request_missing_reports_job(spark: SparkSession, tables_dir: str, run_date: str = "2025-01-15", warehouse: str | None = None) -> DataFrame:
+    """Report requests for the dates that no usable archive covers; nothing is sent.
+
+    Unusable files go to the skip list, corridors without segments to their table.
+    """
+    segments, corridors, root = tables.segments(spark, tables_dir), tables.corridors(spark, tables_dir), warehouse_root(spark, warehouse)
+    files = materialize(ar.archive_inventory(tables.archives(spark, tables_dir)))
+    replace_table(files.where(F.col("status") != ar.OK), f"{root}/unusable_archives")
+    replace_table(seg.corridors_without_segments(segments, corridors, run_date), f"{root}/corridors_without_segments")
+    return seg.missing_report_requests(files, segments, corridors, run_date)
+
+
 def segment_version_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments added, removed or changed between consecutive map versions."""
     return seg.segment_version_changes(tables.segments(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamlens.operators import quality as qa
+from jamlens.operators import reconcile as rec
 from jamlens.plans import sqltext, tables
 from jamlens.plans.defaults import MANUAL_END, MANUAL_START, RUN_DATE
 from jamlens.sinks.warehouse import replace_table, warehouse_root
@@ -45,6 +46,16 @@ def quarantine_bad_occurrences_job(spark: SparkSession, tables_dir: str, warehou
     return checked.where(F.col("quarantined").cast("boolean")).select("report_file", "Id", "StartDate", "EndDate", "reason")
 
 
+def reconcile_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose loaded rows are missing, outdated, wrongly kept or without a source."""
+    return rec.reconcile_fact(tables.bottlenecks_wide(spark, tables_dir), tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir))
+
+
+def impact_settling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each date's impact as it was known after every report that had rows of it."""
+    return rec.impact_settling(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir))
+
+
 def occurrences_in_window_job(spark: SparkSession, tables_dir: str, start: str = MANUAL_START,
                               end: str = MANUAL_END) -> DataFrame:
     """Rows started within a manual window of local dates, both ends inclusive."""
@@ -116,3 +127,26 @@ SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER B
                             FROM occurrences WHERE Id IS NOT NULL) x WHERE rn = 1"""
 CURRENT_KEPT_SQL = (f"SELECT * FROM ({LATEST_OCCURRENCES_SQL}) l WHERE Id NOT IN "
                     "(SELECT DISTINCT Id FROM duplicate_labels WHERE label = 'No' AND Id IS NOT NULL)")
+_HOURS = " + ".join(f"coalesce(Hour{h}, 0.0)" for h in range(24))
+RECONCILED_SQL = f"""
+WITH f AS (SELECT Id, count(*) AS fact_rows, sum({_HOURS}) AS booked FROM bottlenecks_wide GROUP BY Id),
+     s AS (SELECT *, {_HOURS} AS due FROM ({sqltext.allocated_sql(f"({LATEST_OCCURRENCES_SQL})")}) a),
+     old AS (SELECT DISTINCT w.Id FROM bottlenecks_wide w JOIN s ON w.Id = s.Id
+             WHERE (w.EndDateUTC, w.MaxDurationMinutes, w.MaxLengthMiles) IS DISTINCT FROM (s.EndDateUTC, s.MaxDurationMinutes, s.MaxLengthMiles)),
+     b AS ({sqltext.BLOCK_LIST_SQL})
+SELECT * FROM (
+  SELECT coalesce(f.Id, s.Id) AS Id,
+         CASE WHEN b.Id IS NOT NULL THEN CASE WHEN f.Id IS NOT NULL THEN 'blocked' END WHEN f.Id IS NULL THEN 'missing'
+              WHEN s.Id IS NULL THEN 'unsourced' WHEN old.Id IS NOT NULL THEN 'outdated' END AS issue,
+         coalesce(fact_rows, 0) AS fact_rows, coalesce(booked, 0.0) AS booked, CASE WHEN b.Id IS NOT NULL THEN 0.0 ELSE due END AS expected
+  FROM f FULL JOIN s ON f.Id = s.Id LEFT JOIN b ON b.Id = coalesce(f.Id, s.Id) LEFT JOIN old ON old.Id = f.Id) x WHERE issue IS NOT NULL"""
+_WINDOW = r"'bottlenecks_(\d{4}-\d{2}-\d{2})_(\d{4}-\d{2}-\d{2})'"
+SETTLING_SQL = f"""
+WITH r AS (SELECT *, CAST(StartDateET AS DATE) AS DateET, {_HOURS} AS i, try_cast(regexp_extract(report_file, {_WINDOW}, 2) AS DATE) AS issued
+           FROM ({sqltext.allocated_sql(f"({sqltext.KEPT_OCCURRENCES_SQL})")}) a WHERE try_cast(regexp_extract(report_file, {_WINDOW}, 1) AS DATE) IS NOT NULL),
+     t AS (SELECT DISTINCT issued AS known_on FROM r WHERE issued IS NOT NULL),
+     k AS (SELECT * FROM t JOIN r ON issued <= known_on WHERE Id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY known_on, Id ORDER BY {_LATEST_ORDER}) = 1),
+     d AS (SELECT DISTINCT DateET, issued FROM r WHERE DateET IS NOT NULL AND issued IS NOT NULL),
+     g AS (SELECT d.DateET, d.issued, count(k.Id) AS occurrences, coalesce(sum(k.i), 0.0) AS impact
+           FROM d LEFT JOIN k ON k.known_on = d.issued AND k.DateET = d.DateET GROUP BY ALL)
+SELECT *, lag(impact) OVER (PARTITION BY DateET ORDER BY issued) AS previous_impact FROM g"""
