@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
@@ -139,3 +139,32 @@ def json_records_to_wide(batches: DataFrame, column: str = "batch") -> DataFrame
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return parsed.select(*cols).transform(occ.conform)
+
+
+def sort_json_records(batches: DataFrame, column: str = "batch") -> DataFrame:
+    """Parse JSON array texts record by record: typed, conformed fact rows, and what can't be read.
+
+    Rows have the 46 fact columns and ``problem``, null for a good record. Otherwise it
+    is ``not a JSON array``, ``not a record`` or ``unreadable <keys>``, the fact columns
+    are null, and ``text`` holds the record or, for the first, the whole text. A null text
+    has no records. Values bind by key; unknown keys are ignored and missing keys are null.
+    """
+    read = batches.where(F.col(column).isNotNull()).select(F.col(column).alias("text"), F.from_json(column, "array<variant>").alias("records"))
+    records = read.select(F.when(F.col("records").isNull(), F.col("text")).alias("text"), F.explode_outer("records").alias("record"), F.col("records").isNull().alias("whole"))
+    records = records.where("whole or record is not null")
+    kinds = {f.name: f.dataType for f in WIDE_SCHEMA.fields}
+
+    def value(name: str) -> Column:
+        text = isinstance(kinds[name], (StringType, TimestampNTZType))
+        got = F.try_variant_get("record", f"$.{name}", "string" if text else kinds[name].simpleString())
+        return got.try_cast("timestamp_ntz") if isinstance(kinds[name], TimestampNTZType) else got
+
+    given = {c: F.try_variant_get("record", f"$.{c}", "string").isNotNull() for c in WIDE_COLUMNS}
+    is_record = F.schema_of_variant("record").startswith("OBJECT")
+    bad = F.concat_ws(", ", *[F.when(given[c] & F.col(f"`{c}`").isNull(), F.lit(c)) for c in WIDE_COLUMNS])
+    typed = records.select("*", is_record.alias("is_record"), *[value(c).alias(c) for c in WIDE_COLUMNS])
+    problem = F.when(F.col("whole"), F.lit("not a JSON array")).when(~F.col("is_record"), F.lit("not a record")).when(bad != "", F.concat(F.lit("unreadable "), bad))
+    judged = typed.withColumn("problem", problem)
+    good = F.col("problem").isNull()
+    text = F.when(~good, F.coalesce("text", F.to_json("record")))
+    return judged.select(*[F.when(good, F.col(c)).alias(c) for c in WIDE_COLUMNS], "problem", text.alias("text")).transform(occ.conform, ("problem", "text"))

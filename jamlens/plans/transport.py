@@ -14,7 +14,7 @@ from jamlens.operators.reshape import hours_to_long, rename_hour_headers
 from jamlens.plans import tables
 from jamlens.schemas import HOURS, WIDE_SCHEMA
 from jamlens.sinks import fact as fact_store
-from jamlens.sinks.warehouse import append_table, materialize, path_exists, publication, run_folder, warehouse_root
+from jamlens.sinks.warehouse import append_table, materialize, path_exists, publication, replace_table, run_folder, warehouse_root
 from jamlens.sources.files import list_files
 from jamlens.sources.workbook import read_sheet_rows, sheet_table
 
@@ -67,6 +67,13 @@ def wide_to_json_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.wide_to_json_records(tables.bottlenecks_wide(spark, tables_dir))
 
 
+def load_json_records(batches: DataFrame, damaged_path: str) -> DataFrame:
+    """Typed fact rows of every readable JSON record; the others are listed at ``damaged_path`` with their problem."""
+    read = materialize(tp.sort_json_records(batches))
+    replace_table(read.where("problem is not null").select("problem", "text"), damaged_path)
+    return read.where("problem is null").select(*WIDE_SCHEMA.names)
+
+
 def workbook_backfill(workbook: DataFrame, root: str) -> DataFrame:
     """Load the legacy workbook's sheets into four tables; return the long Data table.
 

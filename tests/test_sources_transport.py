@@ -179,3 +179,21 @@ def test_member_with_byte_order_mark_or_header_only(spark):
     assert [r.Id for r in rows] == ["a-1"] and rows[0].BottleneckSummaryIndex == 1
     inv = {r.path: (r.status, r.data_rows) for r in ar.archive_inventory(files).collect()}
     assert inv == {"bom.zip": ("ok", 1), "header.zip": ("ok", 0), "empty.zip": ("ok", 0)}
+
+
+def test_damaged_json_records_are_set_aside(spark, sf001):
+    from jamlens.plans.transport import load_json_records
+    from jamlens.sinks.warehouse import read_current
+
+    fact = tables.bottlenecks_wide(spark, sf001).limit(20)
+    good = [r["record"] for r in tp.wide_to_json_records(fact).collect()]
+    texts = [f"[{','.join(good[:10])}]", f"[{','.join([*good[10:], '7', '{\"Id\":\"x\",\"MaxDurationMinutes\":\"soon\",\"Other\":1}'])}]",
+             f"[{good[0]},{good[1][:40]}", "", None, "[]", "{}"]
+    root = tempfile.mkdtemp(prefix="json-")
+    rows = load_json_records(spark.createDataFrame([(t,) for t in texts], "batch string"), f"{root}/damaged")
+    want = tp.json_records_to_wide(spark.createDataFrame([(f"[{','.join(good)}]",)], "batch string"))
+    assert rows.columns == want.columns and sorted(map(str, rows.collect())) == sorted(map(str, want.collect()))
+    damaged = sorted((r["problem"], (r["text"] or "")[:9]) for r in read_current(spark, f"{root}/damaged").collect())
+    print(damaged)
+    assert [p for p, _ in damaged].count("not a record") >= 1 and ("unreadable MaxDurationMinutes", '{"Id":"x"') in damaged
+    assert ("not a JSON array", texts[2][:9]) in damaged and ("not a JSON array", "") in damaged
