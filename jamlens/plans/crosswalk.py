@@ -192,3 +192,26 @@ SELECT DISTINCT a.map_version, a.route_id, a.station_direction, a.segment_id AS
 FROM s a JOIN s b ON a.map_version = b.map_version AND a.route_id = b.route_id
   AND a.station_direction = b.station_direction AND a.segment_id < b.segment_id
 WHERE least(a.hi, b.hi) - greatest(a.lo, b.lo) > 0"""
+
+
+def translate_segment_ids_job(spark: SparkSession, tables_dir: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Segment ids of every other map version translated to the current one by the road they cover."""
+    return seg.translate_segment_ids(tables.segments(spark, tables_dir), as_of)
+
+
+# Cuts each route at every milepost that any row names; a piece between two cuts is covered whole or not at all.
+TRANSLATED_SEGMENT_IDS_SQL = f"""
+WITH v AS (SELECT max(map_version) AS current FROM segments WHERE {_valid(RUN_DATE)}),
+     s AS (SELECT DISTINCT map_version, segment_id, route_id, station_direction, least("begin", "end") AS lo, greatest("begin", "end") AS hi
+           FROM ({_SEGMENT_MILES}) x WHERE "begin" IS NOT NULL AND "end" IS NOT NULL),
+     cuts AS (SELECT DISTINCT route_id, station_direction, unnest([lo, hi]) AS a FROM s),
+     pieces AS (SELECT *, lead(a) OVER (PARTITION BY route_id, station_direction ORDER BY a) AS b FROM cuts),
+     road AS (SELECT DISTINCT map_version, segment_id, route_id, station_direction, a, b
+              FROM s JOIN pieces p USING (route_id, station_direction) WHERE p.a >= s.lo AND p.b <= s.hi),
+     miles AS (SELECT map_version, segment_id, sum(b - a) AS miles FROM road GROUP BY 1, 2),
+     shared AS (SELECT o.map_version, o.segment_id, n.segment_id AS current_id, sum(o.b - o.a) AS overlap_miles
+                FROM road o JOIN road n USING (route_id, station_direction, a)
+                WHERE o.map_version <> (SELECT current FROM v) AND n.map_version = (SELECT current FROM v) GROUP BY 1, 2, 3)
+SELECT map_version, segment_id, current_id, coalesce(overlap_miles, 0.0) AS overlap_miles, coalesce(overlap_miles, 0.0) / miles AS share
+FROM (SELECT DISTINCT map_version, segment_id FROM segments WHERE map_version <> (SELECT current FROM v)) e
+LEFT JOIN miles USING (map_version, segment_id) LEFT JOIN shared USING (map_version, segment_id)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamlens.operators import trends as tr
 from jamlens.operators.quality import current_kept_occurrences
+from jamlens.operators.spillback import queue_spillback
 from jamlens.plans import sqltext, tables
 from jamlens.plans.quality import CURRENT_KEPT_SQL
 
@@ -144,3 +145,24 @@ def recurring_congestion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How regularly each location is congested at each weekday and local hour."""
     return tr.recurring_congestion(current_kept_occurrences(tables.occurrences(spark, tables_dir),
                                                             tables.duplicate_labels(spark, tables_dir)))
+
+
+def queue_spillback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of locations where queues at the first are followed by congestion upstream at the second."""
+    return queue_spillback(current_kept_occurrences(tables.occurrences(spark, tables_dir), tables.duplicate_labels(spark, tables_dir)))
+
+
+_APART = ("2 * 3958.7613 * asin(sqrt(pow(sin(radians(b.ToPointLat - a.FromPointLat) / 2), 2) + cos(radians(a.FromPointLat))"
+          " * cos(radians(b.ToPointLat)) * pow(sin(radians(b.ToPointLon - a.FromPointLon) / 2), 2)))")
+QUEUE_SPILLBACK_SQL = f"""
+WITH k AS (SELECT *, {sqltext.utc_sql('StartDate')} AS s, {sqltext.utc_sql('EndDate')} AS e FROM ({CURRENT_KEPT_SQL}) x
+           WHERE FromIntersectionName IS NOT NULL AND ToIntersectionName IS NOT NULL AND Direction IS NOT NULL),
+     r AS (SELECT * FROM k WHERE e >= s),
+     f AS (SELECT a.Direction, a.FromIntersectionName, a.ToIntersectionName, b.FromIntersectionName AS NextFromIntersectionName,
+                  b.ToIntersectionName AS NextToIntersectionName, a.Id, date_diff('microsecond', any_value(a.s), min(b.s)) / 6e7 AS lag
+           FROM r a JOIN r b ON a.Direction = b.Direction AND b.s > a.s AND b.s <= a.e AND {_APART} <= 2
+             AND (a.FromIntersectionName <> b.FromIntersectionName OR a.ToIntersectionName <> b.ToIntersectionName) GROUP BY ALL),
+     n AS (SELECT Direction, FromIntersectionName, ToIntersectionName, count(*) AS occurrences FROM r GROUP BY ALL)
+SELECT Direction, FromIntersectionName, ToIntersectionName, NextFromIntersectionName, NextToIntersectionName, occurrences,
+       count(*) AS followed, count(*) / occurrences AS share, avg(lag) AS lag_minutes
+FROM f JOIN n USING (Direction, FromIntersectionName, ToIntersectionName) GROUP BY 1, 2, 3, 4, 5, 6"""
