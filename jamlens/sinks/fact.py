@@ -1,4 +1,4 @@
-"""The wide fact as a Parquet table partitioned by load.
+"""The wide fact as a Parquet table of loads.
 
 Every load writes its rows under ``load_id=<id>``, where the id is derived from
 the source file's path. Loads use dynamic partition overwrite, so loading the
@@ -6,6 +6,11 @@ same file again replaces its rows instead of adding them twice, and a replayed
 micro-batch or a restarted job leaves the table as one clean run would. Each load
 also holds one row that only marks it, so a load that has no rows any more still
 replaces those it had before.
+
+Thousands of loads would leave thousands of small files, so :func:`pack_fact` moves
+their rows into a few even ones. Packed rows keep the id of their load. When a load is
+written again, readers take its new rows and pass over the packed ones, which the
+next packing leaves out.
 """
 
 from __future__ import annotations
@@ -16,14 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from jamlens.operators.dimensions import BROADCAST_MAX_ROWS, is_small
 from jamlens.schemas import WIDE_COLUMNS, WIDE_SCHEMA
-from jamlens.sinks.warehouse import current_path, overwrite_partitions, path_exists
+from jamlens.sinks.warehouse import current_path, names_in, overwrite_partitions, path_exists, publication
 
 LOAD_ID = "load_id"
 MARK = "is_mark"
 #: Load of rows that come from no file.
 SEED = "seed"
-STORED_SCHEMA = StructType([*WIDE_SCHEMA.fields, StructField(MARK, BooleanType()), StructField(LOAD_ID, StringType())])
+#: Folder of the packed rows, whose own load is in ``PACKED_LOAD``.
+PACKED = "packed"
+PACKED_LOAD = "packed_load_id"
+STORED_SCHEMA = StructType([*WIDE_SCHEMA.fields, StructField(MARK, BooleanType()), StructField(PACKED_LOAD, StringType()),
+                            StructField(LOAD_ID, StringType())])
 
 
 def load_id_of(path: Column | str, kind: str = "file") -> Column:
@@ -51,13 +61,26 @@ def put_fact(put: Callable[..., DataFrame], rows: DataFrame, fact_path: str) ->
     """Write ``rows`` as the next version of the whole fact, within a publication; return its fact columns.
 
     Rows keep their ``load_id`` if they have one, so loading a file again still replaces its rows.
+    They are stored packed: there are as many files as tasks, not as loads.
     """
     named = rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(SEED))
-    return put(_layout(named), fact_path, [LOAD_ID]).select(*WIDE_COLUMNS)
+    packed = _layout(named).withColumns({PACKED_LOAD: F.col(LOAD_ID), LOAD_ID: F.lit(PACKED)})
+    return put(packed, fact_path, [LOAD_ID]).select(*WIDE_COLUMNS)
+
+
+def pack_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """Pack all loads of the fact into even files, each with a narrow range of start times; return the fact.
+
+    No row changes. Readers see the packed fact in one step, and a run that fails leaves
+    the old one. Loads must not be written meanwhile.
+    """
+    even = stored_rows(spark, fact_path).repartitionByRange("StartDateET", "Id").sortWithinPartitions("StartDateET")
+    with publication(spark) as put:
+        return put_fact(put, even, fact_path)
 
 
 def _layout(rows: DataFrame) -> DataFrame:
-    return rows.select(*WIDE_COLUMNS, F.lit(None).cast("boolean").alias(MARK), LOAD_ID)
+    return rows.select(*WIDE_COLUMNS, F.lit(None).cast("boolean").alias(MARK), F.lit(None).cast("string").alias(PACKED_LOAD), LOAD_ID)
 
 
 def _folder(spark: SparkSession, fact_path: str) -> str:
@@ -72,21 +95,31 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 def stored_rows(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fact with its load ids; empty while no load has brought a row."""
-    return spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, fact_path)).where(F.col(MARK).isNull()).drop(MARK)
+    every = spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, fact_path))
+    loose = every.where((F.col(LOAD_ID) != PACKED) & F.col(MARK).isNull()).select(*WIDE_COLUMNS, LOAD_ID)
+    loads = [name for name in names_in(spark, _folder(spark, fact_path)) if name.startswith(f"{LOAD_ID}=")]
+    if f"{LOAD_ID}={PACKED}" not in loads:
+        return loose
+    packed = every.where(F.col(LOAD_ID) == PACKED).select(*WIDE_COLUMNS, F.col(PACKED_LOAD).alias(LOAD_ID))
+    if len(loads) == 1:
+        return packed
+    newer = every.where(F.col(LOAD_ID) != PACKED).select(LOAD_ID).distinct()
+    if len(loads) <= BROADCAST_MAX_ROWS:
+        newer = F.broadcast(newer)
+    return packed.join(newer, LOAD_ID, "left_anti").select(*WIDE_COLUMNS, LOAD_ID).unionByName(loose)
 
 
 def read_loads(spark: SparkSession, fact_path: str, load_ids: DataFrame) -> DataFrame:
-    """Fact rows of the given loads (a frame with a ``load_id`` column).
+    """Fact rows of loads (a frame with a ``load_id`` column) written since the fact was last packed.
 
     The id list (one row per source file) is broadcast once it is measured
     small, which lets dynamic partition pruning skip every other load.
     """
-    from jamlens.operators.dimensions import is_small
-
     ids = load_ids.select(LOAD_ID).distinct()
     if is_small(ids):
         ids = F.broadcast(ids)
-    return stored_rows(spark, fact_path).join(ids, LOAD_ID, "left_semi").select(*WIDE_COLUMNS)
+    every = spark.read.schema(STORED_SCHEMA).parquet(_folder(spark, fact_path))
+    return every.where((F.col(LOAD_ID) != PACKED) & F.col(MARK).isNull()).join(ids, LOAD_ID, "left_semi").select(*WIDE_COLUMNS)
 
 
 def seed_fact(rows: DataFrame, fact_path: str, load_id: str = SEED) -> str:

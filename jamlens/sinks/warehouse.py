@@ -146,8 +146,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def current_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the version in force of the table at ``path``; None while there is none."""
     folder, _, _ = path.rstrip("/").rpartition("/")
-    marks = set(_names(spark, f"{folder}/{_MARKS}"))
-    found = [name for name in _names(spark, path) if name in marks]
+    marks = set(names_in(spark, f"{folder}/{_MARKS}"))
+    found = [name for name in names_in(spark, path) if name in marks]
     return f"{path.rstrip('/')}/{max(found)}" if found else None
 
 
@@ -159,8 +159,8 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(found)
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly under ``folder``; none if it doesn't exist."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly under ``folder``; none if it doesn't exist."""
     fs, hpath = _fs(spark, folder)
     return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
