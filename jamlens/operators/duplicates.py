@@ -17,26 +17,26 @@ def duplicate_candidate_pairs(rows: DataFrame, start_s: int = 120, end_s: int =
     """Unordered pairs of distinct ids at the same location with starts within
     ``start_s`` seconds and ends within ``end_s`` seconds.
 
-    Rows are bucketed by start into ``start_s``-wide slots and each row meets
-    the rows of its own and both neighbouring slots, so the join key is
-    (location, slot): a busy location spreads over its slots and no group ever
-    forms all pairs of a location.
+    Rows are bucketed by start into slots twice ``start_s`` wide, and a row in
+    the later half of its slot also stands in the next one, where it meets those
+    that start soon after it. So the join key is (location, slot): a busy
+    location spreads over its slots and no group ever forms all pairs of a
+    location. Both sides of the join are the same rows, which are shuffled once.
     """
     loc = location or LOCATION_COLUMNS
     cond = F.col("s_us").isNotNull() & F.col("e_us").isNotNull() & F.col("Id").isNotNull()
     for c in loc:
         cond = cond & F.col(c).isNotNull()
     width = start_s * SECOND_US
-    t = materialize(with_instants(rows).where(cond).select(*loc, "Id", "s_us", "e_us",
-                                                           F.floor(F.col("s_us") / width).alias("slot")))
-    a = t.select(*[F.col(c).alias(f"a_{c}") for c in loc], F.col("Id").alias("id_a"),
-                 F.col("s_us").alias("sa"), F.col("e_us").alias("ea"),
-                 F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1)).alias("slot"))
-    b = t.select(*[F.col(c).alias(f"b_{c}") for c in loc], F.col("Id").alias("id_b"),
-                 F.col("s_us").alias("sb"), F.col("e_us").alias("eb"), "slot")
-    on = [a["slot"] == b["slot"]] + [a[f"a_{c}"] == b[f"b_{c}"] for c in loc]
-    pairs = a.join(b, on).where(
+    slot = lambda at: F.floor(at / (2 * width))
+    t = with_instants(rows).where(cond).select(*loc, "Id", "s_us", "e_us",
+                                               F.explode(F.sequence(slot(F.col("s_us")), slot(F.col("s_us") + width))).alias("slot"))
+    side = lambda x: t.select(*[F.col(c).alias(f"{x}_{c}") for c in loc], F.col("Id").alias(f"id_{x}"), F.col("s_us").alias(f"s{x}"),
+                              F.col("e_us").alias(f"e{x}"), F.col("slot").alias(f"slot_{x}"))
+    on = [F.col(f"a_{c}") == F.col(f"b_{c}") for c in loc] + [F.col("slot_a") == F.col("slot_b")]
+    pairs = side("a").join(side("b"), on).where(
         (F.col("id_a") < F.col("id_b"))
+        & (F.col("slot_a") == slot(F.greatest("sa", "sb")))  # two rows can share both slots
         & (F.abs(F.col("sa") - F.col("sb")) <= width)
         & (F.abs(F.col("ea") - F.col("eb")) <= end_s * SECOND_US)
     )

@@ -30,8 +30,7 @@ def _norm(c: str) -> F.Column:
 
 
 def _partner_stats(pairs: DataFrame, prefix: str) -> DataFrame:
-    ends = pairs.select(F.col("id_a").alias("Id"), "start_gap_ms", "end_gap_ms").unionByName(
-        pairs.select(F.col("id_b").alias("Id"), "start_gap_ms", "end_gap_ms"))
+    ends = pairs.select(F.explode(F.array("id_a", "id_b")).alias("Id"), "start_gap_ms", "end_gap_ms")
     return ends.groupBy("Id").agg(
         F.count(F.lit(1)).alias(f"{prefix}copies"),
         (F.min("start_gap_ms") / 1000.0).alias(f"{prefix}start_s"),
@@ -41,7 +40,8 @@ def _partner_stats(pairs: DataFrame, prefix: str) -> DataFrame:
 
 def duplicate_features(occurrences: DataFrame) -> DataFrame:
     """One feature row per distinct non-null id (its latest version)."""
-    latest = materialize(latest_occurrences(occurrences))
+    latest = materialize(latest_occurrences(occurrences, last="MaxDurationMinutes").select(
+        "Id", "StartDate", "EndDate", *LOCATION_COLUMNS, "MaxDurationMinutes"))
     strict = _partner_stats(duplicate_candidate_pairs(latest), "near_")
     normed = latest.withColumns({"n_from": _norm("FromIntersectionName"), "n_to": _norm("ToIntersectionName"),
                                  "n_dir": _norm("Direction")})
@@ -54,8 +54,8 @@ def duplicate_features(occurrences: DataFrame) -> DataFrame:
         F.coalesce(F.abs(F.col("MaxDurationMinutes") - elapsed), F.lit(0.0)).alias("duration_gap"),
         F.coalesce((F.col("s_us") % 1_000_000 != 0).cast("double"), F.lit(0.0)).alias("start_fraction"),
     )
-    f = (base.join(strict, "Id", "left").join(loose, "Id", "left")
-         .join(per_loc, LOCATION_COLUMNS, "left"))
+    base = base.join(per_loc, LOCATION_COLUMNS, "left").drop(*LOCATION_COLUMNS)
+    f = base.join(strict, "Id", "left").join(loose, "Id", "left")
     return f.select(
         "Id",
         F.coalesce(F.col("near_copies"), F.lit(0)).cast("double").alias("near_copies"),
@@ -96,7 +96,7 @@ def duplicate_label_model(occurrences: DataFrame, labels: DataFrame,
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = duplicate_features(occurrences)
+    feats = materialize(duplicate_features(occurrences))  # training reads them more than once, scoring once more
     train, _ = training_labels(labels, holdout_from)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)

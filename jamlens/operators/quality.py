@@ -26,20 +26,22 @@ from jamlens.schemas import LOCAL_ZONE, OCCURRENCE_COLUMNS, RAW_OCCURRENCE_COLUM
 WINDOW_PATTERN = r"bottlenecks_(\d{4}-\d{2}-\d{2})_(\d{4}-\d{2}-\d{2})"
 
 
-def latest_occurrences(occurrences: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def latest_occurrences(occurrences: DataFrame, keep: tuple[str, ...] = (), last: str = RAW_OCCURRENCE_COLUMNS[-1]) -> DataFrame:
     """One row per non-null id: the version from the greatest report name.
 
     Ties go to the longer duration, then the greater end text (null lowest).
     Written as ``max`` over a struct led by the ordering keys, which Spark
     aggregates partially before the shuffle. Columns named in ``keep`` follow.
+    Raw columns after ``last`` are left out, which changes nothing in the others.
     """
-    rest = [c for c in (*RAW_OCCURRENCE_COLUMNS, *keep) if c not in ("report_file", "MaxDurationMinutes", "EndDate", "Id")]
+    raw = RAW_OCCURRENCE_COLUMNS[:RAW_OCCURRENCE_COLUMNS.index(last) + 1]
+    rest = [c for c in (*raw, *keep) if c not in ("report_file", "MaxDurationMinutes", "EndDate", "Id")]
     best = (
         occurrences.where(F.col("Id").isNotNull())
         .groupBy("Id")
         .agg(F.max(F.struct("report_file", "MaxDurationMinutes", "EndDate", *rest)).alias("v"))
     )
-    return best.select(*[F.col("Id") if c == "Id" else F.col(f"v.{c}").alias(c) for c in (*RAW_OCCURRENCE_COLUMNS, *keep)])
+    return best.select(*[F.col("Id") if c == "Id" else F.col(f"v.{c}").alias(c) for c in (*raw, *keep)])
 
 
 def current_kept_occurrences(occurrences: DataFrame, labels: DataFrame) -> DataFrame:

@@ -64,6 +64,20 @@ def test_label_model_held_out_auc(spark, sf01):
     assert auc >= 0.85
 
 
+def test_label_model_computes_its_features_once(spark, sf001):
+    """One pass finds the latest versions, one counts the rows of each location; training and scoring add none."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(direction):
+        read.add(1)
+        return direction
+
+    occ = tables.occurrences(spark, sf001)
+    counted = occ.withColumn("Direction", F.udf(seen, "string").asNondeterministic()("Direction"))
+    md.duplicate_label_model(counted, tables.duplicate_labels(spark, sf001)).collect()
+    assert 0 < read.value <= 2 * occ.count()
+
+
 def test_held_out_labels_never_train(spark, sf01):
     train, held = md.training_labels(tables.duplicate_labels(spark, sf01), dt.date(2024, 7, 1))
     assert train.join(held, "Id").count() == 0
