@@ -6,6 +6,10 @@ pair of axes, the bucket under which a vector is filed. Close vectors tend to sh
 it; a query also opens the buckets whose axes are nearest to it together, in several
 tables with rotations of their own. What it finds there is ranked by exact cosine.
 
+The further off a vector is, the more buckets must be opened to meet it. So a query
+searches half of the tables first, and the nearness of what it found there sets how many
+buckets it opens in the others. How many rows there are plays no part in it.
+
 Buckets with the same first axis are compared together, in blocks of bounded size, so
 a crowded one is spread over many tasks; each block returns only its best few for
 every query.
@@ -14,6 +18,7 @@ every query.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +29,10 @@ from pyspark.sql.window import Window
 from jamlens.sinks.warehouse import materialize
 
 TABLES = 16
-#: Buckets that a query opens in each table; the fewer rows there are, the further off are the nearest, so it opens more.
-PROBES, SPARSE_PROBES = 110, 110_000
+#: Buckets that a query opens in each table of the first half.
+PROBES = 150
+#: In the second half it opens ``REACH * exp(-FALL * score)`` of all buckets, with the score of the k-th nearest found so far.
+REACH, FALL = 0.7, 12.0
 BLOCK = 4096
 _PAIRS = 50_000
 
@@ -44,18 +51,21 @@ def _rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def _buckets(first: np.ndarray, second: np.ndarray, probes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every row its ``probes`` best pairs of axes, those with the greatest sum of nearness."""
-    most = min(first.shape[1], probes)
-    for a, b in zip(first, second, strict=True):
+def _buckets(first: np.ndarray, second: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every row as many best pairs of axes as ``wanted``, those with the greatest sum of nearness."""
+    for a, b, probes in zip(first, second, wanted.tolist(), strict=True):
+        most = min(len(a), probes)
         near_a, near_b = np.argsort(-a, kind="stable")[:most], np.argsort(-b, kind="stable")[:most]
         total = (a[near_a][:, None] + b[near_b]).ravel()
         best = np.argpartition(-total, probes - 1)[:probes] if probes < len(total) else np.arange(len(total))
         yield near_a[best // most], near_b[best % most]
 
 
-def _file(kind: str, tables: int, probes: int):
-    """Every vector under each first axis that it opens, with the second axes that it opens there."""
+def _file(kind: str, tables: range, probes: int | None = None):
+    """Every vector under each first axis that it opens, with the second axes that it opens there.
+
+    It opens ``probes`` buckets in each table or, without that, the share of all that its column ``share`` gives.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,10 +75,13 @@ def _file(kind: str, tables: int, probes: int):
                 rows = np.flatnonzero(sizes == size)
                 vectors = np.stack([data[i] for i in rows])
                 vectors = vectors / np.abs(vectors).max(1, keepdims=True)
-                for table in range(tables):
+                wanted = np.full(len(rows), probes)
+                for table in tables:
                     near = [np.concatenate([r, -r], 1) for r in (_rotated(vectors, 2 * table), _rotated(vectors, 2 * table + 1))]
+                    if probes is None:
+                        wanted = np.ceil(batch.column(2).to_numpy()[rows] * near[0].shape[1] ** 2).astype(int)
                     at, first, seconds = [], [], []
-                    for row, (a, b) in zip(rows.tolist(), _buckets(*near, probes), strict=True):
+                    for row, (a, b) in zip(rows.tolist(), _buckets(*near, wanted), strict=True):
                         order = np.argsort(a, kind="stable")
                         cuts = np.flatnonzero(np.diff(a[order])) + 1
                         parts = np.split(b[order], cuts)
@@ -130,7 +143,7 @@ def _pack(kind: str):
     return run
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, kind: str, tables: int, probes: int) -> DataFrame:
+def _search(vectors: DataFrame, queries: DataFrame, k: int, kind: str, tables: range, probes: int | None = None) -> DataFrame:
     schema = "id long, vector binary, size int, table int, first int, seconds array<int>"
     key = ["size", "table", "first"]
     filed = vectors.mapInArrow(_file(kind, tables, 1), schema)
@@ -147,28 +160,36 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, kind: str, tables: i
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
 
 
+def _ranked(found: DataFrame) -> DataFrame:
+    return found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-                    tables: int = TABLES, probes: int | None = None) -> DataFrame:
+                    tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """The ``k`` nearest rows by cosine found for every row that ``is_query`` selects, itself left out.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to
     the smaller id. Null and zero vectors, those with a null or non-finite
     component and rows with a null id take no part; vectors of another length are
-    not compared. ``probes`` is the number of buckets that a query opens in each table.
-    A query that finds fewer than ``k`` rows there is compared with all. Of rows that repeat an id, each pair keeps its best score.
+    not compared. ``probes`` is the number of buckets that a query opens in each table of the first half.
+    A query that finds fewer than ``k`` rows there, or none near enough for buckets to spare work, is compared with
+    all. Of rows that repeat an id, each pair keeps its best score.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     valid = source.where("id is not null")
     kind = "f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "f8"
     packed = materialize(valid.select("id", "vector").mapInArrow(_pack(kind), "id long, vector binary").where("vector is not null"))
-    probes = probes or PROBES + SPARSE_PROBES // max(1, packed.count())
     queries = packed.join(valid.where("asks").select("id").distinct(), "id", "left_semi")
-    found = materialize(_search(packed, queries, k, kind, tables, probes))
-    short = materialize(queries.join(found.groupBy("query_id").count().where(F.col("count") >= k), F.col("id") == F.col("query_id"), "left_anti"))
-    if not short.isEmpty():
-        found = found.join(short, found["query_id"] == short["id"], "left_anti").unionByName(_search(packed, short, k, kind, 1, 1 << 30))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    half = (tables + 1) // 2
+    found = materialize(_search(packed, queries, k, kind, range(half), probes))
+    share = _ranked(found).where(F.col("rank") == k).select(F.col("query_id").alias("id"), (REACH * F.exp(-FALL * F.col("score"))).alias("share"))
+    asked = materialize(queries.join(share, "id", "left").select("id", "vector", F.coalesce("share", F.lit(1.0)).alias("share")))
+    near = F.col("share") * max(1, tables - half) < 1
+    parts = [found, _search(packed, asked.where(near), k, kind, range(half, tables))]
+    if not (far := asked.where(~near)).isEmpty():
+        parts.append(_search(packed, far.withColumn("share", F.lit(1.0)), k, kind, range(1)))
+    found = reduce(DataFrame.unionByName, parts).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return _ranked(found).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jamlens.llm.nearest_vectors import PROBES, SPARSE_PROBES, TABLES, _file, nearest_vectors, nearest_vectors_job
+from jamlens.llm.nearest_vectors import FALL, PROBES, REACH, TABLES, _file, nearest_vectors, nearest_vectors_job
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -46,16 +46,36 @@ def test_searches_a_small_part_of_the_pairs(spark):
     rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet")).toPandas()
     vectors = pa.array([np.asarray(v, "f4").tobytes() for v in rows["embedding"]], pa.binary())
     batch = pa.RecordBatch.from_arrays([pa.array(rows["vec_id"]), vectors], names=["id", "vector"])
-    probes = PROBES + SPARSE_PROBES // len(rows)
-    met, tables = 0, TABLES
+    place, unit = {x: n for n, x in enumerate(rows["vec_id"])}, np.stack(rows["embedding"]).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     cells = {}
-    for b in _file("f4", tables, 1)([batch]):
-        for table, first, second in zip(b["table"].to_pylist(), b["first"].to_pylist(), b["seconds"].to_pylist()):
-            cells[table, first, second[0]] = cells.get((table, first, second[0]), 0) + 1
+    for b in _file("f4", range(TABLES), 1)([batch]):
+        for i, table, first, second in zip(*(b[c].to_pylist() for c in ("id", "table", "first", "seconds"))):
+            cells.setdefault((table, first, second[0]), []).append(place[i])
     asked = batch.filter(pa.array(rows["vec_id"] % 50 == 0))
-    for b in _file("f4", tables, probes)([asked]):
-        for table, first, seconds in zip(b["table"].to_pylist(), b["first"].to_pylist(), b["seconds"].to_pylist()):
-            met += sum(cells.get((table, first, s), 0) for s in seconds)
-    share = met / (len(asked) * len(rows))
+
+    def opened(queries, tables, probes=None):
+        met = {i: [] for i in queries["id"].to_pylist()}
+        for b in _file("f4", tables, probes)([queries]):
+            for i, table, first, seconds in zip(*(b[c].to_pylist() for c in ("id", "table", "first", "seconds"))):
+                met[i] += [row for s in seconds for row in cells.get((table, first, s), [])]
+        return met
+
+    met = opened(asked, range(TABLES // 2), PROBES)
+    fifth = [np.sort(unit[list({*found} - {place[i]})] @ unit[place[i]])[-5] for i, found in met.items()]
+    asked = asked.append_column("share", pa.array(REACH * np.exp(-FALL * np.array(fifth))))
+    share = sum(len(x) for m in (met, opened(asked, range(TABLES // 2, TABLES))) for x in m.values()) / (len(asked) * len(rows))
     print("share of pairs", share)
     assert share < 0.25
+
+
+def test_rows_far_from_a_query_change_nothing_that_it_finds(spark):
+    """Two tables find only some of the nearest; which ones must not depend on how many other rows there are."""
+    rng = np.random.default_rng(4)
+    near, far = np.zeros((400, 64)), np.zeros((3000, 64))
+    near[:, :48], far[:, 48:] = rng.normal(size=(400, 48)), rng.normal(size=(3000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([near, far]))]
+    few, many = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows[:400], rows))
+    asks = (F.col("vec_id") < 400) & (F.col("vec_id") % 10 == 0)
+    got = [sorted(map(tuple, nearest_vectors(d, asks, 3, tables=2).collect())) for d in (few, many)]
+    assert len(got[0]) == 120 and got[0] == got[1]
