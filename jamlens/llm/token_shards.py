@@ -21,9 +21,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,8 @@ BLOCK_TOKENS = 1_000_000
 RULES_A_ROUND, LEAST_USES = 4096, 12
 
 _SLICE_CHARS = 1_000_000
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 1_000_000
+_JOINED_WORDS = 200
 _CLOSING = ".,;:!?"
 _ARRAYS = ("symbols", "left", "right", "lengths", "doc_symbols", "doc_tokens")
 SCHEMA = ("part int, block int, first_id long, last_id long, n_tokens long, terminals int, doc_ids array<long>, "
@@ -77,45 +80,56 @@ class WordEncoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.asarray(ids, np.int32)])
 
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of known words in a row, and how many each has."""
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        n = self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(n)
-        return self.ids[np.arange(n.sum()) + np.repeat(self.starts[at] - ends + n, n)], n
+    def _places(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def _look_up(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row of the known words at these places, and how many each has."""
+        start = self.starts[at]
+        n = self.starts[at + 1] - start
+        return self.ids[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)], n
 
     def _encode_pieces(self, pieces: set[str]) -> None:
         plain = [p for p in pieces if p.isalpha()]
-        ids = self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids
+        joined = [" ".join(plain[i:i + _JOINED_WORDS]) for i in range(0, len(plain), _JOINED_WORDS)]
+        ids = [i for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids]
         cuts = np.flatnonzero(self.ends_word[ids]) + 1 if ids else np.zeros(0, np.int64)
         if len(cuts) == len(plain):  # one end of a word for each, so they can be told apart
             self._add(plain, np.diff(cuts, prepend=0), ids)
             pieces = pieces.difference(plain)
         rest = list(pieces)
-        found = [e.ids for e in self.tokenizer.encode_batch(rest, add_special_tokens=False)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         self._add(rest, [len(x) for x in found], [i for x in found for i in x])
 
-    def _learn(self, words: set[str]) -> None:
-        parts = []
+    def _learn(self, words: list[str]) -> None:
+        pieces, closed = set(), []
         for w in words:
             core = w.rstrip(_CLOSING)
-            parts.append((core, w[len(core):]) if core and core[-1].lower().isalnum() else (w, ""))  # some letters end in a mark once lowered, which joins what follows
-        if missing := {p for pair in parts for p in pair}.difference(self.known):
+            if core != w and core and core[-1].lower().isalnum():  # some letters end in a mark once lowered, which joins what follows
+                closed.append((core, w[len(core):]))
+            else:
+                pieces.add(w)
+        pieces.update(p for pair in closed for p in pair)
+        if missing := pieces.difference(self.known):
             self._encode_pieces(missing)
-        closed = [(core, tail) for core, tail in parts if tail]
-        ids, n = self._look_up([p for pair in closed for p in pair])
-        self._add([core + tail for core, tail in closed], n.reshape(-1, 2).sum(1), ids)
+        ids, n = self._look_up(self._places([p for pair in closed for p in pair]))
+        new = [core + tail for core, tail in closed]
+        self._add(new, n.reshape(-1, 2).sum(1), ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
         if len(self.known) > _CACHED_WORDS:
             self._clear()
-        split = [_lowered(t).replace("\n", " ").split(" ") for t in texts]
-        words = [w for s in split for w in s]
-        if new := set(words).difference(self.known):
+        split = pc.split_pattern(pa.array([_lowered(t).replace("\n", " ") for t in texts], pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        if (unknown := np.flatnonzero(at < 0)).size:
+            new = [words[i] for i in unknown.tolist()]
             self._learn(new)
-        ids, n = self._look_up(words)
-        return ids, np.diff(np.concatenate([[0], np.cumsum(n)])[np.cumsum([0, *map(len, split)])])
+            at[unknown] = self._places(new)
+        ids, n = self._look_up(at[coded.indices.to_numpy()])
+        return ids, np.diff(np.concatenate([[0], np.cumsum(n)])[np.cumsum([0, *split.value_lengths().to_pylist()])])
 
 
 def _lowered(text: str) -> str:
@@ -124,6 +138,11 @@ def _lowered(text: str) -> str:
     return text if b"\xcc" in raw or b"<|" in raw else raw.lower().decode()
 
 
+def _hashed(pairs: np.ndarray) -> np.ndarray:
+    """20 bits of each pair."""
+    return ((pairs * -7046029254386353131) >> 44) & 0xFFFFF
+
+
 def compress(symbols: np.ndarray, last: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by new symbols; ``last`` marks documents' last ids, which start no pair.
 
@@ -136,14 +155,16 @@ def compress(symbols: np.ndarray, last: np.ndarray, terminals: int) -> tuple[np.
     while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         pairs[last[:-1]] = -1
-        hashed = ((pairs * -7046029254386353131) >> 44) & 0xFFFFF
+        hashed = _hashed(pairs)
         often = (np.bincount(hashed, minlength=1 << 20) >= LEAST_USES)[hashed]  # never misses a frequent pair
         codes, n = np.unique(pairs[often], return_counts=True)
         keep = np.flatnonzero((n >= LEAST_USES) & (codes >= 0))
         if not len(keep):
             break
         chosen = codes[np.sort(keep[np.argsort(-n[keep], kind="stable")[:RULES_A_ROUND]])]
-        place = np.flatnonzero(often)
+        held = np.zeros(1 << 20, bool)
+        held[_hashed(chosen)] = True
+        place = np.flatnonzero(held[hashed])
         rule = np.minimum(np.searchsorted(chosen, pairs[place]), len(chosen) - 1)
         hit = chosen[rule] == pairs[place]
         place, rule = place[hit], rule[hit]
@@ -184,6 +205,15 @@ def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, terminals:
     return symbols
 
 
+def expand_block(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, lengths: np.ndarray, terminals: int) -> np.ndarray:
+    """The same for a whole block: each rule is expanded once, and its ids are copied to all its places."""
+    used, which = np.unique(symbols, return_inverse=True)
+    ids = expand(used, left, right, terminals)
+    n = np.where(used < terminals, 1, lengths[np.maximum(used - terminals, 0)] if len(lengths) else 1)
+    start, n = (np.cumsum(n) - n)[which], n[which]
+    return ids[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)]
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """One encoder for all tasks of a worker process, so that it keeps the words it knows."""
@@ -260,7 +290,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None,
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids = expand(*(unpack(row[c]) for c in ("symbols", "left", "right")), row["terminals"]).astype("<u4")
+            ids = expand_block(*(unpack(row[c]) for c in ("symbols", "left", "right", "lengths")), row["terminals"]).astype("<u4")
             n = unpack(row["doc_tokens"])
             ends = np.cumsum(n)
             size = len(n)
@@ -281,7 +311,7 @@ def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))  # one row per task
     starts = (blocks.select("part", "block", (F.sum("n_tokens").over(Window.partitionBy("part").orderBy("block")) - F.col("n_tokens")).alias("start"))
               .join(parts, "part").select("part", "block", (F.col("start") + F.col("part_start")).alias("block_start")))
-    found = blocks.select("part", "block", "terminals", "doc_ids", "symbols", "left", "right", "doc_tokens").mapInArrow(
+    found = blocks.select("part", "block", "terminals", "doc_ids", "symbols", "left", "right", "lengths", "doc_tokens").mapInArrow(
         _digest, "part int, block int, doc_id long, within long, n_tokens long, ids_crc32 long")
     return found.join(starts, ["part", "block"]).select("doc_id", (F.col("block_start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -66,3 +66,16 @@ def test_random_texts_get_the_tokenizers_ids():
         ids, n = ts.WordEncoder(f.read()).encode(texts)
     got = np.split(ids, np.cumsum(n)[:-1])
     assert [t for t, a, b in zip(texts, got, plain(texts)) if [*a.tolist(), 2] != b] == []
+
+
+def test_many_words_are_encoded_once():
+    """Made-up words, more than a task's texts hold; the encoder still knows them at the next call."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in letters[:20]]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], ts.TOKENIZER), encoding="utf-8") as f:
+        encoder = ts.WordEncoder(f.read())
+    ids, n = encoder.encode([" ".join(words)])
+    assert len(words) > 350_000 and n.tolist() == [len(ids)]
+    encoder._learn = None  # would fail if called
+    again, _ = encoder.encode([words[0], " ".join(words[1:])])
+    assert (again == ids).all()
