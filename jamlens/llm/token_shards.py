@@ -21,7 +21,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,25 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
+def _for_plain_words(tokenizer):
+    """An encoder with the same model for words of a to z with blanks between them.
+
+    The steps before the model take as long as the model and leave such words as they
+    are, so it has none of them. Where they would change one, ``tokenizer`` itself is returned.
+    """
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import Split
+
+    text = "".join(a + b for a in ascii_lowercase for b in ascii_lowercase) + " a"
+    lowered = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    found = [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(lowered)] if tokenizer.pre_tokenizer else []
+    if found != text.split() or any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values()):
+        return tokenizer
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = Split(" ", "removed")
+    return plain
+
+
 class WordEncoder:
     """Encodes texts by a lower-casing tokenizer that drops white space, each distinct word once.
 
@@ -68,6 +88,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.plain_words = _for_plain_words(self.tokenizer)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._clear()
@@ -89,17 +110,26 @@ class WordEncoder:
         n = self.starts[at + 1] - start
         return self.ids[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)], n
 
+    def _encode_words(self, tokenizer, words: list[str]) -> list[str]:
+        """Add words of letters alone, many encoded at a time; returns them if their ids can't be told apart."""
+        if not words:
+            return []
+        joined = [" ".join(words[i:i + _JOINED_WORDS]) for i in range(0, len(words), _JOINED_WORDS)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)), np.int32)
+        cuts = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(cuts) != len(words):  # not one end of a word for each
+            return words
+        self._add(words, np.diff(cuts, prepend=0), ids)
+        return []
+
     def _encode_pieces(self, pieces: set[str]) -> None:
-        plain = [p for p in pieces if p.isalpha()]
-        joined = [" ".join(plain[i:i + _JOINED_WORDS]) for i in range(0, len(plain), _JOINED_WORDS)]
-        ids = [i for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids]
-        cuts = np.flatnonzero(self.ends_word[ids]) + 1 if ids else np.zeros(0, np.int64)
-        if len(cuts) == len(plain):  # one end of a word for each, so they can be told apart
-            self._add(plain, np.diff(cuts, prepend=0), ids)
-            pieces = pieces.difference(plain)
-        rest = list(pieces)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-        self._add(rest, [len(x) for x in found], [i for x in found for i in x])
+        plain, letters, rest = [], [], []
+        for p in pieces:
+            (rest if not p.isalpha() else plain if p.isascii() and p.islower() else letters).append(p)
+        rest += self._encode_words(self.plain_words, plain) + self._encode_words(self.tokenizer, letters)
+        if rest:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+            self._add(rest, [len(x) for x in found], [i for x in found for i in x])
 
     def _learn(self, words: list[str]) -> None:
         pieces, closed = set(), []
@@ -122,7 +152,7 @@ class WordEncoder:
             self._clear()
         split = pc.split_pattern(pa.array([_lowered(t).replace("\n", " ") for t in texts], pa.large_string()), " ")
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         if (unknown := np.flatnonzero(at < 0)).size:
             new = [words[i] for i in unknown.tolist()]
@@ -152,32 +182,42 @@ def compress(symbols: np.ndarray, last: np.ndarray, terminals: int) -> tuple[np.
     """
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     free = terminals
-    while len(symbols) > 1:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
-        pairs[last[:-1]] = -1
+    symbols, last = symbols.copy(), last.copy()
+    at = np.flatnonzero(~last[:-1])  # where pairs begin that may be frequent
+    while len(at):
+        pairs = (symbols[at] << 32) | symbols[at + 1]
         hashed = _hashed(pairs)
-        often = (np.bincount(hashed, minlength=1 << 20) >= LEAST_USES)[hashed]  # never misses a frequent pair
-        codes, n = np.unique(pairs[often], return_counts=True)
-        keep = np.flatnonzero((n >= LEAST_USES) & (codes >= 0))
+        codes, n = np.unique(pairs, return_counts=True)
+        keep = np.flatnonzero(n >= LEAST_USES)
         if not len(keep):
             break
         chosen = codes[np.sort(keep[np.argsort(-n[keep], kind="stable")[:RULES_A_ROUND]])]
-        held = np.zeros(1 << 20, bool)
-        held[_hashed(chosen)] = True
-        place = np.flatnonzero(held[hashed])
-        rule = np.minimum(np.searchsorted(chosen, pairs[place]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[place]
-        place, rule = place[hit], rule[hit]
+        slots, number = _hashed(chosen), np.arange(len(chosen))
+        rules = np.full(1 << 20, -1, np.min_scalar_type(-len(chosen)))
+        rules[slots] = number
+        if len(alone := np.flatnonzero(rules[slots] == number)) < len(chosen):  # of pairs with equal bits, only one is replaced in this round
+            chosen = chosen[alone]
+            rules[slots[alone]] = number[:len(alone)]
+        frequent = np.zeros(1 << 20, bool)
+        frequent[_hashed(codes[keep])] = True
+        often = np.flatnonzero(frequent[hashed])
+        at, pairs, rule = at[often], pairs[often], rules[hashed[often]]
+        near = np.flatnonzero(rule >= 0)
+        rule = rule[near].astype(np.int64)
+        hit = chosen[rule] == pairs[near]
+        place, rule = at[near[hit]], rule[hit]
         begins = np.diff(place, prepend=-2) > 1  # of runs in which each pair overlaps the next
         run = np.arange(len(place)) - np.maximum.accumulate(np.where(begins, np.arange(len(place)), 0))
         place, rule = place[run % 2 == 0], rule[run % 2 == 0]
-        symbols = symbols.copy()
         symbols[place] = free + rule
+        last[place] = last[place + 1]
         stay = np.ones(len(symbols), bool)
         stay[place + 1] = False
-        last = last.copy()
-        last[place] = last[place + 1]
-        symbols, last = symbols[stay], last[stay]
+        again = np.zeros(len(symbols), bool)  # a rare pair stays rare, so only frequent ones and those with a new symbol count
+        again[at] = again[place] = again[np.maximum(place - 1, 0)] = True
+        again &= ~last
+        symbols, last, again = symbols[stay], last[stay], again[stay]
+        at = np.flatnonzero(again[:-1])
         left.append(chosen >> 32)
         right.append(chosen & 0xFFFFFFFF)
         free += len(chosen)

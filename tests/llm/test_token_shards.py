@@ -5,7 +5,7 @@ import tempfile
 import zlib
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from jamlens.llm import token_shards as ts
 
@@ -57,6 +57,17 @@ def test_long_repeated_passages_become_one_symbol():
     assert len(symbols) == 40 and (ts.expand(symbols, left, right, 1000) == ids).all()
 
 
+def test_later_rounds_look_only_at_pairs_that_can_be_frequent(monkeypatch):
+    """One long passage among ids that hardly ever meet twice."""
+    rng = np.random.default_rng(4)
+    ids = np.concatenate([np.concatenate([rng.integers(100, 40_000, 2_000), np.arange(64)]) for _ in range(40)])
+    seen, hashed = [], ts._hashed
+    monkeypatch.setattr(ts, "_hashed", lambda pairs: seen.append(len(pairs)) or hashed(pairs))
+    symbols, _, left, right = ts.compress(ids, np.arange(len(ids)) == len(ids) - 1, 50_000)
+    assert (ts.expand(symbols, left, right, 50_000) == ids).all() and len(symbols) == 40 * 2_001
+    assert len(seen) > 8 and sum(seen) < 2 * len(ids)
+
+
 def test_random_texts_get_the_tokenizers_ids():
     """Letters that change when lowered, marks and punctuation, in any order."""
     rng = np.random.default_rng(3)
@@ -79,3 +90,18 @@ def test_many_words_are_encoded_once():
     encoder._learn = None  # would fail if called
     again, _ = encoder.encode([words[0], " ".join(words[1:])])
     assert (again == ids).all()
+
+
+def test_plain_words_need_the_model_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], ts.TOKENIZER), encoding="utf-8") as f:
+        encoder = ts.WordEncoder(f.read())
+    encoder.tokenizer = None  # would fail if called
+    text = "Reading whole texts and qzxvk words\nOF LETTERS"
+    assert [*encoder.encode([text])[0].tolist(), 2] == plain([text])[0]
+
+
+def test_a_tokenizer_that_changes_plain_words_is_used_whole():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], ts.TOKENIZER))
+    tokenizer.normalizer = normalizers.Sequence([tokenizer.normalizer, normalizers.Replace("ll", "l")])
+    ids, _ = ts.WordEncoder(tokenizer.to_str()).encode(["all small bells"])
+    assert ids.tolist() == tokenizer.encode("all small bells", add_special_tokens=False).ids == tokenizer.encode("al smal bels", add_special_tokens=False).ids
