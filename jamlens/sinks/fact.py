@@ -3,9 +3,8 @@
 Every load writes its rows under ``load_id=<id>``, where the id is derived from
 the source file's path. Loads use dynamic partition overwrite, so loading the
 same file again replaces its rows instead of adding them twice, and a replayed
-micro-batch or a restarted job leaves the table as one clean run would. Each load
-also holds one row that only marks it, so a load that has no rows any more still
-replaces those it had before.
+micro-batch or a restarted job leaves the table as one clean run would. A load that
+has no rows any more gets one row that only marks it, which replaces those it had before.
 
 Thousands of loads would leave thousands of small files, so :func:`pack_fact` moves
 their rows into a few even ones. Packed rows keep the id of their load. When a load is
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -50,11 +49,17 @@ def write_loads(rows: DataFrame, fact_path: str, load_ids: DataFrame | None = No
     each task, so every Parquet row group covers a narrow time range and date-range
     filters skip the rest.
     """
-    stored = _layout(rows)
-    if load_ids is not None:
-        marks = load_ids.select(LOAD_ID).distinct().withColumn(MARK, F.lit(True))
-        stored = stored.unionByName(marks, allowMissingColumns=True)
-    return overwrite_partitions(stored.sortWithinPartitions(LOAD_ID, "StartDateET"), _folder(rows.sparkSession, fact_path), [LOAD_ID])
+    spark = rows.sparkSession
+    folder = _folder(spark, fact_path)
+    stored = _layout(rows).sortWithinPartitions(LOAD_ID, "StartDateET")
+    if load_ids is None:
+        return overwrite_partitions(stored, folder, [LOAD_ID])
+    written = Observation()
+    overwrite_partitions(stored.observe(written, F.collect_set(LOAD_ID).alias("loads")), folder, [LOAD_ID])
+    filled = spark.createDataFrame([(i,) for i in written.get["loads"]], f"{LOAD_ID} string")
+    emptied = load_ids.select(LOAD_ID).distinct().join(filled, LOAD_ID, "left_anti").withColumn(MARK, F.lit(True))
+    marks = spark.createDataFrame([], STORED_SCHEMA).unionByName(emptied, allowMissingColumns=True)
+    return overwrite_partitions(marks, folder, [LOAD_ID])
 
 
 def put_fact(put: Callable[..., DataFrame], rows: DataFrame, fact_path: str) -> DataFrame:

@@ -62,3 +62,12 @@ def test_revisions_reach_packed_loads(spark, odd, loads):
     fact_store.pack_fact(spark, path)
     after = upsert_revised_in_place(spark, path, occurrences, labels)
     assert sorted(map(str, after.collect())) == sorted(map(str, want))
+
+
+def test_only_loads_without_rows_are_marked(spark, loads):
+    rows, path = loads
+    ids = rows.select(fact_store.LOAD_ID).distinct()
+    fact_store.write_loads(rows, path, ids)
+    assert spark.read.parquet(path).count() == rows.count()
+    fact_store.write_loads(rows.limit(0), path, ids)
+    assert fact_store.stored_rows(spark, path).isEmpty() and spark.read.parquet(path).count() == ids.count()
